@@ -285,13 +285,16 @@ def export_csv(spark, tables_dir):
     return csv.read_exported_csv(spark, written, schema)
 
 
-# Analyst query over the marts, exposed as views computed on read.
+# Analyst query over the marts, exposed as views computed on read: settled and
+# in-flight revenue per calendar year and add-on label. Written in SQL that
+# Spark and DuckDB read alike.
 QUERY_MARTS_SQL = """
-select year(recognized_month) as year, addon_type,
-       sum(charge_count) as charges,
-       sum(net_revenue_settled) as net_revenue_settled,
-       sum(net_revenue_in_flight) as net_revenue_in_flight,
-       try_divide(cast(sum(net_revenue_settled) as double), cast(sum(gross_charges_settled) as double))
+select cast(year(recognized_month) as bigint) as year, addon_type,
+       cast(sum(charge_count) as bigint) as charges,
+       cast(sum(net_revenue_settled) as decimal(18,2)) as net_revenue_settled,
+       cast(sum(net_revenue_in_flight) as decimal(18,2)) as net_revenue_in_flight,
+       case when sum(gross_charges_settled) > 0
+            then cast(sum(net_revenue_settled) as double) / cast(sum(gross_charges_settled) as double) end
          as net_take_rate_settled
 from monthly_revenue
 group by year(recognized_month), addon_type
@@ -415,3 +418,38 @@ def approx_distinct_customers_monthly(spark, tables_dir):
 def approx_heavy_charge_ids(spark, tables_dir):
     return AP.approx_heavy_charge_ids(_tables(spark, tables_dir)[1])
 
+
+
+# Reference SQL (DuckDB) for the publishing jobs: what they return.
+def _mart_counts_sql(label: str, extra: str = "") -> str:
+    from netkeep.operators.alerts import QUALITY_ALERTS_CHAIN
+    from netkeep.operators.monthly import MONTHLY_REVENUE_CTE
+
+    parts = [
+        f"select {extra}'{name}' as {label}, count(*) as row_count from {name}"
+        for name in ("revenue_events", "charge_pnl", "monthly_revenue", "quality_alerts")
+    ]
+    return "with " + QUALITY_ALERTS_CHAIN + MONTHLY_REVENUE_CTE + "\n" + " union all ".join(parts)
+
+
+BUILD_REVENUE_MARTS_SQL = _mart_counts_sql("mart_name")
+PUBLISH_MARTS_SQL = _mart_counts_sql("table_name", extra=f"'{MARTS_NAMESPACE}' as namespace, ")
+
+
+def _publish_views_sql() -> str:
+    from netkeep.operators.revenue import pnl_chain
+
+    names = ("stage_charges", "stage_activity", "stage_journal", "enrich_charges", "classify_activity")
+    return (
+        "with " + pnl_chain()
+        + ",\nstage_charges as (" + ST.STAGE_CHARGES_SQL + "),\nstage_journal as (" + ST.STAGE_JOURNAL_SQL + ")\n"
+        + " union all ".join(f"select '{n}' as view_name, count(*) as row_count from {n}" for n in names)
+    )
+
+
+PUBLISH_VIEWS_SQL = _publish_views_sql()
+SCAN_SOURCE_SQL = (
+    "select balance_transaction_id, charge_id, event_at, event_type, event_subtype, amount, flow_direction, "
+    "currency, amount_original_currency from balance_activity"
+)
+QUERY_MARTS_REFERENCE_SQL = "with " + M.monthly_chain() + "\n" + QUERY_MARTS_SQL

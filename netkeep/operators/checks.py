@@ -265,3 +265,55 @@ CHECK_ACCEPTED_VALUES_SQL = " union all ".join(
     f"where {c} is not null and {c} not in ({', '.join(repr(v) for v in vals)}) group by {c}"
     for t, c, vals in ACCEPTED_VALUES
 )
+
+_DATA_NOW_SQL = "(select max(s) from (select synced_at as s from charges union all select synced_at from balance_activity))"
+
+CHECK_FRESHNESS_SQL = " union all ".join(
+    f"select '{name}' as source_name, max({col}) as max_loaded_at, "
+    f"date_diff('microsecond', max({col}), {_DATA_NOW_SQL}) / 3600000000.0 as age_hours, "
+    f"case when date_diff('microsecond', max({col}), {_DATA_NOW_SQL}) / 3600000000.0 > 48 then 'error' "
+    f"when date_diff('microsecond', max({col}), {_DATA_NOW_SQL}) / 3600000000.0 > 24 then 'warn' else 'pass' end as status "
+    f"from {name}"
+    for name, col in (("charges", "created_at"), ("balance_activity", "event_at"))
+)
+
+
+def _assertion_sql(a: Assertion, relation_sql: str) -> str:
+    c = a.column
+    if a.test == "unique":
+        q = f"select count(*) from (select {c} from {relation_sql} where {c} is not null group by {c} having count(*) > 1)"
+    elif a.test == "not_null":
+        q = f"select count(*) from {relation_sql} where {c} is null"
+    else:
+        vals = ", ".join(repr(v) for v in a.values)
+        q = f"select count(distinct {c}) from {relation_sql} where {c} is not null and {c} not in ({vals})"
+    return (
+        f"select '{a.layer}' as layer, '{a.relation}' as relation, '{c}' as column_name, '{a.test}' as test, "
+        f"({q}) as failures, case when ({q}) = 0 then 'pass' else 'fail' end as status"
+    )
+
+
+def _check_report_sql() -> str:
+    from netkeep.operators.revenue import pnl_chain
+    from netkeep.operators.staging import STAGE_CHARGES_SQL, STAGE_JOURNAL_SQL
+
+    rel = {
+        "charges": "charges",
+        "balance_activity": "balance_activity",
+        "journal_entries": "journal_entries",
+        "stage_charges": "stage_charges",
+        "stage_activity": "stage_activity",
+        "stage_journal": "stage_journal",
+        "enrich_charges": "enrich_charges",
+        "classify_activity": "classify_activity",
+        "revenue_events": "revenue_events",
+        "charge_pnl": "charge_pnl",
+    }
+    head = (
+        "with " + pnl_chain()
+        + ",\nstage_charges as (" + STAGE_CHARGES_SQL + "),\nstage_journal as (" + STAGE_JOURNAL_SQL + ")\n"
+    )
+    return head + "\nunion all\n".join(_assertion_sql(a, rel[a.relation]) for a in DECLARED_ASSERTIONS)
+
+
+CHECK_REPORT_SQL = _check_report_sql()

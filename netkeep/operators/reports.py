@@ -14,6 +14,7 @@ from netkeep import schemas as S
 from netkeep.functions import as_money, day_diff, guarded_ratio, month_start
 from netkeep.operators.attribution import succeeded
 from netkeep.operators.checks import hours_between
+from netkeep.operators.revenue import pnl_chain
 
 
 def cash_flow_by_category(events: DataFrame) -> DataFrame:
@@ -226,3 +227,122 @@ def implied_fx_rates_monthly(activity: DataFrame) -> DataFrame:
     return agg.select(
         "event_month", "currency", "event_count", "usd_total", "original_total", implied.alias("implied_rate"), "min_rate", "max_rate"
     )
+
+
+# Reference SQL (DuckDB) per report.
+_EVENTS_CHAIN = "with " + pnl_chain()
+
+CASH_FLOW_BY_CATEGORY_SQL = _EVENTS_CHAIN + """
+select event_month, revenue_category, count(*) as event_count,
+       count(*) filter (where is_orphan_activity) as orphan_event_count,
+       cast(sum(amount) as decimal(18,2)) as amount_total, cast(sum(net_amount) as decimal(18,2)) as net_amount_total
+from revenue_events group by event_month, revenue_category"""
+
+EVENT_LAG_BY_SUBTYPE_SQL = _EVENTS_CHAIN + """
+select event_subtype, days_since_charge, count(*) as event_count, cast(sum(amount) as decimal(18,2)) as amount_total
+from revenue_events where not is_orphan_activity group by event_subtype, days_since_charge"""
+
+SYNC_DELAY_PROFILE_SQL = """
+with d as (
+  select cast(date_trunc('month', event_at) as timestamp) as event_month,
+         date_diff('microsecond', event_at, synced_at) / 3600000000.0 as h
+  from balance_activity
+)
+select event_month,
+       case when h < 0 then 'negative' when h < 1 then 'under_1h' when h < 24 then '1h_to_1d'
+            when h < 168 then '1d_to_7d' else 'over_7d' end as bucket,
+       count(*) as row_count, max(h) as max_delay_hours
+from d group by 1, 2"""
+
+TRANSFER_VARIANCE_SQL = _EVENTS_CHAIN + """
+select charge_month, addon_types, count(*) as charge_count,
+       cast(sum(expected_transfer_amount) as decimal(18,2)) as expected_total,
+       cast(sum(connect_transfer_amount) as decimal(18,2)) as actual_total,
+       cast(sum(connect_transfer_amount) - sum(expected_transfer_amount) as decimal(18,2)) as variance,
+       count(*) filter (where connect_transfer_amount > expected_transfer_amount) as over_count
+from charge_pnl
+where is_settled and expected_transfer_amount is not null and connect_transfer_amount is not null
+group by charge_month, addon_types"""
+
+CURRENCY_MIX_MONTHLY_SQL = """
+with s as (
+  select *, (currency <> 'USD' and amount_original_currency is null) as f from balance_activity
+)
+select cast(date_trunc('month', event_at) as timestamp) as event_month, currency, count(*) as event_count,
+       cast(sum(amount) as decimal(18,2)) as usd_total, sum(amount_original_currency) as original_total,
+       count(*) filter (where f) as failed_count, count(*) filter (where f is null) as null_flag_count
+from s group by 1, 2"""
+
+CHARGE_STATUS_MONTHLY_SQL = """
+select cast(date_trunc('month', created_at) as timestamp) as created_month, charge_status,
+       count(*) as charge_count, cast(sum(charge_amount) as decimal(18,2)) as gross_total,
+       cast(sum(expected_transfer_amount) as decimal(18,2)) as expected_total,
+       count(*) filter (where charge_amount <= 0) as zero_or_negative_count
+from charges group by 1, 2"""
+
+REFUND_DISPUTE_RATES_MONTHLY_SQL = _EVENTS_CHAIN + """
+select charge_month, count(*) as charge_count,
+       count(*) filter (where refund_amount > 0) as refunded_count,
+       count(*) filter (where dispute_fee_amount > 0) as disputed_count,
+       cast(sum(refund_amount) as decimal(18,2)) as refund_total,
+       cast(sum(dispute_fee_amount) as decimal(18,2)) as dispute_fee_total,
+       cast(count(*) filter (where refund_amount > 0) as double) / count(*) as refund_rate,
+       cast(count(*) filter (where dispute_fee_amount > 0) as double) / count(*) as dispute_rate
+from charge_pnl group by charge_month"""
+
+CONNECTED_ACCOUNT_TRANSFERS_SQL = _EVENTS_CHAIN + """
+select c.tenant_customer_id, e.event_month,
+       count(*) filter (where e.event_subtype = 'connect_transfer') as transfer_count,
+       cast(coalesce(sum(e.amount) filter (where e.event_subtype = 'connect_transfer'), 0) as decimal(18,2)) as transfers_total,
+       cast(coalesce(sum(e.amount) filter (where e.event_subtype = 'reversal'), 0) as decimal(18,2)) as reversals_total,
+       cast(coalesce(sum(e.amount) filter (where e.event_subtype = 'connect_transfer'), 0)
+            - coalesce(sum(e.amount) filter (where e.event_subtype = 'reversal'), 0) as decimal(18,2)) as net_transferred
+from revenue_events e join charges c on e.charge_id = c.charge_id
+where not e.is_orphan_activity and e.event_subtype in ('connect_transfer', 'reversal')
+group by c.tenant_customer_id, e.event_month"""
+
+ORPHAN_SUMMARY_BY_CHARGE_SQL = """
+with o as (
+  select a.* from balance_activity a
+  where not exists (select 1 from charges c where c.charge_id = a.charge_id and c.charge_status = 'succeeded')
+)
+select o.charge_id, count(*) as event_count, cast(sum(o.amount) as decimal(18,2)) as amount_total,
+       min(o.event_at) as first_event_at, max(o.event_at) as last_event_at,
+       (select count(*) from charges c where c.charge_id = o.charge_id) > 0 as charge_known,
+       (select min(c.charge_status) from charges c where c.charge_id = o.charge_id) as charge_status
+from o group by o.charge_id"""
+
+DEDUPE_ACTIVITY_SQL = "select distinct * from balance_activity"
+
+SETTLEMENT_LAG_HISTOGRAM_SQL = _EVENTS_CHAIN + """
+select charge_month, days_to_first_transfer, count(*) as charge_count,
+       cast(sum(gross_charge_amount) as decimal(18,2)) as gross_charges
+from charge_pnl where is_settled group by 1, 2"""
+
+IMPLIED_FX_RATES_MONTHLY_SQL = """
+with r as (
+  select cast(date_trunc('month', event_at) as timestamp) as event_month, currency, amount,
+         amount_original_currency as orig, cast(amount as double) / amount_original_currency as rate
+  from balance_activity
+  where currency is not null and amount is not null and amount_original_currency is not null
+    and amount_original_currency <> 0
+)
+select event_month, currency, count(*) as event_count, cast(sum(amount) as decimal(18,2)) as usd_total,
+       sum(orig) as original_total,
+       case when sum(orig) <> 0 then cast(sum(amount) as double) / sum(orig) end as implied_rate,
+       min(rate) as min_rate, max(rate) as max_rate
+from r group by 1, 2"""
+
+# The data's own "now": the latest landing time over charges and activity.
+DATA_NOW_SQL = "(select max(s) from (select synced_at as s from charges union all select synced_at from balance_activity))"
+
+UNSETTLED_CHARGE_AGING_SQL = _EVENTS_CHAIN + f""",
+p as (
+  select *, date_diff('day', cast(charged_at as date), cast({DATA_NOW_SQL} as date)) as age
+  from charge_pnl where not is_settled and charged_at <= {DATA_NOW_SQL}
+)
+select addon_types,
+       case when age <= 7 then '0_7' when age <= 30 then '8_30' when age <= 90 then '31_90' else 'over_90' end as age_band,
+       count(*) as charge_count, cast(sum(gross_charge_amount) as decimal(18,2)) as gross_charges,
+       cast(sum(gross_charge_amount - expected_transfer_amount) as decimal(18,2)) as in_flight
+from p group by 1, 2"""

@@ -248,3 +248,82 @@ def restatement_history(charges: DataFrame, activity: DataFrame, lo: datetime, h
         as_money(F.when(F.col("ns_nn") > 0, F.col("ns"))).alias("net_revenue_settled"),
         as_money(F.when((F.col("if_nn") > 0) | (F.col("orphans") > 0), F.col("if"))).alias("net_revenue_in_flight"),
     )
+
+
+# Reference SQL (DuckDB). The reporting cut-off is the start of the month
+# before the latest landing time over charges and activity.
+_DATA_NOW = "(select max(s) from (select synced_at as s from charges union all select synced_at from balance_activity))"
+REPORTING_CUTOFF_SQL = f"(date_trunc('month', {_DATA_NOW}) - interval 1 month)"
+
+
+def _landed_chain(cutoff_sql: str) -> str:
+    return (
+        f"landed_charges as (select * from charges where synced_at <= {cutoff_sql}),\n"
+        f"landed_activity as (select * from balance_activity where synced_at <= {cutoff_sql}),\n"
+        + M.monthly_chain("landed_charges", "landed_activity", "journal_entries")
+    )
+
+
+MONTHLY_REVENUE_AS_OF_SQL = "with " + _landed_chain(REPORTING_CUTOFF_SQL) + "\n" + M.MONTHLY_REVENUE_SQL_BODY
+
+RESTATE_LATE_EVENTS_SQL = f"""
+select coalesce(b.recognized_month, a.recognized_month) as recognized_month,
+       case when b.present then b.addon_type else a.addon_type end as addon_type,
+       b.charge_count as charge_count_before, a.charge_count as charge_count_after,
+       b.gross_charges as gross_charges_before, a.gross_charges as gross_charges_after,
+       b.net_revenue_settled as net_revenue_settled_before, a.net_revenue_settled as net_revenue_settled_after,
+       b.net_revenue_in_flight as net_revenue_in_flight_before, a.net_revenue_in_flight as net_revenue_in_flight_after
+from (with {_landed_chain(REPORTING_CUTOFF_SQL)} select *, true as present from monthly_revenue) b
+full outer join (with {M.monthly_chain()} select *, true as present from monthly_revenue) a
+  on b.recognized_month is not distinct from a.recognized_month and b.addon_type is not distinct from a.addon_type
+where b.present is null or a.present is null
+   or b.charge_count is distinct from a.charge_count or b.gross_charges is distinct from a.gross_charges
+   or b.net_revenue_settled is distinct from a.net_revenue_settled
+   or b.net_revenue_in_flight is distinct from a.net_revenue_in_flight
+"""
+
+# Brute force: one full set of monthly totals per cut-off.
+RESTATEMENT_HISTORY_SQL = """
+with bounds as (
+  select min(s) as lo, max(s) as hi
+  from (select synced_at as s from charges union all select synced_at from balance_activity)
+),
+cutoffs as (
+  select unnest(generate_series(cast(date_trunc('month', lo) as timestamp) + interval 1 month,
+                                cast(date_trunc('month', hi) as timestamp) + interval 1 month,
+                                interval 1 month)) as c
+  from bounds
+),
+lc as (select k.c, ch.* from cutoffs k join charges ch on ch.synced_at <= k.c and ch.charge_status = 'succeeded'),
+la as (select k.c, a.* from cutoffs k join balance_activity a on a.synced_at <= k.c),
+att as (
+  select la.c, lc.charge_id, cast(date_trunc('month', lc.created_at) as timestamp) as m,
+         lc.charge_amount as g, lc.expected_transfer_amount as x,
+         count(*) filter (where la.event_subtype = 'connect_transfer') > 0 as settled,
+         sum(case when la.event_subtype = 'connect_transfer' then la.amount else 0 end) as t1,
+         sum(case when la.event_subtype = 'processing_fee' then la.amount else 0 end) as t2,
+         sum(case when la.event_subtype = 'interchange' then la.amount else 0 end) as t3,
+         sum(case when la.event_subtype = 'dispute_fee' then la.amount else 0 end) as t4,
+         sum(case when la.event_subtype = 'refund' then la.amount else 0 end) as t5,
+         sum(case when la.event_subtype = 'reversal' then la.amount else 0 end) as t6
+  from la join lc on la.c = lc.c and la.charge_id = lc.charge_id
+  group by la.c, lc.charge_id, m, g, x
+),
+orph as (
+  select la.c, cast(date_trunc('month', la.event_at) as timestamp) as m, sum(la.amount) as amt
+  from la where not exists (select 1 from lc where lc.c = la.c and lc.charge_id = la.charge_id)
+  group by 1, 2
+),
+rows as (
+  select c, m, count(*) as cc, sum(g) as gross,
+         sum(case when settled then g - t1 - t2 - t3 - t4 - t5 - t6 else 0 end) as ns,
+         sum(case when not settled then g - x else 0 end) as inflight
+  from att group by c, m
+  union all
+  select c, m, 0, 0, -amt, 0 from orph
+)
+select c as as_of, m as recognized_month, cast(sum(cc) as bigint) as charge_count,
+       cast(sum(gross) as decimal(18,2)) as gross_charges, cast(sum(ns) as decimal(18,2)) as net_revenue_settled,
+       cast(sum(inflight) as decimal(18,2)) as net_revenue_in_flight
+from rows group by c, m
+"""

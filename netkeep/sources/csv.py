@@ -33,6 +33,8 @@ def read_typed_csv(
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("encoding", "UTF-8")
     )
@@ -63,6 +65,8 @@ def export_csv(df: DataFrame, target_dir: str) -> str:
         df.select(*cols)
         .write.mode("errorifexists")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
