@@ -12,6 +12,11 @@ from pyspark.sql import types as T
 
 from netkeep.sources.storage import new_version
 
+# The reader's null marker is a control character that never occurs in the
+# data, so the parser's own rule applies: an unquoted empty field is null and
+# a quoted empty field ("") is an empty string.
+_READ_NULL_MARKER = "\u0001"
+
 # Timestamp layout of delivered CSV files.
 DELIVERY_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -35,7 +40,7 @@ def read_typed_csv(
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
+        .option("nullValue", _READ_NULL_MARKER)
         .option("encoding", "UTF-8")
     )
     if timestamp_format:

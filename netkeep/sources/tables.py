@@ -10,14 +10,25 @@ from pyspark.sql import types as T
 from netkeep import schemas as S
 
 
+class SchemaMismatch(ValueError):
+    """A declared column is missing or has a type the data cannot be read as."""
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Reconcile df to schema by column name: reorder, drop extras, up-cast.
 
-    ``DataFrame.to`` resolves at analysis time, before any row is read, and
-    fails on a missing column or a type that cannot be cast safely, instead
-    of producing a null column.
+    The declared columns are checked against the file schema first (metadata
+    only, no rows read): a missing column is an error, not a null column.
+    ``DataFrame.to`` then rejects any type that cannot be cast safely; its
+    schema is resolved here so that failure also happens before reading.
     """
-    return df.to(schema)
+    have = {f.name: f.dataType for f in df.schema.fields}
+    missing = [f.name for f in schema.fields if f.name not in have]
+    if missing:
+        raise SchemaMismatch(f"missing declared columns: {missing}")
+    out = df.to(schema)
+    _ = out.schema
+    return out
 
 
 def read_source(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
