@@ -22,12 +22,13 @@ def stage_charges(charges: DataFrame) -> DataFrame:
     )
 
 
-def stage_activity(activity: DataFrame) -> DataFrame:
+def stage_activity(activity: DataFrame, carry: tuple = ()) -> DataFrame:
     """One row per delivered event; direction recomputed, failed conversion flagged.
 
     The delivered flow_direction is unreliable and is replaced by the one the
     subtype implies. The conversion flag is three-valued: a null currency with
-    a missing original amount gives null, not true.
+    a missing original amount gives null, not true. ``carry`` names extra
+    columns to pass through unchanged.
     """
     return activity.select(
         "balance_transaction_id",
@@ -40,6 +41,7 @@ def stage_activity(activity: DataFrame) -> DataFrame:
         "currency",
         "amount_original_currency",
         conversion_failed("currency", "amount_original_currency").alias("is_currency_conversion_failed"),
+        *carry,
     )
 
 
