@@ -359,6 +359,11 @@ def orphan_summary_by_charge(spark, tables_dir):
     return RP.orphan_summary_by_charge(lay.orphans, lay.charges)
 
 
+def orphan_reasons_monthly(spark, tables_dir):
+    ch, act, _ = _tables(spark, tables_dir)
+    return RP.orphan_reasons_monthly(act, ch)
+
+
 def transfer_variance(spark, tables_dir):
     return RP.transfer_variance(_layers(spark, tables_dir).pnl)
 

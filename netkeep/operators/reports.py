@@ -15,6 +15,7 @@ from netkeep.functions import as_money, day_diff, guarded_ratio, month_start
 from netkeep.operators.attribution import succeeded
 from netkeep.operators.checks import hours_between
 from netkeep.operators.revenue import pnl_chain
+from netkeep.operators.skew import attach_dimension
 
 
 def cash_flow_by_category(events: DataFrame) -> DataFrame:
@@ -107,6 +108,35 @@ def orphan_summary_by_charge(orphans: DataFrame, charges: DataFrame) -> DataFram
     )
 
 
+def orphan_reasons_monthly(activity: DataFrame, charges: DataFrame) -> DataFrame:
+    """Unattributed activity per (event month, reason): why no succeeded charge claims it.
+
+    reason is 'null_charge_id', 'unknown_charge' (the id names no loaded
+    charge) or the status of the non-succeeded charge it names. One skew-safe
+    join of the activity against all charges decides both attribution and
+    reason.
+    """
+    dim = charges.select("charge_id", "charge_status")
+    j = attach_dimension(
+        activity.select("balance_transaction_id", "charge_id", "event_at", "amount"),
+        dim,
+        "charge_id",
+        salt_from="balance_transaction_id",
+        marker="_known",
+    )
+    reason = (
+        F.when(F.col("charge_id").isNull(), F.lit("null_charge_id"))
+        .when(~F.col("_known"), F.lit("unknown_charge"))
+        .otherwise(F.col("charge_status"))
+    )
+    orphans = j.where(~F.col("_known") | (F.col("charge_status") != S.ATTRIBUTED_STATUS))
+    return orphans.groupBy(month_start("event_at").alias("event_month"), reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        as_money(F.sum("amount")).alias("amount_total"),
+        F.count_distinct("charge_id").alias("distinct_charges"),
+    )
+
+
 def transfer_variance(pnl: DataFrame) -> DataFrame:
     """Landed transfers against the creation-time estimate per (charge month, add-on label)."""
     settled = pnl.where(
@@ -346,3 +376,13 @@ select addon_types,
        count(*) as charge_count, cast(sum(gross_charge_amount) as decimal(18,2)) as gross_charges,
        cast(sum(gross_charge_amount - expected_transfer_amount) as decimal(18,2)) as in_flight
 from p group by 1, 2"""
+
+ORPHAN_REASONS_MONTHLY_SQL = """
+select cast(date_trunc('month', a.event_at) as timestamp) as event_month,
+       case when a.charge_id is null then 'null_charge_id' when c.charge_id is null then 'unknown_charge'
+            else c.charge_status end as reason,
+       count(*) as event_count, cast(sum(a.amount) as decimal(18,2)) as amount_total,
+       count(distinct a.charge_id) as distinct_charges
+from balance_activity a left join charges c on a.charge_id = c.charge_id
+where c.charge_id is null or c.charge_status <> 'succeeded'
+group by 1, 2"""

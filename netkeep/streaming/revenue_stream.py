@@ -136,20 +136,24 @@ class EventMartStream:
         enriched = self._enriched(spark)
         store = lay.context("events")
         changed = changed_context(spark, store, enriched).checkpoint(eager=True)
+        any_changed = not changed.isEmpty()
         landed = spark.read.parquet(lay.landed)
-        earlier = landed.where(F.col(BATCH) != F.lit(batch_id)) if batch_id is not None else landed
-        affected = [
-            r[0]
-            for r in earlier.select(BATCH, "charge_id").join(changed.select("charge_id"), "charge_id", "left_semi")
-            .select(BATCH).distinct().collect()
-        ]
+        affected = []
+        if any_changed:
+            earlier = landed.where(F.col(BATCH) != F.lit(batch_id)) if batch_id is not None else landed
+            affected = [
+                r[0]
+                for r in earlier.select(BATCH, "charge_id").join(changed.select("charge_id"), "charge_id", "left_semi")
+                .select(BATCH).distinct().collect()
+            ]
         redo = affected + ([batch_id] if batch_id is not None else [])
         if redo:
             rows = landed.where(F.col(BATCH).isin(redo))
             staged = ST.stage_activity(rows, carry=(BATCH,))
             events = R.revenue_events(AT.classify_activity(staged, enriched, carry=(BATCH,)), carry=(BATCH,))
             _write_partitions(events, lay.events)
-        store.upsert(changed)
+        if any_changed:
+            store.upsert(changed)
 
     def start(self, spark: SparkSession, landing: str, files_per_batch: int = 1):
         return (
@@ -229,18 +233,25 @@ class ChargeStateStream:
         enriched = self.enriched(spark)
         store = lay.context("state")
         changed = changed_context(spark, store, enriched).checkpoint(eager=True)
+        any_changed = not changed.isEmpty()
         st = lay.state.read(spark)
-        month_sets = [
-            st.join(changed.select("charge_id"), "charge_id", "left_semi").select(F.col("event_month").alias("m")),
-            enriched.join(changed.select("charge_id"), "charge_id", "left_semi").select(month_start("charged_at").alias("m")),
-        ]
+        month_sets = []
+        if any_changed:
+            month_sets += [
+                st.join(changed.select("charge_id"), "charge_id", "left_semi").select(F.col("event_month").alias("m")),
+                enriched.join(changed.select("charge_id"), "charge_id", "left_semi").select(
+                    month_start("charged_at").alias("m")
+                ),
+            ]
         if updates is not None:
             month_sets.append(updates.select(F.col("event_month").alias("m")))
             month_sets.append(
                 enriched.join(updates.select("charge_id"), "charge_id", "left_semi").select(month_start("charged_at").alias("m"))
             )
-        months = sorted(
-            r[0] for r in reduce(DataFrame.unionByName, month_sets).where(F.col("m").isNotNull()).distinct().collect()
+        months = (
+            sorted(r[0] for r in reduce(DataFrame.unionByName, month_sets).where(F.col("m").isNotNull()).distinct().collect())
+            if month_sets
+            else []
         )
         if months:
             mf = _months_frame(spark, months)
@@ -251,7 +262,8 @@ class ChargeStateStream:
             else:
                 table = fresh
             table.select(*M.MONTHLY_COLUMNS).coalesce(1).checkpoint(eager=True).write.mode("overwrite").parquet(lay.monthly)
-        store.upsert(changed)
+        if any_changed:
+            store.upsert(changed)
 
     def start(self, spark: SparkSession, landing: str, files_per_batch: int = 1):
         return (
@@ -286,34 +298,34 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def stream_revenue_events(spark: SparkSession, landing: str, tables_dir: str, root: str) -> DataFrame:
+def stream_revenue_events(spark: SparkSession, landing: str, tables_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Process all landed activity into the stored event mart and return it."""
     lay = StreamLayout(root)
     es = EventMartStream(lay, Sources(tables_dir))
-    run_to_end(es.start(spark, landing))
+    run_to_end(es.start(spark, landing, files_per_batch))
     es.process(None, None, spark)
     return es.read(spark)
 
 
-def stream_charge_state(spark: SparkSession, landing: str, tables_dir: str, root: str) -> ChargeStateStream:
+def stream_charge_state(spark: SparkSession, landing: str, tables_dir: str, root: str, files_per_batch: int = 1) -> ChargeStateStream:
     lay = StreamLayout(root)
     cs = ChargeStateStream(lay, Sources(tables_dir))
-    run_to_end(cs.start(spark, landing))
+    run_to_end(cs.start(spark, landing, files_per_batch))
     cs.process(None, None, spark)
     return cs
 
 
-def stream_monthly_revenue(spark: SparkSession, landing: str, tables_dir: str, root: str) -> DataFrame:
+def stream_monthly_revenue(spark: SparkSession, landing: str, tables_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Process all landed activity and return the stored monthly mart."""
-    return stream_charge_state(spark, landing, tables_dir, root).monthly(spark)
+    return stream_charge_state(spark, landing, tables_dir, root, files_per_batch).monthly(spark)
 
 
-def stream_settlement_status(spark: SparkSession, landing: str, tables_dir: str, root: str) -> DataFrame:
+def stream_settlement_status(spark: SparkSession, landing: str, tables_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Process all landed activity and return settlement per succeeded charge with events."""
-    return stream_charge_state(spark, landing, tables_dir, root).settlement(spark)
+    return stream_charge_state(spark, landing, tables_dir, root, files_per_batch).settlement(spark)
 
 
-def stream_quality_alerts(spark: SparkSession, landing: str, tables_dir: str, root: str) -> DataFrame:
+def stream_quality_alerts(spark: SparkSession, landing: str, tables_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Alerts over the incrementally maintained marts.
 
     Event rules read the stored event mart, whose rows are restated when
@@ -321,6 +333,6 @@ def stream_quality_alerts(spark: SparkSession, landing: str, tables_dir: str, ro
     landed transfer retracts its pending_settlement alert and a landed
     charge retracts its events' orphan alerts.
     """
-    events = stream_revenue_events(spark, landing, tables_dir, root)
-    cs = stream_charge_state(spark, landing, tables_dir, root)
+    events = stream_revenue_events(spark, landing, tables_dir, root, files_per_batch)
+    cs = stream_charge_state(spark, landing, tables_dir, root, files_per_batch)
     return A.quality_alerts(events, cs.pnl(spark), cs.enriched(spark))
