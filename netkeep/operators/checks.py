@@ -204,47 +204,92 @@ def _assertions() -> list[Assertion]:
 DECLARED_ASSERTIONS = tuple(_assertions())
 
 
-def _failures(df: DataFrame, a: Assertion) -> DataFrame:
-    c = F.col(a.column)
-    if a.test == "unique":
-        return (
-            df.where(c.isNotNull())
-            .groupBy(c)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-            .agg(F.count(F.lit(1)).alias("failures"))
+_LABELS = ("layer", "relation", "column_name", "test")
+
+
+def _labels(a: Assertion) -> list:
+    return [F.lit(a.layer).alias("layer"), F.lit(a.relation).alias("relation"), F.lit(a.column).alias("column_name"), F.lit(a.test).alias("test")]
+
+
+def _relation_failures(df: DataFrame, asserts: list[Assertion]) -> DataFrame:
+    """Failure counts of all assertions on one relation, one labelled row each.
+
+    One global aggregate counts the nulls of every not-null column; one
+    grouping of exploded (assertion, value) pairs serves every uniqueness test
+    (non-null values seen twice or more) and every accepted-values test
+    (distinct non-null values outside the list). Each relation therefore
+    costs one aggregation pass and one shuffle, whatever is checked on it.
+    """
+    nn = {i: F.count_if(F.col(a.column).isNull()).alias(f"f{i}") for i, a in enumerate(asserts) if a.test == "not_null"}
+    base = df.agg(*(nn.values() or [F.count(F.lit(1)).alias("_rows")]))
+    base_rows = base.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(*_labels(a), (F.col(f"f{i}") if i in nn else F.lit(0)).cast("long").alias("failures"))
+                    for i, a in enumerate(asserts)
+                ]
+            )
+        ).alias("s")
+    ).select("s.*")
+    grouped = [(i, a) for i, a in enumerate(asserts) if a.test in ("unique", "accepted_values")]
+    if not grouped:
+        return base_rows
+    for _, a in grouped:
+        if a.test not in ("unique", "accepted_values"):
+            raise ValueError(f"unknown test {a.test!r}")
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i).alias("i"),
+                    (
+                        F.col(a.column).cast("string")
+                        if a.test == "unique"
+                        else F.when(~F.col(a.column).isin(*a.values), F.col(a.column).cast("string"))
+                    ).alias("v"),
+                )
+                for i, a in grouped
+            ]
         )
-    if a.test == "not_null":
-        return df.agg(F.count_if(c.isNull()).alias("failures"))
-    if a.test == "accepted_values":
-        return df.where(c.isNotNull() & ~c.isin(*a.values)).agg(F.count_distinct(c).alias("failures"))
-    raise ValueError(f"unknown test {a.test!r}")
+    )
+    counts = (
+        df.select(pairs.alias("p"))
+        .where(F.col("p.v").isNotNull())
+        .groupBy(F.col("p.i").alias("i"), F.col("p.v").alias("v"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("i")
+        .agg(F.count_if(F.col("n") > 1).alias("dups"), F.count(F.lit(1)).alias("values"))
+    )
+    label = {name: None for name in _LABELS}
+    failures = None
+    for i, a in grouped:
+        cond = F.col("i") == i
+        vals = dict(zip(_LABELS, (a.layer, a.relation, a.column, a.test)))
+        for name in _LABELS:
+            label[name] = F.when(cond, F.lit(vals[name])) if label[name] is None else label[name].when(cond, F.lit(vals[name]))
+        f = F.col("dups") if a.test == "unique" else F.col("values")
+        failures = F.when(cond, f) if failures is None else failures.when(cond, f)
+    found = counts.select(*[label[n].alias(n) for n in _LABELS], failures.cast("long").alias("failures"))
+    return base_rows.unionByName(found)
 
 
 def check_report(relations: dict[tuple[str, str], Callable[[], DataFrame]], assertions=DECLARED_ASSERTIONS) -> DataFrame:
     """One row per declared assertion with its failure count and pass/fail status.
 
-    relations maps (layer, relation) to a function returning that relation;
-    identical sub-plans (the same table checked in several layers) share
-    their exchanges within the one job Spark runs for the report.
+    relations maps (layer, relation) to a function returning that relation.
+    Each relation is checked in one aggregation pass and one shuffle (see
+    ``_relation_failures``); a final small aggregate merges the counts.
     """
-    cache: dict[tuple[str, str], DataFrame] = {}
-    parts = []
+    by_rel: dict[tuple[str, str], list[Assertion]] = {}
     for a in assertions:
-        key = (a.layer, a.relation)
-        if key not in cache:
-            cache[key] = relations[key]()
-        parts.append(
-            _failures(cache[key], a).select(
-                F.lit(a.layer).alias("layer"),
-                F.lit(a.relation).alias("relation"),
-                F.lit(a.column).alias("column_name"),
-                F.lit(a.test).alias("test"),
-                F.col("failures").cast("long").alias("failures"),
-                F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
-            )
-        )
-    return _union(parts)
+        by_rel.setdefault((a.layer, a.relation), []).append(a)
+    rows = _union([_relation_failures(relations[key](), asserts) for key, asserts in by_rel.items()])
+    return (
+        rows.groupBy(*_LABELS)
+        .agg(F.sum("failures").cast("long").alias("failures"))
+        .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    )
 
 
 # Reference SQL (DuckDB) for the single-check queries.
