@@ -364,6 +364,15 @@ def orphan_reasons_monthly(spark, tables_dir):
     return RP.orphan_reasons_monthly(act, ch)
 
 
+def late_cost_exposure(spark, tables_dir):
+    ch, act, _ = _tables(spark, tables_dir)
+    return RP.late_cost_exposure(act, ch)
+
+
+def tenant_take_rate_trend(spark, tables_dir):
+    return RP.tenant_take_rate_trend(_layers(spark, tables_dir).pnl)
+
+
 def transfer_variance(spark, tables_dir):
     return RP.transfer_variance(_layers(spark, tables_dir).pnl)
 

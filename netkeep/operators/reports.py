@@ -7,7 +7,7 @@ the join sees one row per (charge, group) instead of one per event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netkeep import schemas as S
@@ -137,6 +137,61 @@ def orphan_reasons_monthly(activity: DataFrame, charges: DataFrame) -> DataFrame
     )
 
 
+def late_cost_exposure(activity: DataFrame, charges: DataFrame) -> DataFrame:
+    """Per charge month: landed costs, and those that landed in a later calendar month.
+
+    Costs are the six P&L components on succeeded charges. A cost whose event
+    month is after its charge month restates a month that may already have
+    been reported. Activity is pre-aggregated per (charge, event month) before
+    the join, so the bulk charge reaches it as a few rows.
+    """
+    cost_subtypes = [sub for sub, _ in S.COST_COMPONENTS]
+    per = (
+        activity.where(F.col("charge_id").isNotNull() & F.col("event_subtype").isin(*cost_subtypes))
+        .groupBy("charge_id", month_start("event_at").alias("event_month"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
+    )
+    ch = succeeded(charges).select("charge_id", month_start("created_at").alias("charge_month"))
+    j = per.join(ch, "charge_id", "inner")
+    late = F.col("event_month") > F.col("charge_month")
+    agg = j.groupBy("charge_month").agg(
+        F.sum("n").cast("long").alias("cost_event_count"),
+        as_money(F.sum("amt")).alias("costs_total"),
+        F.sum(F.when(late, F.col("n")).otherwise(F.lit(0))).cast("long").alias("late_cost_event_count"),
+        as_money(F.sum(F.when(late, F.col("amt")).otherwise(F.lit(0)))).alias("late_costs_total"),
+        F.count_distinct(F.when(late, F.col("charge_id"))).alias("charges_with_late_costs"),
+    )
+    return agg.withColumn("late_cost_share", guarded_ratio("late_costs_total", "costs_total"))
+
+
+def tenant_take_rate_trend(pnl: DataFrame) -> DataFrame:
+    """Settled take rate per (tenant label, charge month) and its change since the label's previous month.
+
+    The window runs per tenant label over its months only, so each window
+    partition holds at most one row per calendar month.
+    """
+    settled = pnl.where(F.col("is_settled") & F.col("tenant_ids").isNotNull())
+    agg = settled.groupBy("tenant_ids", "charge_month").agg(
+        F.count(F.lit(1)).alias("settled_charge_count"),
+        as_money(F.sum("gross_charge_amount")).alias("gross_charges_settled"),
+        as_money(F.sum("net_revenue")).alias("net_revenue_settled"),
+    )
+    rate = guarded_ratio("net_revenue_settled", "gross_charges_settled")
+    w = Window.partitionBy("tenant_ids").orderBy("charge_month")
+    with_rate = agg.withColumn("net_take_rate_settled", rate)
+    prev = F.lag("net_take_rate_settled").over(w)
+    return with_rate.select(
+        "tenant_ids",
+        "charge_month",
+        "settled_charge_count",
+        "gross_charges_settled",
+        "net_revenue_settled",
+        "net_take_rate_settled",
+        prev.alias("previous_take_rate"),
+        (F.col("net_take_rate_settled") - prev).alias("take_rate_change"),
+    )
+
+
 def transfer_variance(pnl: DataFrame) -> DataFrame:
     """Landed transfers against the creation-time estimate per (charge month, add-on label)."""
     settled = pnl.where(
@@ -386,3 +441,45 @@ select cast(date_trunc('month', a.event_at) as timestamp) as event_month,
 from balance_activity a left join charges c on a.charge_id = c.charge_id
 where c.charge_id is null or c.charge_status <> 'succeeded'
 group by 1, 2"""
+
+LATE_COST_EXPOSURE_SQL = """
+with per as (
+  select a.charge_id, cast(date_trunc('month', a.event_at) as timestamp) as event_month,
+         count(*) as n, sum(a.amount) as amt
+  from balance_activity a
+  where a.charge_id is not null
+    and a.event_subtype in ('connect_transfer', 'processing_fee', 'interchange', 'dispute_fee', 'refund', 'reversal')
+  group by 1, 2
+),
+j as (
+  select p.*, cast(date_trunc('month', c.created_at) as timestamp) as charge_month
+  from per p join charges c on p.charge_id = c.charge_id and c.charge_status = 'succeeded'
+)
+select charge_month, cast(sum(n) as bigint) as cost_event_count, cast(sum(amt) as decimal(18,2)) as costs_total,
+       cast(sum(case when event_month > charge_month then n else 0 end) as bigint) as late_cost_event_count,
+       cast(sum(case when event_month > charge_month then amt else 0 end) as decimal(18,2)) as late_costs_total,
+       count(distinct case when event_month > charge_month then charge_id end) as charges_with_late_costs,
+       case when sum(amt) > 0
+            then cast(cast(sum(case when event_month > charge_month then amt else 0 end) as decimal(18,2)) as double)
+                 / cast(cast(sum(amt) as decimal(18,2)) as double) end as late_cost_share
+from j group by charge_month"""
+
+TENANT_TAKE_RATE_TREND_SQL = _EVENTS_CHAIN + """,
+t as (
+  select tenant_ids, charge_month, count(*) as settled_charge_count,
+         cast(sum(gross_charge_amount) as decimal(18,2)) as gross_charges_settled,
+         cast(sum(net_revenue) as decimal(18,2)) as net_revenue_settled
+  from charge_pnl where is_settled and tenant_ids is not null group by 1, 2
+),
+r as (
+  select *, case when gross_charges_settled > 0
+                 then cast(net_revenue_settled as double) / cast(gross_charges_settled as double) end
+              as net_take_rate_settled
+  from t
+)
+select tenant_ids, charge_month, settled_charge_count, gross_charges_settled, net_revenue_settled,
+       net_take_rate_settled,
+       lag(net_take_rate_settled) over (partition by tenant_ids order by charge_month) as previous_take_rate,
+       net_take_rate_settled - lag(net_take_rate_settled) over (partition by tenant_ids order by charge_month)
+         as take_rate_change
+from r"""

@@ -54,6 +54,8 @@ CASES = {
     "unsettled_charge_aging": reports.UNSETTLED_CHARGE_AGING_SQL,
     "orphan_summary_by_charge": reports.ORPHAN_SUMMARY_BY_CHARGE_SQL,
     "orphan_reasons_monthly": reports.ORPHAN_REASONS_MONTHLY_SQL,
+    "late_cost_exposure": reports.LATE_COST_EXPOSURE_SQL,
+    "tenant_take_rate_trend": reports.TENANT_TAKE_RATE_TREND_SQL,
     "transfer_variance": reports.TRANSFER_VARIANCE_SQL,
     "currency_mix_monthly": reports.CURRENCY_MIX_MONTHLY_SQL,
     "charge_status_monthly": reports.CHARGE_STATUS_MONTHLY_SQL,
