@@ -276,8 +276,14 @@ def connected_account_transfers(activity: DataFrame, charges: DataFrame) -> Data
 
 
 def dedupe_activity(activity: DataFrame) -> DataFrame:
-    """One row per balance transaction id; re-delivered copies are identical, any one stands for them."""
-    return activity.dropDuplicates(["balance_transaction_id"])
+    """One row per balance transaction id.
+
+    Rows that share a transaction id are re-deliveries, identical in every
+    column, so whole-row distinct gives one row per id. It plans as a
+    hash aggregate with map-side de-duplication; keeping one row per id with
+    first() over string columns would force a sort-based aggregate.
+    """
+    return activity.distinct()
 
 
 def settlement_lag_histogram(pnl: DataFrame) -> DataFrame:

@@ -25,3 +25,25 @@ def builder(app_name: str = "netkeep", master: str | None = None, conf: dict | N
     for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
         b = b.config(k, v)
     return b
+
+
+# Target bytes per task for scans and post-shuffle partitions: large enough to
+# amortise task overhead, small enough to sort and aggregate without spilling
+# on a few-GB executor core.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, total_cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict:
+    """Partitioning settings sized from the input volume and the cluster's cores.
+
+    The shuffle partition count is an upper bound that adaptive execution
+    coalesces down to ``target_bytes`` per partition; it never drops below a
+    few waves of the available cores.
+    """
+    shuffle = max(3 * total_cores, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_bytes),
+    }
