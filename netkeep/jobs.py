@@ -151,9 +151,7 @@ def tenant_monthly_revenue(spark, tables_dir):
 
 def customer_net_revenue(spark, tables_dir):
     lay = _layers(spark, tables_dir)
-    pnl = R.charge_pnl_from_totals(
-        R.charge_event_totals(lay.staged_activity), lay.enriched
-    ).join(lay.enriched.select("charge_id", "customer_id"), "charge_id", "inner")
+    pnl = R.charge_pnl_from_totals(R.charge_event_totals(lay.staged_activity), lay.enriched, extra=("customer_id",))
     return M.customer_net_revenue(pnl)
 
 

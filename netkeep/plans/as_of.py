@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netkeep import schemas as S
-from netkeep.functions import as_money, month_start
+from netkeep.functions import as_money
 from netkeep.operators import attribution as AT
 from netkeep.operators import monthly as M
 from netkeep.operators import revenue as R
