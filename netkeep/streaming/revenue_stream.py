@@ -51,6 +51,8 @@ EVENT_COLUMNS = (
     "has_multiple_addon_types", "is_orphan_activity",
 )
 CONTEXT_COLUMNS = ("charge_id",) + AT.CHARGE_CONTEXT
+# Whether the context store held the charge before this batch.
+KNOWN_BEFORE = "_known_before"
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,10 @@ class StreamLayout:
     def monthly(self) -> str:
         return f"{self.root}/monthly_revenue"
 
+    @property
+    def orphan_index(self) -> str:
+        return f"{self.root}/orphan_charge_batches"
+
     def context(self, stream: str) -> KeyedStore:
         return KeyedStore(f"{self.root}/charge_context_{stream}", ("charge_id",), self.buckets)
 
@@ -102,17 +108,19 @@ def changed_context(spark: SparkSession, store: KeyedStore, enriched: DataFrame)
     """Charges whose attributed context differs from what the store last saw.
 
     Compared column by column, null-safely; a charge that left the
-    succeeded set comes back with null context columns.
+    succeeded set comes back with null context columns. ``_known_before``
+    tells a charge seen for the first time from one whose context changed.
     """
     now = enriched.select(*CONTEXT_COLUMNS)
     if not store.exists(spark):
-        return now
+        return now.withColumn(KNOWN_BEFORE, F.lit(False))
     prev = store.read(spark).select(*[F.col(c).alias(f"_p_{c}") for c in CONTEXT_COLUMNS])
     j = now.join(prev, F.col("charge_id") == F.col("_p_charge_id"), "full_outer")
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in CONTEXT_COLUMNS])
     return j.where(~same).select(
         F.coalesce("charge_id", "_p_charge_id").alias("charge_id"),
         *[F.when(F.col("charge_id").isNotNull(), F.col(c)).alias(c) for c in AT.CHARGE_CONTEXT],
+        F.col("_p_charge_id").isNotNull().alias(KNOWN_BEFORE),
     )
 
 
@@ -138,22 +146,35 @@ class EventMartStream:
         changed = changed_context(spark, store, enriched).checkpoint(eager=True)
         any_changed = not changed.isEmpty()
         landed = spark.read.parquet(lay.landed)
-        affected = []
+        affected: set = set()
         if any_changed:
-            earlier = landed.where(F.col(BATCH) != F.lit(batch_id)) if batch_id is not None else landed
-            affected = [
-                r[0]
-                for r in earlier.select(BATCH, "charge_id").join(changed.select("charge_id"), "charge_id", "left_semi")
-                .select(BATCH).distinct().collect()
-            ]
-        redo = affected + ([batch_id] if batch_id is not None else [])
+            # A charge seen for the first time can only have stored events that
+            # were orphans, which the small orphan index lists per batch; only a
+            # known charge whose context changed needs the landed rows searched.
+            first_seen = changed.where(~F.col(KNOWN_BEFORE)).select("charge_id")
+            revised = changed.where(F.col(KNOWN_BEFORE)).select("charge_id")
+            if path_exists(spark, lay.orphan_index):
+                idx = spark.read.parquet(lay.orphan_index)
+                affected |= {r[0] for r in idx.join(first_seen, "charge_id", "left_semi").select(BATCH).distinct().collect()}
+            if not revised.isEmpty():
+                affected |= {
+                    r[0] for r in landed.select(BATCH, "charge_id").join(revised, "charge_id", "left_semi").select(BATCH).distinct().collect()
+                }
+        affected.discard(batch_id)
+        redo = sorted(affected) + ([batch_id] if batch_id is not None else [])
         if redo:
             rows = landed.where(F.col(BATCH).isin(redo))
             staged = ST.stage_activity(rows, carry=(BATCH,))
             events = R.revenue_events(AT.classify_activity(staged, enriched, carry=(BATCH,)), carry=(BATCH,))
             _write_partitions(events, lay.events)
+            stored = spark.read.parquet(lay.events).where(F.col(BATCH).isin(redo))
+            # One null row per rewritten batch keeps every index partition non-empty,
+            # so rewriting it always replaces the previous contents.
+            markers = spark.createDataFrame([(None, b) for b in redo], f"charge_id string, {BATCH} long")
+            index = stored.where(F.col("is_orphan_activity")).select("charge_id", BATCH).distinct().unionByName(markers)
+            _write_partitions(index, lay.orphan_index)
         if any_changed:
-            store.upsert(changed)
+            store.upsert(changed.drop(KNOWN_BEFORE))
 
     def start(self, spark: SparkSession, landing: str, files_per_batch: int = 1):
         return (
@@ -263,7 +284,7 @@ class ChargeStateStream:
                 table = fresh
             table.select(*M.MONTHLY_COLUMNS).coalesce(1).checkpoint(eager=True).write.mode("overwrite").parquet(lay.monthly)
         if any_changed:
-            store.upsert(changed)
+            store.upsert(changed.drop(KNOWN_BEFORE))
 
     def start(self, spark: SparkSession, landing: str, files_per_batch: int = 1):
         return (
