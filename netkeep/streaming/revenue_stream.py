@@ -39,6 +39,7 @@ from netkeep.operators import attribution as AT
 from netkeep.operators import monthly as M
 from netkeep.operators import revenue as R
 from netkeep.operators import staging as ST
+from netkeep.sources.storage import new_version
 from netkeep.sources.tables import Sources
 from netkeep.streaming.store import KeyedStore, path_exists
 
@@ -347,13 +348,17 @@ def stream_settlement_status(spark: SparkSession, landing: str, tables_dir: str,
 
 
 def stream_quality_alerts(spark: SparkSession, landing: str, tables_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
-    """Alerts over the incrementally maintained marts.
+    """Process all landed activity and store the alert feed it implies.
 
     Event rules read the stored event mart, whose rows are restated when
     their charge changes; charge rules read the stored per-charge state, so a
     landed transfer retracts its pending_settlement alert and a landed
-    charge retracts its events' orphan alerts.
+    charge retracts its events' orphan alerts. Each run stores the current
+    feed as a new version folder of the alert table and returns it.
     """
     events = stream_revenue_events(spark, landing, tables_dir, root, files_per_batch)
     cs = stream_charge_state(spark, landing, tables_dir, root, files_per_batch)
-    return A.quality_alerts(events, cs.pnl(spark), cs.enriched(spark))
+    alerts = A.quality_alerts(events, cs.pnl(spark), cs.enriched(spark))
+    path = f"{root}/quality_alerts/{new_version()}"
+    alerts.write.mode("errorifexists").parquet(path)
+    return A.order_alerts(spark.read.parquet(path).select(*A.ALERT_COLUMNS))
