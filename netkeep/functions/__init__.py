@@ -7,6 +7,7 @@ from netkeep.functions.columns import (
     flow_direction,
     guarded_ratio,
     month_start,
+    ntz_literal,
     revenue_category,
     signed_amount,
     sorted_distinct_list,
@@ -20,6 +21,7 @@ __all__ = [
     "flow_direction",
     "guarded_ratio",
     "month_start",
+    "ntz_literal",
     "revenue_category",
     "signed_amount",
     "sorted_distinct_list",

@@ -46,6 +46,18 @@ def revenue_category(subtype: Column | str) -> Column:
     return expr.otherwise(F.lit(S.OTHER_CATEGORY))
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a datetime, date or 'yyyy-MM-dd HH:mm:ss[.f]' text.
+
+    Goes through text, so neither the Python process's nor the session's
+    time zone can shift the value.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") and hasattr(value, "hour") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def month_start(ts: Column | str) -> Column:
     """First instant of the calendar month, as a zone-less timestamp."""
     return F.trunc(_c(ts), "month").cast("timestamp_ntz")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netkeep import schemas as S
+from netkeep.functions import ntz_literal
 
 # Columns declared unique (and not null) per landed table.
 UNIQUE_COLUMNS = (
@@ -126,7 +127,7 @@ def check_freshness(
     sources lists (source_name, frame, column). as_of is a zone-less
     timestamp (a Python datetime or a Column).
     """
-    as_of_col = as_of if not hasattr(as_of, "isoformat") else F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     parts = []
     for name, df, column in sources:
         agg = df.agg(F.max(column).alias("max_loaded_at"))

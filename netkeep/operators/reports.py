@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netkeep import schemas as S
-from netkeep.functions import as_money, day_diff, guarded_ratio, month_start
+from netkeep.functions import as_money, day_diff, guarded_ratio, month_start, ntz_literal
 from netkeep.operators.attribution import succeeded
 from netkeep.operators.checks import hours_between
 from netkeep.operators.revenue import pnl_chain
@@ -70,7 +70,7 @@ AGE_LAST_BAND = "over_90"
 
 def unsettled_charge_aging(pnl: DataFrame, as_of) -> DataFrame:
     """Unsettled P&L charges at as_of per (add-on label, age band)."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     age = day_diff(as_of_col, "charged_at")
     band = None
     for name, upper in AGE_BANDS:

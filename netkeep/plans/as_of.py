@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netkeep import schemas as S
-from netkeep.functions import as_money
+from netkeep.functions import as_money, ntz_literal
 from netkeep.operators import attribution as AT
 from netkeep.operators import monthly as M
 from netkeep.operators import revenue as R
@@ -22,7 +22,7 @@ from netkeep.operators import staging as ST
 
 def landed_by(df: DataFrame, as_of) -> DataFrame:
     """Rows landed at or before as_of."""
-    return df.where(F.col("synced_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    return df.where(F.col("synced_at") <= ntz_literal(as_of))
 
 
 def monthly_revenue_as_of(charges: DataFrame, activity: DataFrame, journal: DataFrame, as_of) -> DataFrame:
@@ -101,8 +101,8 @@ def restatement_history(charges: DataFrame, activity: DataFrame, lo: datetime, h
     work proportional to the rows plus (charges x cut-offs where they change).
     The journal does not affect totals over all labels, so it is not read.
     """
-    first = F.add_months(F.trunc(F.lit(lo).cast("timestamp_ntz"), "month"), 1)
-    last = F.add_months(F.trunc(F.lit(hi).cast("timestamp_ntz"), "month"), 1)
+    first = F.add_months(F.trunc(ntz_literal(lo), "month"), 1)
+    last = F.add_months(F.trunc(ntz_literal(hi), "month"), 1)
     s = F.col("event_subtype")
 
     succ = AT.succeeded(charges).select(
