@@ -167,7 +167,7 @@ def top_tenants_by_revenue(spark, tables_dir):
 
 
 def alert_orphan_activity(spark, tables_dir):
-    return A.alert_orphan_activity(_layers(spark, tables_dir).events)
+    return A.alert_orphan_activity(_layers(spark, tables_dir).orphans)
 
 
 def alert_currency_conversion(spark, tables_dir):

@@ -112,7 +112,7 @@ class Layers:
 
     @property
     def alerts(self) -> DataFrame:
-        return A.quality_alerts(self.events, self.pnl, self.enriched)
+        return A.quality_alerts(self.events, self.pnl, self.enriched, orphans=self.orphans)
 
 
 def build_marts(charges: DataFrame, activity: DataFrame, journal: DataFrame) -> dict[str, DataFrame]:
