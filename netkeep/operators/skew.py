@@ -49,7 +49,8 @@ def attach_dimension(
 ) -> DataFrame:
     """Left outer join of facts to dim on key, skew-safe.
 
-    dim must hold at most one row per key (it is the "one" side). The result
+    dim must hold at most one row per key (it is the "one" side), and its
+    columns other than key must not share names with facts columns. The result
     has every facts column, every dim column except key, and a boolean
     ``marker`` column that is true where a dim row matched. salt_from names a
     column (or expression) of facts that varies between rows of one key, used

@@ -6,8 +6,12 @@ from pyspark.sql import SparkSession
 
 # Adaptive execution re-plans joins and partition counts from runtime sizes and
 # splits skewed shuffle partitions; zone-less timestamps make results
-# independent of the session time zone.
+# independent of the session time zone. Checkpoint files a job writes to cut
+# lineage are removed once nothing references them, and streaming state lives
+# in RocksDB, off the JVM heap, so per-charge state can outgrow executor memory.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
