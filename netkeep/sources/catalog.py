@@ -20,7 +20,9 @@ def _count_row(df: DataFrame, **labels: str) -> DataFrame:
 def publish_views(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
     """Register each frame as a session view under its name; rows are computed on read.
 
-    Returns one row per view with the number of rows it returns now.
+    A view re-reads its source files on every query; files that land later
+    are picked up after ``spark.catalog.refreshTable(name)`` (the file listing
+    is cached). Returns one row per view with the number of rows it returns now.
     """
     for name, df in frames.items():
         df.createOrReplaceTempView(checked_name(name))
