@@ -1,8 +1,8 @@
 """Where jobs keep the tables they write, and how a table is replaced.
 
 Written tables live under the shared folder the cluster names in
-``spark.checkpoint.dir``; the library never falls back to a machine-local
-temporary folder. Each write goes to a fresh version folder and the catalog
+``spark.checkpoint.dir``. Only a session whose executors run inside the driver
+process may do without one. Each write goes to a fresh version folder and the catalog
 entry is then pointed at it, so a reader sees either the old or the new
 table, never a half-written one.
 """
@@ -10,6 +10,7 @@ table, never a half-written one.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -19,13 +20,34 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for written tables, from ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for written tables, from ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a new temporary folder, which the
+    session then keeps; any other session must name a folder its executors share.
+    """
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for written tables")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="netkeep-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write df once to a new folder below the shared root and return the written table.
+
+    Cuts the lineage of a relation that several later steps read: a lost
+    executor costs its running tasks, not the steps before the write.
+    """
+    spark = df.sparkSession
+    location = f"{shared_root(spark)}/{checked_name(label)}/{new_version()}"
+    df.write.mode("errorifexists").parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
+
+
 def checked_name(name: str) -> str:
     """A namespace or table name, trimmed of surrounding spaces and validated."""
     n = name.strip()
