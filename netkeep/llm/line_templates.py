@@ -29,17 +29,18 @@ MIN_TOKENS = 4
 def _line_hashes(text: Column) -> Column:
     """(leaf, line) hashes per line; both null for a line of fewer than MIN_TOKENS tokens."""
 
-    def of(line: Column) -> Column:
-        masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\x09-\x0D\x20]*[0-9][^\x09-\x0D\x20]*", "<*>")).otherwise(line)
-        trimmed = F.btrim(masked, F.lit(" \t\x0b\x0c\r"))
+    def masked(line: Column) -> Column:
+        digits = F.regexp_replace(line, r"[^\x09-\x0D\x20]*[0-9][^\x09-\x0D\x20]*", "<*>")
+        return F.btrim(F.when(line.rlike("[0-9]"), digits).otherwise(line), F.lit(" \t\x0b\x0c\r"))
+
+    def hashes(line: Column) -> Column:
         # Leading tokens and the token count need no array of all tokens: blanks are counted instead.
-        long_enough = _token_count(trimmed) >= MIN_TOKENS
-        return F.struct(
-            F.when(long_enough, F.xxhash64(_token_count(trimmed), F.substring_index(trimmed, " ", LEADING_TOKENS))).alias("leaf"),
-            F.when(long_enough, F.xxhash64(trimmed)).alias("line"),
-        )
+        tokens = _token_count(line)
+        leaf = F.xxhash64(tokens, F.substring_index(line, " ", LEADING_TOKENS))
+        return F.when(tokens >= MIN_TOKENS, F.struct(leaf.alias("leaf"), F.xxhash64(line).alias("line")))
 
-    return F.transform(F.split(text, "\n"), of)
+    # Two passes: inside one lambda, each use of a masked line would mask it anew.
+    return F.transform(F.transform(F.split(text, "\n"), masked), hashes)
 
 
 def _token_count(line: Column) -> Column:
