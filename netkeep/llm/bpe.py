@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from netkeep.llm.words import WordIds, WordSplitter
 
 # Texts whose distinct words form one tree.
-TEXTS_AT_ONCE = 1024
+TEXTS_AT_ONCE = 512
 _NEVER = math.inf
 
 
@@ -85,7 +85,7 @@ class PrefixTreeEncoder:
                 i += 1
             else:
                 j += 1
-        if len(self._apart) > 2_000_000:
+        if len(self._apart) > 300_000:
             self._apart.clear()
         self._apart[left, right] = apart
         return apart

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import struct
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -161,7 +160,10 @@ def write_packed(docs: DataFrame, vocabulary: str, end_id: int, text: str = "tex
 
 
 def read_packed(files: DataFrame, id_type: str = "long", ids_at_once: int = 1 << 20) -> DataFrame:
-    """(doc_id, start, ids array<long>) of every document in the files that write_packed listed."""
+    """(doc_id, start, ids) of every document in the files that write_packed listed.
+
+    ids is binary: little-endian unsigned 32-bit integers, as numpy.frombuffer(ids, "<u4") reads them.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,24 +176,12 @@ def read_packed(files: DataFrame, id_type: str = "long", ids_at_once: int = 1 <<
                     while at < len(begins):  # at least one document, and otherwise up to ids_at_once
                         to = max(at + 1, int(np.searchsorted(packed.ends, begins[at] + ids_at_once, "right")))
                         ids = packed.ids(begins[at], packed.ends[to - 1])
-                        ends = np.append(begins[at:to], packed.ends[to - 1]) - begins[at]
+                        ends = (np.append(begins[at:to], packed.ends[to - 1]) - begins[at]) * 4
                         yield pa.record_batch(
                             [packed.doc_ids[at:to].combine_chunks(), pa.array(begins[at:to] + row["start"]),
-                             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int64)))],
+                             pa.BinaryArray.from_buffers(pa.binary(), to - at, [None, pa.py_buffer(ends.astype("<i4")), pa.py_buffer(ids.astype("<u4"))])],
                             ["doc_id", "start", "ids"],
                         )
                         at = to
 
-    return files.repartition(max(1, files.count())).mapInArrow(read, f"doc_id {id_type}, start long, ids array<long>")
-
-
-def ids_crc32(ids: F.Column) -> F.Column:
-    """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("long")
-    def checksums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in batches:
-            values, ends = rows.values.to_numpy().astype("<u4"), rows.offsets.to_numpy()
-            yield pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
-
-    return checksums(ids)
+    return files.repartition(max(1, files.count())).mapInArrow(read, f"doc_id {id_type}, start long, ids binary")

@@ -52,7 +52,7 @@ def packed_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Writes all documents as packed token ids and returns what the files hold for each."""
     files = packed_ids.write_packed(_table(spark, sf_dir, "documents"), default_vocabulary(), END_OF_DOCUMENT)
     return packed_ids.read_packed(files).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), packed_ids.ids_crc32(F.col("ids")).alias("ids_crc32")
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 

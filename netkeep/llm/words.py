@@ -72,12 +72,12 @@ class WordIds:
     """
 
     # Words remembered by a task; beyond it the memory is emptied and refilled.
-    REMEMBERED = 400_000
+    REMEMBERED = 250_000
 
     def __init__(self, splitter: WordSplitter, encode_words: Callable[[list[str]], Iterable[tuple[str, list[int]]]] | None = None):
         self.splitter = splitter
         self._encode_words = encode_words or self._library
-        self._known: dict[str, np.ndarray] = {}
+        self._known: dict[str, bytes] = {}  # ids as 32-bit integers, which join fast
 
     def _library(self, spellings: list[str]) -> Iterable[tuple[str, list[int]]]:
         model = self.splitter.tokenizer.model
@@ -88,11 +88,12 @@ class WordIds:
         split, known, special = [self.splitter.split(t) for t in texts], self._known, self.splitter.special
         if len(known) > self.REMEMBERED:
             known.clear()
-        new = {w for words in split for w in words}.difference(known)
-        known.update((w, np.array([special[w]], np.int32)) for w in new & special.keys())
+        new = set().union(*split) - known.keys()
+        packed = lambda ids: np.array(ids, np.int32).tobytes()
+        known.update((w, packed([special[w]])) for w in new & special.keys())
         spelled = {self.splitter.spelling(w): w for w in new - special.keys()}
-        known.update((spelled[s], np.array(ids, np.int32)) for s, ids in self._encode_words(list(spelled)))
-        return [np.concatenate([known[w] for w in words]) if words else np.empty(0, np.int32) for words in split]
+        known.update((spelled[s], packed(ids)) for s, ids in self._encode_words(list(spelled)))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
 
 
 def _byte_spelling() -> list[str]:
