@@ -431,37 +431,10 @@ def approx_heavy_charge_ids(spark, tables_dir):
     return AP.approx_heavy_charge_ids(_tables(spark, tables_dir)[1])
 
 
-
 # Reference SQL (DuckDB) for the publishing jobs: what they return.
-def _mart_counts_sql(label: str, extra: str = "") -> str:
-    from netkeep.operators.alerts import QUALITY_ALERTS_CHAIN
-    from netkeep.operators.monthly import MONTHLY_REVENUE_CTE
-
-    parts = [
-        f"select {extra}'{name}' as {label}, count(*) as row_count from {name}"
-        for name in ("revenue_events", "charge_pnl", "monthly_revenue", "quality_alerts")
-    ]
-    return "with " + QUALITY_ALERTS_CHAIN + MONTHLY_REVENUE_CTE + "\n" + " union all ".join(parts)
-
-
-BUILD_REVENUE_MARTS_SQL = _mart_counts_sql("mart_name")
-PUBLISH_MARTS_SQL = _mart_counts_sql("table_name", extra=f"'{MARTS_NAMESPACE}' as namespace, ")
-
-
-def _publish_views_sql() -> str:
-    from netkeep.operators.revenue import pnl_chain
-
-    names = ("stage_charges", "stage_activity", "stage_journal", "enrich_charges", "classify_activity")
-    return (
-        "with " + pnl_chain()
-        + ",\nstage_charges as (" + ST.STAGE_CHARGES_SQL + "),\nstage_journal as (" + ST.STAGE_JOURNAL_SQL + ")\n"
-        + " union all ".join(f"select '{n}' as view_name, count(*) as row_count from {n}" for n in names)
-    )
 
 
-PUBLISH_VIEWS_SQL = _publish_views_sql()
 SCAN_SOURCE_SQL = (
     "select balance_transaction_id, charge_id, event_at, event_type, event_subtype, amount, flow_direction, "
     "currency, amount_original_currency from balance_activity"
 )
-QUERY_MARTS_REFERENCE_SQL = "with " + M.monthly_chain() + "\n" + QUERY_MARTS_SQL

@@ -337,29 +337,3 @@ def _assertion_sql(a: Assertion, relation_sql: str) -> str:
         f"select '{a.layer}' as layer, '{a.relation}' as relation, '{c}' as column_name, '{a.test}' as test, "
         f"({q}) as failures, case when ({q}) = 0 then 'pass' else 'fail' end as status"
     )
-
-
-def _check_report_sql() -> str:
-    from netkeep.operators.revenue import pnl_chain
-    from netkeep.operators.staging import STAGE_CHARGES_SQL, STAGE_JOURNAL_SQL
-
-    rel = {
-        "charges": "charges",
-        "balance_activity": "balance_activity",
-        "journal_entries": "journal_entries",
-        "stage_charges": "stage_charges",
-        "stage_activity": "stage_activity",
-        "stage_journal": "stage_journal",
-        "enrich_charges": "enrich_charges",
-        "classify_activity": "classify_activity",
-        "revenue_events": "revenue_events",
-        "charge_pnl": "charge_pnl",
-    }
-    head = (
-        "with " + pnl_chain()
-        + ",\nstage_charges as (" + STAGE_CHARGES_SQL + "),\nstage_journal as (" + STAGE_JOURNAL_SQL + ")\n"
-    )
-    return head + "\nunion all\n".join(_assertion_sql(a, rel[a.relation]) for a in DECLARED_ASSERTIONS)
-
-
-CHECK_REPORT_SQL = _check_report_sql()

@@ -14,7 +14,6 @@ from netkeep import schemas as S
 from netkeep.functions import as_money, day_diff, guarded_ratio, month_start, ntz_literal
 from netkeep.operators.attribution import succeeded
 from netkeep.operators.checks import hours_between
-from netkeep.operators.revenue import pnl_chain
 from netkeep.operators.skew import attach_dimension
 
 
@@ -321,17 +320,7 @@ def implied_fx_rates_monthly(activity: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) per report.
-_EVENTS_CHAIN = "with " + pnl_chain()
 
-CASH_FLOW_BY_CATEGORY_SQL = _EVENTS_CHAIN + """
-select event_month, revenue_category, count(*) as event_count,
-       count(*) filter (where is_orphan_activity) as orphan_event_count,
-       cast(sum(amount) as decimal(18,2)) as amount_total, cast(sum(net_amount) as decimal(18,2)) as net_amount_total
-from revenue_events group by event_month, revenue_category"""
-
-EVENT_LAG_BY_SUBTYPE_SQL = _EVENTS_CHAIN + """
-select event_subtype, days_since_charge, count(*) as event_count, cast(sum(amount) as decimal(18,2)) as amount_total
-from revenue_events where not is_orphan_activity group by event_subtype, days_since_charge"""
 
 SYNC_DELAY_PROFILE_SQL = """
 with d as (
@@ -345,15 +334,6 @@ select event_month,
        count(*) as row_count, max(h) as max_delay_hours
 from d group by 1, 2"""
 
-TRANSFER_VARIANCE_SQL = _EVENTS_CHAIN + """
-select charge_month, addon_types, count(*) as charge_count,
-       cast(sum(expected_transfer_amount) as decimal(18,2)) as expected_total,
-       cast(sum(connect_transfer_amount) as decimal(18,2)) as actual_total,
-       cast(sum(connect_transfer_amount) - sum(expected_transfer_amount) as decimal(18,2)) as variance,
-       count(*) filter (where connect_transfer_amount > expected_transfer_amount) as over_count
-from charge_pnl
-where is_settled and expected_transfer_amount is not null and connect_transfer_amount is not null
-group by charge_month, addon_types"""
 
 CURRENCY_MIX_MONTHLY_SQL = """
 with s as (
@@ -371,26 +351,6 @@ select cast(date_trunc('month', created_at) as timestamp) as created_month, char
        count(*) filter (where charge_amount <= 0) as zero_or_negative_count
 from charges group by 1, 2"""
 
-REFUND_DISPUTE_RATES_MONTHLY_SQL = _EVENTS_CHAIN + """
-select charge_month, count(*) as charge_count,
-       count(*) filter (where refund_amount > 0) as refunded_count,
-       count(*) filter (where dispute_fee_amount > 0) as disputed_count,
-       cast(sum(refund_amount) as decimal(18,2)) as refund_total,
-       cast(sum(dispute_fee_amount) as decimal(18,2)) as dispute_fee_total,
-       cast(count(*) filter (where refund_amount > 0) as double) / count(*) as refund_rate,
-       cast(count(*) filter (where dispute_fee_amount > 0) as double) / count(*) as dispute_rate
-from charge_pnl group by charge_month"""
-
-CONNECTED_ACCOUNT_TRANSFERS_SQL = _EVENTS_CHAIN + """
-select c.tenant_customer_id, e.event_month,
-       count(*) filter (where e.event_subtype = 'connect_transfer') as transfer_count,
-       cast(coalesce(sum(e.amount) filter (where e.event_subtype = 'connect_transfer'), 0) as decimal(18,2)) as transfers_total,
-       cast(coalesce(sum(e.amount) filter (where e.event_subtype = 'reversal'), 0) as decimal(18,2)) as reversals_total,
-       cast(coalesce(sum(e.amount) filter (where e.event_subtype = 'connect_transfer'), 0)
-            - coalesce(sum(e.amount) filter (where e.event_subtype = 'reversal'), 0) as decimal(18,2)) as net_transferred
-from revenue_events e join charges c on e.charge_id = c.charge_id
-where not e.is_orphan_activity and e.event_subtype in ('connect_transfer', 'reversal')
-group by c.tenant_customer_id, e.event_month"""
 
 ORPHAN_SUMMARY_BY_CHARGE_SQL = """
 with o as (
@@ -405,10 +365,6 @@ from o group by o.charge_id"""
 
 DEDUPE_ACTIVITY_SQL = "select distinct * from balance_activity"
 
-SETTLEMENT_LAG_HISTOGRAM_SQL = _EVENTS_CHAIN + """
-select charge_month, days_to_first_transfer, count(*) as charge_count,
-       cast(sum(gross_charge_amount) as decimal(18,2)) as gross_charges
-from charge_pnl where is_settled group by 1, 2"""
 
 IMPLIED_FX_RATES_MONTHLY_SQL = """
 with r as (
@@ -425,18 +381,7 @@ select event_month, currency, count(*) as event_count, cast(sum(amount) as decim
 from r group by 1, 2"""
 
 # The data's own "now": the latest landing time over charges and activity.
-DATA_NOW_SQL = "(select max(s) from (select synced_at as s from charges union all select synced_at from balance_activity))"
 
-UNSETTLED_CHARGE_AGING_SQL = _EVENTS_CHAIN + f""",
-p as (
-  select *, date_diff('day', cast(charged_at as date), cast({DATA_NOW_SQL} as date)) as age
-  from charge_pnl where not is_settled and charged_at <= {DATA_NOW_SQL}
-)
-select addon_types,
-       case when age <= 7 then '0_7' when age <= 30 then '8_30' when age <= 90 then '31_90' else 'over_90' end as age_band,
-       count(*) as charge_count, cast(sum(gross_charge_amount) as decimal(18,2)) as gross_charges,
-       cast(sum(gross_charge_amount - expected_transfer_amount) as decimal(18,2)) as in_flight
-from p group by 1, 2"""
 
 ORPHAN_REASONS_MONTHLY_SQL = """
 select cast(date_trunc('month', a.event_at) as timestamp) as event_month,
@@ -469,23 +414,3 @@ select charge_month, cast(sum(n) as bigint) as cost_event_count, cast(sum(amt) a
             then cast(cast(sum(case when event_month > charge_month then amt else 0 end) as decimal(18,2)) as double)
                  / cast(cast(sum(amt) as decimal(18,2)) as double) end as late_cost_share
 from j group by charge_month"""
-
-TENANT_TAKE_RATE_TREND_SQL = _EVENTS_CHAIN + """,
-t as (
-  select tenant_ids, charge_month, count(*) as settled_charge_count,
-         cast(sum(gross_charge_amount) as decimal(18,2)) as gross_charges_settled,
-         cast(sum(net_revenue) as decimal(18,2)) as net_revenue_settled
-  from charge_pnl where is_settled and tenant_ids is not null group by 1, 2
-),
-r as (
-  select *, case when gross_charges_settled > 0
-                 then cast(net_revenue_settled as double) / cast(gross_charges_settled as double) end
-              as net_take_rate_settled
-  from t
-)
-select tenant_ids, charge_month, settled_charge_count, gross_charges_settled, net_revenue_settled,
-       net_take_rate_settled,
-       lag(net_take_rate_settled) over (partition by tenant_ids order by charge_month) as previous_take_rate,
-       net_take_rate_settled - lag(net_take_rate_settled) over (partition by tenant_ids order by charge_month)
-         as take_rate_change
-from r"""

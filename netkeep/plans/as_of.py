@@ -253,35 +253,8 @@ def restatement_history(charges: DataFrame, activity: DataFrame, lo: datetime, h
 # Reference SQL (DuckDB). The reporting cut-off is the start of the month
 # before the latest landing time over charges and activity.
 _DATA_NOW = "(select max(s) from (select synced_at as s from charges union all select synced_at from balance_activity))"
-REPORTING_CUTOFF_SQL = f"(date_trunc('month', {_DATA_NOW}) - interval 1 month)"
 
 
-def _landed_chain(cutoff_sql: str) -> str:
-    return (
-        f"landed_charges as (select * from charges where synced_at <= {cutoff_sql}),\n"
-        f"landed_activity as (select * from balance_activity where synced_at <= {cutoff_sql}),\n"
-        + M.monthly_chain("landed_charges", "landed_activity", "journal_entries")
-    )
-
-
-MONTHLY_REVENUE_AS_OF_SQL = "with " + _landed_chain(REPORTING_CUTOFF_SQL) + "\n" + M.MONTHLY_REVENUE_SQL_BODY
-
-RESTATE_LATE_EVENTS_SQL = f"""
-select coalesce(b.recognized_month, a.recognized_month) as recognized_month,
-       case when b.present then b.addon_type else a.addon_type end as addon_type,
-       b.charge_count as charge_count_before, a.charge_count as charge_count_after,
-       b.gross_charges as gross_charges_before, a.gross_charges as gross_charges_after,
-       b.net_revenue_settled as net_revenue_settled_before, a.net_revenue_settled as net_revenue_settled_after,
-       b.net_revenue_in_flight as net_revenue_in_flight_before, a.net_revenue_in_flight as net_revenue_in_flight_after
-from (with {_landed_chain(REPORTING_CUTOFF_SQL)} select *, true as present from monthly_revenue) b
-full outer join (with {M.monthly_chain()} select *, true as present from monthly_revenue) a
-  on b.recognized_month is not distinct from a.recognized_month and b.addon_type is not distinct from a.addon_type
-where b.present is null or a.present is null
-   or b.charge_count is distinct from a.charge_count or b.gross_charges is distinct from a.gross_charges
-   or b.net_revenue_settled is distinct from a.net_revenue_settled
-   or b.net_revenue_in_flight is distinct from a.net_revenue_in_flight
-"""
-
 # Brute force: one full set of monthly totals per cut-off.
 RESTATEMENT_HISTORY_SQL = """
 with bounds as (

@@ -35,7 +35,6 @@ def publish_marts(
     frames: Mapping[str, DataFrame],
     namespace: str,
     root: str,
-    partition_by: Mapping[str, tuple] | None = None,
 ) -> DataFrame:
     """Replace each frame as a table in namespace (created if missing).
 
@@ -45,6 +44,6 @@ def publish_marts(
     ns = checked_name(namespace)
     parts = []
     for table, df in frames.items():
-        replace_table(spark, df, ns, table, root, tuple((partition_by or {}).get(table, ())))
+        replace_table(spark, df, ns, table, root)
         parts.append(_count_row(read_table(spark, ns, table), namespace=ns, table_name=table))
     return reduce(DataFrame.unionByName, parts)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netkeep.sources.storage import new_version
+from netkeep.sources.storage import new_version, stored
 
 # The reader's null marker is a control character that never occurs in the
 # data, so the parser's own rule applies: an unquoted empty field is null and
@@ -24,11 +24,16 @@ DELIVERY_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 def read_typed_csv(
     spark: SparkSession, path: str, schema: T.StructType, timestamp_format: str | None = DELIVERY_TIMESTAMP_FORMAT
 ) -> DataFrame:
-    """Read CSV files with a header using the declared types, never inferring them.
+    """Load CSV files with a header using the declared types, never inferring them.
+
+    The files are parsed once, in full, into a stored table that is returned: the
+    reader skips columns that a query leaves out, so only a complete load finds
+    every value that does not parse.
 
     FAILFAST makes a field that does not parse as its declared type fail the
     load rather than become null; the header must name the declared columns.
-    Quoted fields may span lines, so each file is parsed by one task.
+    Quoted fields may span lines, so each file is parsed by one
+    task: deliver files of at most a few hundred megabytes.
     """
     reader = (
         spark.read.schema(schema)
@@ -45,7 +50,7 @@ def read_typed_csv(
     )
     if timestamp_format:
         reader = reader.option("timestampNTZFormat", timestamp_format)
-    return reader.csv(path)
+    return stored(reader.csv(path), "typed_csv")
 
 
 def _timestamp_text(col: str) -> F.Column:

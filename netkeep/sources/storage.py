@@ -68,27 +68,27 @@ def ensure_namespace(spark: SparkSession, namespace: str, root: str) -> str:
     return ns
 
 
-def replace_table(
-    spark: SparkSession, df: DataFrame, namespace: str, table: str, root: str, partition_by: tuple = ()
-) -> str:
+def replace_table(spark: SparkSession, df: DataFrame, namespace: str, table: str, root: str) -> str:
     """Write df as a new version of namespace.table and point the table at it.
 
-    Returns the written location. Earlier versions are left for readers still
-    using them; their retention is the storage owner's policy.
+    Reading the table back gives exactly df's columns and rows, whatever the earlier
+    table looked like. If the columns are the same, readers see the old or the new
+    table at any time; otherwise the catalog entry is made anew. Returns the written
+    location. Earlier versions are left for readers still using them; their retention
+    is the storage owner's policy.
     """
     ns = ensure_namespace(spark, namespace, root)
     t = checked_name(table)
     location = f"{root}/{ns}.db/{t}/{new_version()}"
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(location)
+    df.write.mode("errorifexists").parquet(location)
     full = f"`{ns}`.`{t}`"
     if spark.catalog.tableExists(f"{ns}.{t}"):
-        spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {full}")
-    else:
-        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
+        if spark.table(full).dtypes == df.dtypes:
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+            spark.sql(f"REFRESH TABLE {full}")
+            return location
+        spark.sql(f"DROP TABLE {full}")  # an external table: its files stay
+    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
     return location
 
 

@@ -14,21 +14,35 @@ class SchemaMismatch(ValueError):
     """A declared column is missing or has a type the data cannot be read as."""
 
 
+_WHOLE = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
+
+
+def _holds(wanted: T.DataType, given: T.DataType) -> bool:
+    """Whether every value of the given type is unchanged in the wanted one."""
+    if wanted == given:
+        return True
+    if isinstance(wanted, T.DecimalType) and isinstance(given, T.DecimalType):
+        return wanted.scale >= given.scale and wanted.precision - wanted.scale >= given.precision - given.scale
+    if wanted in _WHOLE and given in _WHOLE:
+        return _WHOLE.index(wanted) > _WHOLE.index(given)
+    return isinstance(wanted, T.DoubleType) and isinstance(given, T.FloatType)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Reconcile df to schema by column name: reorder, drop extras, up-cast.
+    """Reconcile df to schema by column name: reorder, drop extras, widen types.
 
-    The declared columns are checked against the file schema first (metadata
-    only, no rows read): a missing column is an error, not a null column.
-    ``DataFrame.to`` then rejects any type that cannot be cast safely; its
-    schema is resolved here so that failure also happens before reading.
+    Only the file schema is read to check it: a missing column is an error, and so
+    is a type whose values would change, such as a double for a decimal amount, a
+    number for a text id, or a time with a zone for one without.
     """
     have = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in have]
     if missing:
         raise SchemaMismatch(f"missing declared columns: {missing}")
-    out = df.to(schema)
-    _ = out.schema
-    return out
+    changed = {f.name: have[f.name].simpleString() for f in schema.fields if not _holds(f.dataType, have[f.name])}
+    if changed:
+        raise SchemaMismatch(f"incompatible types: {changed}")
+    return df.to(schema)
 
 
 def read_source(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:

@@ -54,6 +54,8 @@ EVENT_COLUMNS = (
 CONTEXT_COLUMNS = ("charge_id",) + AT.CHARGE_CONTEXT
 # Whether the context store held the charge before this batch.
 KNOWN_BEFORE = "_known_before"
+# When the charge was made, as the context store held it before this batch.
+CHARGED_BEFORE = "_charged_before"
 
 
 @dataclass(frozen=True)
@@ -114,14 +116,16 @@ def changed_context(spark: SparkSession, store: KeyedStore, enriched: DataFrame)
     """
     now = enriched.select(*CONTEXT_COLUMNS)
     if not store.exists(spark):
-        return now.withColumn(KNOWN_BEFORE, F.lit(False))
-    prev = store.read(spark).select(*[F.col(c).alias(f"_p_{c}") for c in CONTEXT_COLUMNS])
+        return now.withColumn(KNOWN_BEFORE, F.lit(False)).withColumn(CHARGED_BEFORE, F.lit(None).cast("timestamp_ntz"))
+    # A stored context without a status is one that left the succeeded set: nothing is left to change.
+    prev = store.read(spark).where("charge_status is not null").select(*[F.col(c).alias(f"_p_{c}") for c in CONTEXT_COLUMNS])
     j = now.join(prev, F.col("charge_id") == F.col("_p_charge_id"), "full_outer")
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in CONTEXT_COLUMNS])
     return j.where(~same).select(
         F.coalesce("charge_id", "_p_charge_id").alias("charge_id"),
         *[F.when(F.col("charge_id").isNotNull(), F.col(c)).alias(c) for c in AT.CHARGE_CONTEXT],
         F.col("_p_charge_id").isNotNull().alias(KNOWN_BEFORE),
+        F.col("_p_charged_at").alias(CHARGED_BEFORE),
     )
 
 
@@ -175,7 +179,7 @@ class EventMartStream:
             index = stored.where(F.col("is_orphan_activity")).select("charge_id", BATCH).distinct().unionByName(markers)
             _write_partitions(index, lay.orphan_index)
         if any_changed:
-            store.upsert(changed.drop(KNOWN_BEFORE))
+            store.upsert(changed.drop(KNOWN_BEFORE, CHARGED_BEFORE))
 
     def start(self, spark: SparkSession, landing: str, files_per_batch: int = 1):
         return (
@@ -264,6 +268,8 @@ class ChargeStateStream:
                 enriched.join(changed.select("charge_id"), "charge_id", "left_semi").select(
                     month_start("charged_at").alias("m")
                 ),
+                # The month a charge counted in before, which it may have left.
+                changed.select(month_start(CHARGED_BEFORE).alias("m")),
             ]
         if updates is not None:
             month_sets.append(updates.select(F.col("event_month").alias("m")))
@@ -285,7 +291,7 @@ class ChargeStateStream:
                 table = fresh
             table.select(*M.MONTHLY_COLUMNS).coalesce(1).checkpoint(eager=True).write.mode("overwrite").parquet(lay.monthly)
         if any_changed:
-            store.upsert(changed.drop(KNOWN_BEFORE))
+            store.upsert(changed.drop(KNOWN_BEFORE, CHARGED_BEFORE))
 
     def start(self, spark: SparkSession, landing: str, files_per_batch: int = 1):
         return (

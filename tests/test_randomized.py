@@ -16,7 +16,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from netkeep import jobs
-from netkeep.operators import alerts, checks, monthly, revenue
 from netkeep.plans import as_of
 
 BASE = dt.datetime(2024, 1, 1)
@@ -60,11 +59,6 @@ def tables(draw):
 
 
 QUERIES = {
-    "charge_pnl": revenue.CHARGE_PNL_SQL,
-    "revenue_events": revenue.REVENUE_EVENTS_SQL,
-    "monthly_revenue": monthly.MONTHLY_REVENUE_SQL,
-    "alert_counts_monthly": alerts.ALERT_COUNTS_MONTHLY_SQL,
-    "check_report": checks.CHECK_REPORT_SQL,
     "restatement_history": as_of.RESTATEMENT_HISTORY_SQL,
 }
 

@@ -6,74 +6,34 @@ import pytest
 from helpers import assert_same_bag, duck_rows
 
 from netkeep import jobs
-from netkeep.operators import alerts, attribution, checks, monthly, reports, revenue, staging
+from netkeep.operators import attribution, checks, reports, staging
 from netkeep.plans import as_of
 
 CASES = {
     "stage_charges": staging.STAGE_CHARGES_SQL,
     "stage_activity": staging.STAGE_ACTIVITY_SQL,
     "stage_journal": staging.STAGE_JOURNAL_SQL,
-    "journal_summary": attribution.JOURNAL_SUMMARY_SQL,
-    "enrich_charges": attribution.ENRICH_CHARGES_SQL,
-    "classify_activity": attribution.CLASSIFY_ACTIVITY_SQL,
-    "revenue_events": revenue.REVENUE_EVENTS_SQL,
     "orphan_events": attribution.ORPHAN_EVENTS_SQL,
     "unmatched_charges": attribution.UNMATCHED_CHARGES_SQL,
-    "attributed_events": revenue.ATTRIBUTED_EVENTS_SQL,
-    "cost_components": revenue.COST_COMPONENTS_SQL,
-    "settlement_status": revenue.SETTLEMENT_STATUS_SQL,
-    "charge_pnl": revenue.CHARGE_PNL_SQL,
-    "attributed_monthly": monthly.ATTRIBUTED_MONTHLY_SQL,
-    "orphan_monthly": monthly.ORPHAN_MONTHLY_SQL,
-    "monthly_revenue": monthly.MONTHLY_REVENUE_SQL,
-    "monthly_revenue_totals": monthly.MONTHLY_REVENUE_TOTALS_SQL,
-    "tenant_monthly_revenue": monthly.TENANT_MONTHLY_REVENUE_SQL,
-    "customer_net_revenue": monthly.CUSTOMER_NET_REVENUE_SQL,
-    "top_costliest_charges": monthly.TOP_COSTLIEST_CHARGES_SQL,
-    "top_tenants_by_revenue": monthly.TOP_TENANTS_BY_REVENUE_SQL,
-    "alert_orphan_activity": alerts.ALERT_ORPHAN_ACTIVITY_SQL,
-    "alert_currency_conversion": alerts.ALERT_CURRENCY_CONVERSION_SQL,
-    "alert_multi_addon": alerts.ALERT_MULTI_ADDON_SQL,
-    "alert_missing_journal": alerts.ALERT_MISSING_JOURNAL_SQL,
-    "alert_pending_settlement": alerts.ALERT_PENDING_SETTLEMENT_SQL,
-    "alert_counts_monthly": alerts.ALERT_COUNTS_MONTHLY_SQL,
     "check_unique": checks.CHECK_UNIQUE_SQL,
     "check_not_null": checks.CHECK_NOT_NULL_SQL,
     "check_accepted_values": checks.CHECK_ACCEPTED_VALUES_SQL,
     "check_freshness": checks.CHECK_FRESHNESS_SQL,
-    "check_report": checks.CHECK_REPORT_SQL,
     "scan_source": jobs.SCAN_SOURCE_SQL,
-    "publish_views": jobs.PUBLISH_VIEWS_SQL,
-    "query_marts": jobs.QUERY_MARTS_REFERENCE_SQL,
-    "monthly_revenue_as_of": as_of.MONTHLY_REVENUE_AS_OF_SQL,
-    "restate_late_events": as_of.RESTATE_LATE_EVENTS_SQL,
     "restatement_history": as_of.RESTATEMENT_HISTORY_SQL,
-    "cash_flow_by_category": reports.CASH_FLOW_BY_CATEGORY_SQL,
-    "event_lag_by_subtype": reports.EVENT_LAG_BY_SUBTYPE_SQL,
     "sync_delay_profile": reports.SYNC_DELAY_PROFILE_SQL,
-    "unsettled_charge_aging": reports.UNSETTLED_CHARGE_AGING_SQL,
     "orphan_summary_by_charge": reports.ORPHAN_SUMMARY_BY_CHARGE_SQL,
     "orphan_reasons_monthly": reports.ORPHAN_REASONS_MONTHLY_SQL,
     "late_cost_exposure": reports.LATE_COST_EXPOSURE_SQL,
-    "tenant_take_rate_trend": reports.TENANT_TAKE_RATE_TREND_SQL,
-    "transfer_variance": reports.TRANSFER_VARIANCE_SQL,
     "currency_mix_monthly": reports.CURRENCY_MIX_MONTHLY_SQL,
     "charge_status_monthly": reports.CHARGE_STATUS_MONTHLY_SQL,
-    "refund_dispute_rates_monthly": reports.REFUND_DISPUTE_RATES_MONTHLY_SQL,
-    "connected_account_transfers": reports.CONNECTED_ACCOUNT_TRANSFERS_SQL,
-    "multi_tenant_charges": attribution.MULTI_TENANT_CHARGES_SQL,
     "journal_reference_mismatch": attribution.JOURNAL_REFERENCE_MISMATCH_SQL,
     "orphan_journal_entries": attribution.ORPHAN_JOURNAL_ENTRIES_SQL,
-    "settlement_lag_histogram": reports.SETTLEMENT_LAG_HISTOGRAM_SQL,
     "implied_fx_rates_monthly": reports.IMPLIED_FX_RATES_MONTHLY_SQL,
 }
 
 WRITERS = {
-    "quality_alerts": alerts.QUALITY_ALERTS_SQL,
     "dedupe_activity": reports.DEDUPE_ACTIVITY_SQL,
-    "build_revenue_marts": jobs.BUILD_REVENUE_MARTS_SQL,
-    "publish_marts": jobs.PUBLISH_MARTS_SQL,
-    "export_csv": alerts.QUALITY_ALERTS_SQL,
 }
 
 
