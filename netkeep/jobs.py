@@ -13,6 +13,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from netkeep import schemas as S
 from netkeep.operators import alerts as A
@@ -24,7 +25,7 @@ from netkeep.operators import reports as RP
 from netkeep.operators import revenue as R
 from netkeep.operators import staging as ST
 from netkeep.plans import as_of as AO
-from netkeep.plans.marts import Layers, build_and_publish_marts, build_marts
+from netkeep.plans.marts import Layers, build_and_publish_marts
 from netkeep.sources import catalog, csv, storage
 from netkeep.sources.tables import Sources, scan_source as _scan_source
 
@@ -134,11 +135,12 @@ def attributed_monthly(spark, tables_dir):
 
 
 def orphan_monthly(spark, tables_dir):
-    return M.orphan_monthly(_layers(spark, tables_dir).orphans)
+    ch, act, _ = _tables(spark, tables_dir)
+    return M.orphan_monthly(M.orphan_sums(act, ch))
 
 
 def monthly_revenue(spark, tables_dir):
-    return _layers(spark, tables_dir).monthly
+    return M.order_monthly(_layers(spark, tables_dir).monthly)
 
 
 def monthly_revenue_totals(spark, tables_dir):
@@ -194,7 +196,8 @@ def quality_alerts(spark, tables_dir, namespace: str = MARTS_NAMESPACE):
 
 
 def alert_counts_monthly(spark, tables_dir):
-    return A.alert_counts_monthly(_layers(spark, tables_dir).alerts)
+    lay = _layers(spark, tables_dir)
+    return A.alert_counts_monthly(lay.staged_activity, lay.pnl, lay.enriched)
 
 
 # Checks.
@@ -224,24 +227,17 @@ def check_freshness(spark, tables_dir, as_of: datetime | None = None):
 
 
 def check_report(spark, tables_dir):
-    src = Sources(tables_dir)
     lay = _layers(spark, tables_dir)
-    relations = {
-        ("seed", "charges"): lambda: lay.charges,
-        ("seed", "balance_activity"): lambda: lay.activity,
-        ("seed", "journal_entries"): lambda: lay.journal,
-        ("source", "charges"): lambda: src.source(spark, "charges"),
-        ("source", "balance_activity"): lambda: src.source(spark, "balance_activity"),
-        ("source", "journal_entries"): lambda: src.source(spark, "journal_entries"),
-        ("staging", "stage_charges"): lambda: lay.staged_charges,
-        ("staging", "stage_activity"): lambda: lay.staged_activity,
-        ("staging", "stage_journal"): lambda: lay.staged_journal,
-        ("intermediate", "enrich_charges"): lambda: lay.enriched,
-        ("intermediate", "classify_activity"): lambda: lay.classified,
-        ("mart", "revenue_events"): lambda: lay.events,
-        ("mart", "charge_pnl"): lambda: lay.pnl,
-    }
-    return C.check_report(relations)
+    return C.check_report(
+        {
+            ("seed", "charges"): lay.charges,
+            ("seed", "balance_activity"): lay.activity,
+            ("seed", "journal_entries"): lay.journal,
+            ("intermediate", "enrich_charges"): lay.enriched,
+            ("intermediate", "classify_activity"): lay.classified,
+            ("mart", "charge_pnl"): lay.pnl,
+        }
+    )
 
 
 # Sources, publishing and export.
@@ -266,24 +262,25 @@ def publish_views(spark, tables_dir):
 
 
 def publish_marts(spark, tables_dir, namespace: str = MARTS_NAMESPACE):
-    marts = build_marts(*_tables(spark, tables_dir))
-    return catalog.publish_marts(spark, marts, namespace, storage.shared_root(spark))
+    """Build all marts and replace their stored tables; one row per table."""
+    return build_and_publish_marts(spark, *_tables(spark, tables_dir), namespace, storage.shared_root(spark))
 
 
 def build_revenue_marts(spark, tables_dir, namespace: str = MARTS_NAMESPACE):
-    return build_and_publish_marts(spark, *_tables(spark, tables_dir), namespace, storage.shared_root(spark))
+    """The full build, reported by mart."""
+    return publish_marts(spark, tables_dir, namespace).select(F.col("table_name").alias("mart_name"), "row_count")
 
 
 def export_csv(spark, tables_dir):
     """Export the alert feed as CSV under the shared folder and read the files back."""
-    alerts = _layers(spark, tables_dir).alerts
+    alerts = A.order_alerts(_layers(spark, tables_dir).alerts)
     target = f"{storage.shared_root(spark)}/exports/quality_alerts"
     written = csv.export_csv(alerts, target)
     schema = alerts.schema
     return csv.read_exported_csv(spark, written, schema)
 
 
-# Analyst query over the marts, exposed as views computed on read: settled and
+# Analyst query over the stored marts: settled and
 # in-flight revenue per calendar year and add-on label. Written in SQL that
 # Spark and DuckDB read alike.
 QUERY_MARTS_SQL = """
@@ -300,11 +297,10 @@ order by year, addon_type nulls last
 """
 
 
-def query_marts(spark, tables_dir, sql: str = QUERY_MARTS_SQL):
-    marts = build_marts(*_tables(spark, tables_dir))
-    for name, df in marts.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
+def query_marts(spark, tables_dir, sql: str = QUERY_MARTS_SQL, namespace: str = MARTS_NAMESPACE):
+    """Publish the marts, then run an analyst's SQL over the stored tables."""
+    publish_marts(spark, tables_dir, namespace)
+    return catalog.query(spark, namespace, sql)
 
 
 # Late data.
@@ -334,7 +330,8 @@ def restatement_history(spark, tables_dir):
 
 
 def cash_flow_by_category(spark, tables_dir):
-    return RP.cash_flow_by_category(_layers(spark, tables_dir).events)
+    ch, act, _ = _tables(spark, tables_dir)
+    return RP.cash_flow_by_category(act, ch)
 
 
 def event_lag_by_subtype(spark, tables_dir):
@@ -353,8 +350,8 @@ def unsettled_charge_aging(spark, tables_dir, as_of: datetime | None = None):
 
 
 def orphan_summary_by_charge(spark, tables_dir):
-    lay = _layers(spark, tables_dir)
-    return RP.orphan_summary_by_charge(lay.orphans, lay.charges)
+    ch, act, _ = _tables(spark, tables_dir)
+    return RP.orphan_summary_by_charge(act, ch)
 
 
 def orphan_reasons_monthly(spark, tables_dir):

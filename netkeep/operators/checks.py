@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netkeep import schemas as S
@@ -205,90 +204,61 @@ def _assertions() -> list[Assertion]:
 DECLARED_ASSERTIONS = tuple(_assertions())
 
 
-_LABELS = ("layer", "relation", "column_name", "test")
+# Relations that only rename columns of another one: where their values are checked, and under what name.
+SAME_VALUES = {
+    **{("source", t): (("seed", t), {}) for t in ("charges", "balance_activity", "journal_entries")},
+    ("staging", "stage_charges"): (("seed", "charges"), {"charged_at": "created_at"}),
+    ("staging", "stage_activity"): (("seed", "balance_activity"), {}),
+    ("staging", "stage_journal"): (("seed", "journal_entries"), {}),
+    ("mart", "revenue_events"): (("intermediate", "classify_activity"), {}),
+}
 
 
-def _labels(a: Assertion) -> list:
-    return [F.lit(a.layer).alias("layer"), F.lit(a.relation).alias("relation"), F.lit(a.column).alias("column_name"), F.lit(a.test).alias("test")]
+def _failing_values(df: DataFrame, checks: dict[int, tuple]) -> DataFrame:
+    """(check, value) for every value that a check has to count; nulls count under an empty value."""
 
+    def value(column: str, test: str, values: tuple) -> Column:
+        c = F.col(column)
+        if test == "unique":
+            return c.cast("string")
+        if test == "not_null":
+            return F.when(c.isNull(), F.lit(""))
+        if test == "accepted_values":
+            return F.when(~c.isin(*values), c.cast("string"))
+        raise ValueError(f"unknown test {test!r}")
 
-def _relation_failures(df: DataFrame, asserts: list[Assertion]) -> DataFrame:
-    """Failure counts of all assertions on one relation, one labelled row each.
+    pairs = F.array(*[F.struct(F.lit(i).alias("check"), value(*check).alias("value")) for i, check in checks.items()])
+    return df.select(F.explode(pairs).alias("p")).select("p.*").where("value is not null")
 
-    One global aggregate counts the nulls of every not-null column; one
-    grouping of exploded (assertion, value) pairs serves every uniqueness test
-    (non-null values seen twice or more) and every accepted-values test
-    (distinct non-null values outside the list). Each relation therefore
-    costs one aggregation pass and one shuffle, whatever is checked on it.
-    """
-    nn = {i: F.count_if(F.col(a.column).isNull()).alias(f"f{i}") for i, a in enumerate(asserts) if a.test == "not_null"}
-    base = df.agg(*(nn.values() or [F.count(F.lit(1)).alias("_rows")]))
-    base_rows = base.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(*_labels(a), (F.col(f"f{i}") if i in nn else F.lit(0)).cast("long").alias("failures"))
-                    for i, a in enumerate(asserts)
-                ]
-            )
-        ).alias("s")
-    ).select("s.*")
-    grouped = [(i, a) for i, a in enumerate(asserts) if a.test in ("unique", "accepted_values")]
-    if not grouped:
-        return base_rows
-    for _, a in grouped:
-        if a.test not in ("unique", "accepted_values"):
-            raise ValueError(f"unknown test {a.test!r}")
-    pairs = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("i"),
-                    (
-                        F.col(a.column).cast("string")
-                        if a.test == "unique"
-                        else F.when(~F.col(a.column).isin(*a.values), F.col(a.column).cast("string"))
-                    ).alias("v"),
-                )
-                for i, a in grouped
-            ]
-        )
-    )
-    counts = (
-        df.select(pairs.alias("p"))
-        .where(F.col("p.v").isNotNull())
-        .groupBy(F.col("p.i").alias("i"), F.col("p.v").alias("v"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("i")
-        .agg(F.count_if(F.col("n") > 1).alias("dups"), F.count(F.lit(1)).alias("values"))
-    )
-    label = {name: None for name in _LABELS}
-    failures = None
-    for i, a in grouped:
-        cond = F.col("i") == i
-        vals = dict(zip(_LABELS, (a.layer, a.relation, a.column, a.test)))
-        for name in _LABELS:
-            label[name] = F.when(cond, F.lit(vals[name])) if label[name] is None else label[name].when(cond, F.lit(vals[name]))
-        f = F.col("dups") if a.test == "unique" else F.col("values")
-        failures = F.when(cond, f) if failures is None else failures.when(cond, f)
-    found = counts.select(*[label[n].alias(n) for n in _LABELS], failures.cast("long").alias("failures"))
-    return base_rows.unionByName(found)
-
-
-def check_report(relations: dict[tuple[str, str], Callable[[], DataFrame]], assertions=DECLARED_ASSERTIONS) -> DataFrame:
+
+def check_report(relations: dict[tuple[str, str], DataFrame], assertions=DECLARED_ASSERTIONS) -> DataFrame:
     """One row per declared assertion with its failure count and pass/fail status.
 
-    relations maps (layer, relation) to a function returning that relation.
-    Each relation is checked in one aggregation pass and one shuffle (see
-    ``_relation_failures``); a final small aggregate merges the counts.
+    relations maps (layer, relation) to its rows; relations named in SAME_VALUES are
+    checked where their values come from. Each distinct check runs once, and all of them
+    share one grouping of (check, value) pairs.
     """
-    by_rel: dict[tuple[str, str], list[Assertion]] = {}
+    found: dict[tuple, int] = {}
+    labels = []
     for a in assertions:
-        by_rel.setdefault((a.layer, a.relation), []).append(a)
-    rows = _union([_relation_failures(relations[key](), asserts) for key, asserts in by_rel.items()])
+        place, renamed = SAME_VALUES.get((a.layer, a.relation), ((a.layer, a.relation), {}))
+        check = found.setdefault((place, renamed.get(a.column, a.column), a.test, a.values), len(found))
+        labels.append((a.layer, a.relation, a.column, a.test, check))
+    by_place: dict[tuple, dict[int, tuple]] = {}
+    for (place, *check), i in found.items():
+        by_place.setdefault(place, {})[i] = tuple(check)
+    counted = (
+        _union([_failing_values(relations[place], checks) for place, checks in by_place.items()])
+        .groupBy("check", "value").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("check").agg(F.count_if(F.col("n") > 1).alias("repeated"), F.count(F.lit(1)).alias("values"), F.sum("n").alias("rows"))
+    )
+    failures = F.when(F.col("test") == "unique", F.col("repeated")).when(F.col("test") == "not_null", F.col("rows")).otherwise(F.col("values"))
+    declared = relations[next(iter(by_place))].sparkSession.createDataFrame(
+        labels, "layer string, relation string, column_name string, test string, check int"
+    )
     return (
-        rows.groupBy(*_LABELS)
-        .agg(F.sum("failures").cast("long").alias("failures"))
+        declared.join(counted, "check", "left")
+        .select("layer", "relation", "column_name", "test", F.coalesce(failures, F.lit(0)).cast("long").alias("failures"))
         .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
     )
 
@@ -322,18 +292,3 @@ CHECK_FRESHNESS_SQL = " union all ".join(
     f"from {name}"
     for name, col in (("charges", "created_at"), ("balance_activity", "event_at"))
 )
-
-
-def _assertion_sql(a: Assertion, relation_sql: str) -> str:
-    c = a.column
-    if a.test == "unique":
-        q = f"select count(*) from (select {c} from {relation_sql} where {c} is not null group by {c} having count(*) > 1)"
-    elif a.test == "not_null":
-        q = f"select count(*) from {relation_sql} where {c} is null"
-    else:
-        vals = ", ".join(repr(v) for v in a.values)
-        q = f"select count(distinct {c}) from {relation_sql} where {c} is not null and {c} not in ({vals})"
-    return (
-        f"select '{a.layer}' as layer, '{a.relation}' as relation, '{c}' as column_name, '{a.test}' as test, "
-        f"({q}) as failures, case when ({q}) = 0 then 'pass' else 'fail' end as status"
-    )

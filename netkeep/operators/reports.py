@@ -11,19 +11,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netkeep import schemas as S
-from netkeep.functions import as_money, day_diff, guarded_ratio, month_start, ntz_literal
+from netkeep.functions import as_money, day_diff, flow_direction, guarded_ratio, month_start, ntz_literal, revenue_category, signed_amount
 from netkeep.operators.attribution import succeeded
 from netkeep.operators.checks import hours_between
-from netkeep.operators.skew import attach_dimension
 
 
-def cash_flow_by_category(events: DataFrame) -> DataFrame:
-    """Event counts and signed amounts per (event month, revenue category), orphans included."""
-    return events.groupBy("event_month", "revenue_category").agg(
-        F.count(F.lit(1)).alias("event_count"),
-        F.count_if("is_orphan_activity").alias("orphan_event_count"),
-        as_money(F.sum("amount")).alias("amount_total"),
-        as_money(F.sum("net_amount")).alias("net_amount_total"),
+def cash_flow_by_category(activity: DataFrame, charges: DataFrame) -> DataFrame:
+    """Event counts and signed amounts per (event month, revenue category), orphans included.
+
+    Events are summed per charge before the charges are looked up; the lookup only
+    tells which of them are orphans.
+    """
+    net = signed_amount(flow_direction("event_subtype"), "amount")
+    per_charge = activity.groupBy(
+        "charge_id", month_start("event_at").alias("event_month"), revenue_category("event_subtype").alias("revenue_category")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"), F.sum(net).alias("net"))
+    claimed = succeeded(charges).select("charge_id", F.lit(True).alias("_claimed"))
+    return (
+        per_charge.join(claimed, "charge_id", "left")
+        .groupBy("event_month", "revenue_category")
+        .agg(
+            F.sum("n").cast("long").alias("event_count"),
+            F.sum(F.when(F.col("_claimed"), 0).otherwise(F.col("n"))).cast("long").alias("orphan_event_count"),
+            as_money(F.sum("amt")).alias("amount_total"),
+            as_money(F.sum("net")).alias("net_amount_total"),
+        )
     )
 
 
@@ -86,24 +98,19 @@ def unsettled_charge_aging(pnl: DataFrame, as_of) -> DataFrame:
     )
 
 
-def orphan_summary_by_charge(orphans: DataFrame, charges: DataFrame) -> DataFrame:
+def orphan_summary_by_charge(activity: DataFrame, charges: DataFrame) -> DataFrame:
     """Orphan activity per named charge id, with that charge's status when it exists."""
-    agg = orphans.groupBy("charge_id").agg(
+    agg = activity.groupBy("charge_id").agg(
         F.count(F.lit(1)).alias("event_count"),
         as_money(F.sum("amount")).alias("amount_total"),
         F.min("event_at").alias("first_event_at"),
         F.max("event_at").alias("last_event_at"),
     )
-    ch = charges.select("charge_id", "charge_status", F.lit(True).alias("_known"))
-    j = agg.join(ch, "charge_id", "left")
-    return j.select(
-        "charge_id",
-        "event_count",
-        "amount_total",
-        "first_event_at",
-        "last_event_at",
-        F.coalesce(F.col("_known"), F.lit(False)).alias("charge_known"),
-        "charge_status",
+    known = charges.select("charge_id", "charge_status", F.lit(True).alias("_known"))
+    return (
+        agg.join(known, "charge_id", "left")
+        .where(~F.col("charge_status").eqNullSafe(S.ATTRIBUTED_STATUS))
+        .select(*agg.columns, F.coalesce("_known", F.lit(False)).alias("charge_known"), "charge_status")
     )
 
 
@@ -111,28 +118,28 @@ def orphan_reasons_monthly(activity: DataFrame, charges: DataFrame) -> DataFrame
     """Unattributed activity per (event month, reason): why no succeeded charge claims it.
 
     reason is 'null_charge_id', 'unknown_charge' (the id names no loaded
-    charge) or the status of the non-succeeded charge it names. One skew-safe
-    join of the activity against all charges decides both attribution and
-    reason.
+    charge) or the status of the non-succeeded charge it names. Activity is summed
+    per charge and month before one join decides both attribution and reason.
     """
-    dim = charges.select("charge_id", "charge_status")
-    j = attach_dimension(
-        activity.select("balance_transaction_id", "charge_id", "event_at", "amount"),
-        dim,
-        "charge_id",
-        salt_from="balance_transaction_id",
-        marker="_known",
+    per_charge = activity.groupBy("charge_id", month_start("event_at").alias("event_month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt")
     )
+    known = charges.select("charge_id", "charge_status", F.lit(True).alias("_known"))
     reason = (
         F.when(F.col("charge_id").isNull(), F.lit("null_charge_id"))
-        .when(~F.col("_known"), F.lit("unknown_charge"))
+        .when(F.col("_known").isNull(), F.lit("unknown_charge"))
         .otherwise(F.col("charge_status"))
     )
-    orphans = j.where(~F.col("_known") | (F.col("charge_status") != S.ATTRIBUTED_STATUS))
-    return orphans.groupBy(month_start("event_at").alias("event_month"), reason.alias("reason")).agg(
-        F.count(F.lit(1)).alias("event_count"),
-        as_money(F.sum("amount")).alias("amount_total"),
-        F.count_distinct("charge_id").alias("distinct_charges"),
+    return (
+        per_charge.join(known, "charge_id", "left")
+        .where(~F.col("charge_status").eqNullSafe(S.ATTRIBUTED_STATUS))
+        .groupBy("event_month", reason.alias("reason"))
+        .agg(
+            F.sum("n").cast("long").alias("event_count"),
+            as_money(F.sum("amt")).alias("amount_total"),
+            # One row per charge and month came out of the first aggregate.
+            F.count("charge_id").alias("distinct_charges"),
+        )
     )
 
 

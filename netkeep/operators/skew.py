@@ -19,11 +19,18 @@ after an executor loss lands rows in the same shuffle partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_MIN_SHARE = 0.01
-SALT_BUCKETS = 4096
+# The hot-key list never holds more than the inverse of this.
+LEAST_SHARE = 1e-4
+
+
+def partition_share(spark: SparkSession) -> float:
+    """Share of the rows from which a key would fill a shuffle partition of its own."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(DEFAULT_MIN_SHARE, max(LEAST_SHARE, 1 / partitions))
 
 
 def heavy_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> list:
@@ -45,7 +52,7 @@ def attach_dimension(
     salt_from: Column | str,
     marker: str = "_matched",
     hot: list | None = None,
-    min_share: float = DEFAULT_MIN_SHARE,
+    min_share: float | None = None,
 ) -> DataFrame:
     """Left outer join of facts to dim on key, skew-safe.
 
@@ -57,12 +64,12 @@ def attach_dimension(
     to spread hot and null keys over the shuffle.
     """
     if hot is None:
-        hot = heavy_keys(facts, key, min_share)
+        hot = heavy_keys(facts, key, min_share or partition_share(facts.sparkSession))
     dim_cols = [c for c in dim.columns if c != key]
     k = F.col(key)
 
     plain = k.isNotNull() & ~k.isin(hot) if hot else k.isNotNull()
-    salt = F.concat(F.lit("\u0000salt"), F.pmod(F.xxhash64(salt_from), F.lit(SALT_BUCKETS)).cast("string"))
+    salt = F.concat(F.lit("\u0000salt"), F.xxhash64(salt_from).cast("string"))
     f = facts.withColumn("_jk", F.when(plain, k).otherwise(salt)).withColumn("_plain", plain)
 
     d = dim.select(F.col(key).alias("_dk"), *dim_cols, F.lit(True).alias("_m_main"))

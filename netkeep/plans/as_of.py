@@ -31,7 +31,7 @@ def monthly_revenue_as_of(charges: DataFrame, activity: DataFrame, journal: Data
     act = landed_by(activity, as_of)
     enriched = AT.enrich_charges(ch, journal)
     pnl = R.charge_pnl(ST.stage_activity(act), enriched)
-    return M.monthly_revenue(pnl, AT.orphan_events(act, ch))
+    return M.order_monthly(M.monthly_revenue(pnl, M.orphan_sums(act, ch)))
 
 
 RESTATED_MEASURES = ("charge_count", "gross_charges", "net_revenue_settled", "net_revenue_in_flight")

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netkeep.functions import as_money, guarded_ratio, month_start, sum_when
-from netkeep import schemas as S
 from netkeep.operators import alerts as A
 from netkeep.operators import attribution as AT
 from netkeep.operators import monthly as M
@@ -17,62 +16,6 @@ from netkeep.operators import staging as ST
 from netkeep.sources.catalog import publish_marts
 from netkeep.sources.storage import read_table
 
-MART_NAMES = ("revenue_events", "charge_pnl", "monthly_revenue", "quality_alerts")
-
-# Grouping keys that are constant per charge in the event mart. Grouping by
-# them (rather than taking max of strings) keeps the aggregate hash-based.
-_CHARGE_CONSTANTS = (
-    "charge_id",
-    "charged_at",
-    "tenant_ids",
-    "addon_types",
-    "charge_status",
-    "charge_amount",
-    "expected_transfer_amount",
-    "has_multiple_addon_types",
-)
-
-
-def charge_pnl_from_events(events: DataFrame) -> DataFrame:
-    """Charge P&L computed from a (stored) event mart, without a second join."""
-    s = F.col("event_subtype")
-    is_t = s == S.TRANSFER_SUBTYPE
-    agg = (
-        events.where(~F.col("is_orphan_activity"))
-        .groupBy(*_CHARGE_CONSTANTS)
-        .agg(
-            *[as_money(sum_when(s == sub, F.col("amount"))).alias(name) for sub, name in S.COST_COMPONENTS],
-            F.count_if(is_t).alias("_transfer_events"),
-            F.min(F.when(is_t, F.col("days_since_charge"))).alias("days_to_first_transfer"),
-            F.count("balance_transaction_id").alias("event_count"),
-            F.bool_or("is_currency_conversion_failed").alias("is_original_currency_amount_missing"),
-        )
-    )
-    gross = F.col("charge_amount")
-    net = gross
-    for name in R.COMPONENT_COLUMNS:
-        net = net - F.col(name)
-    net = as_money(net)
-    return agg.select(
-        "charge_id",
-        "charged_at",
-        month_start("charged_at").alias("charge_month"),
-        "tenant_ids",
-        "addon_types",
-        "charge_status",
-        gross.alias("gross_charge_amount"),
-        "expected_transfer_amount",
-        *R.COMPONENT_COLUMNS,
-        net.alias("net_revenue"),
-        guarded_ratio(net, gross).alias("net_take_rate"),
-        (F.col("_transfer_events") > 0).alias("is_settled"),
-        "days_to_first_transfer",
-        "event_count",
-        "is_original_currency_amount_missing",
-        "has_multiple_addon_types",
-    )
-
-
 @dataclass
 class Layers:
     """Lazily composed relations of one build, from staging to the marts."""
@@ -108,24 +51,13 @@ class Layers:
 
     @property
     def monthly(self) -> DataFrame:
-        return M.monthly_revenue(self.pnl, self.orphans)
+        return M.monthly_revenue(self.pnl, M.orphan_sums(self.activity, self.charges))
 
     @property
     def alerts(self) -> DataFrame:
         return A.quality_alerts(self.events, self.pnl, self.enriched, orphans=self.orphans)
 
 
-def build_marts(charges: DataFrame, activity: DataFrame, journal: DataFrame) -> dict[str, DataFrame]:
-    """The four marts as lazy DataFrames over the three raw tables."""
-    layers = Layers(charges, activity, journal)
-    return {
-        "revenue_events": layers.events,
-        "charge_pnl": layers.pnl,
-        "monthly_revenue": layers.monthly,
-        "quality_alerts": layers.alerts,
-    }
-
-
 def build_and_publish_marts(
     spark: SparkSession, charges: DataFrame, activity: DataFrame, journal: DataFrame, namespace: str, root: str
 ) -> DataFrame:
@@ -133,19 +65,19 @@ def build_and_publish_marts(
 
     The event mart has three consumers and the P&L two, so each is written
     once and read back: downstream marts start from stored files, which also
-    cuts the lineage an executor loss would otherwise recompute.
+    cuts the lineage an executor loss would otherwise recompute. Returns one row
+    per mart: namespace, table_name and row_count.
     """
     layers = Layers(charges, activity, journal)
-    counts = [publish_marts(spark, {"revenue_events": layers.events}, namespace, root)]
-    events = read_table(spark, namespace, "revenue_events")
-    counts.append(publish_marts(spark, {"charge_pnl": charge_pnl_from_events(events)}, namespace, root))
-    pnl = read_table(spark, namespace, "charge_pnl")
-    orphans = events.where(F.col("is_orphan_activity"))
-    counts.append(publish_marts(spark, {"monthly_revenue": M.monthly_revenue(pnl, orphans)}, namespace, root))
-    alerts = A.quality_alerts(events, pnl, layers.enriched)
-    counts.append(publish_marts(spark, {"quality_alerts": alerts}, namespace, root))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select(F.col("table_name").alias("mart_name"), "row_count")
 
+    def publish(name: str, mart: DataFrame) -> DataFrame:
+        counts.append(publish_marts(spark, {name: mart}, namespace, root))
+        return read_table(spark, namespace, name)
+
+    counts: list[DataFrame] = []
+    events = publish("revenue_events", layers.events)
+    orphan = F.col("is_orphan_activity")
+    pnl = publish("charge_pnl", R.charge_pnl(events.where(~orphan), layers.enriched))
+    publish("monthly_revenue", M.monthly_revenue(pnl, M.event_sums(events.where(orphan))))
+    publish("quality_alerts", A.quality_alerts(events, pnl, layers.enriched))
+    return reduce(DataFrame.unionByName, counts)

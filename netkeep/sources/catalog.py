@@ -47,3 +47,13 @@ def publish_marts(
         replace_table(spark, df, ns, table, root)
         parts.append(_count_row(read_table(spark, ns, table), namespace=ns, table_name=table))
     return reduce(DataFrame.unionByName, parts)
+
+
+def query(spark: SparkSession, namespace: str, sql: str) -> DataFrame:
+    """Run SQL whose unqualified table names are those of the namespace."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(checked_name(namespace))
+    try:
+        return spark.sql(sql)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
