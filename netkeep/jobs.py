@@ -26,6 +26,7 @@ from netkeep.operators import revenue as R
 from netkeep.operators import staging as ST
 from netkeep.plans import as_of as AO
 from netkeep.plans.marts import Layers, build_and_publish_marts
+from netkeep.plans.views import view_texts
 from netkeep.sources import catalog, csv, storage
 from netkeep.sources.tables import Sources, scan_source as _scan_source
 
@@ -247,18 +248,9 @@ def scan_source(spark, tables_dir):
     return _scan_source(spark, tables_dir, "balance_activity")
 
 
-def publish_views(spark, tables_dir):
-    lay = _layers(spark, tables_dir)
-    return catalog.publish_views(
-        spark,
-        {
-            "stage_charges": lay.staged_charges,
-            "stage_activity": lay.staged_activity,
-            "stage_journal": lay.staged_journal,
-            "enrich_charges": lay.enriched,
-            "classify_activity": lay.classified,
-        },
-    )
+def publish_views(spark, tables_dir, namespace: str | None = None):
+    _tables(spark, tables_dir)  # refuses landed types that the views' casts would change
+    return catalog.publish_views(spark, view_texts(Sources(tables_dir)), namespace)
 
 
 def publish_marts(spark, tables_dir, namespace: str = MARTS_NAMESPACE):

@@ -1,4 +1,4 @@
-"""Publishing relations: session views and namespaced mart tables."""
+"""Publishing relations: live views and namespaced mart tables."""
 
 from __future__ import annotations
 
@@ -17,17 +17,19 @@ def _count_row(df: DataFrame, **labels: str) -> DataFrame:
     )
 
 
-def publish_views(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Register each frame as a session view under its name; rows are computed on read.
+def publish_views(spark: SparkSession, texts: Mapping[str, str], namespace: str | None = None) -> DataFrame:
+    """Create or replace a catalog view per name in the namespace (created if missing; default: the current one).
 
-    A view re-reads its source files on every query; files that land later
-    are picked up after ``spark.catalog.refreshTable(name)`` (the file listing
-    is cached). Returns one row per view with the number of rows it returns now.
+    Texts are SQL in which ``{name}`` stands for an earlier view of the same call. Views
+    store no rows, and every session of the catalog can query them. Returns one row per
+    view with the number of rows it returns now.
     """
-    for name, df in frames.items():
-        df.createOrReplaceTempView(checked_name(name))
-    parts = [_count_row(spark.table(checked_name(n)), view_name=n) for n in frames]
-    return reduce(DataFrame.unionByName, parts)
+    ns = checked_name(namespace or spark.catalog.currentDatabase())
+    spark.sql(f"create database if not exists `{ns}`")
+    full = {name: f"`{ns}`.`{checked_name(name)}`" for name in texts}
+    for name, text in texts.items():
+        spark.sql(f"create or replace view {full[name]} as {text.format(**full)}")
+    return reduce(DataFrame.unionByName, [_count_row(spark.table(full[n]), view_name=n) for n in texts])
 
 
 def publish_marts(

@@ -14,6 +14,7 @@ from helpers import charge, event, frames, journal
 
 from netkeep.operators import alerts as A
 from netkeep.operators import checks as C
+from netkeep.operators import monthly as M
 from netkeep.plans import as_of as AO
 from netkeep.plans.marts import Layers
 
@@ -72,7 +73,7 @@ def test_r5_no_journal_row_rolls_up_under_null_label(spark):
     ch.append(charge("C2", "2024-03-11 09:00", 10, 7))
     ev.append(event("e9", "C2", "2024-03-11 09:00", "charge", 10))
     lay = build(spark, ch, ev, [journal("j1", "C1", "t_1", "payments")])
-    labels = [r["addon_type"] for r in lay.monthly.collect()]
+    labels = [r["addon_type"] for r in M.order_monthly(lay.monthly).collect()]
     assert labels == ["payments", None]
     enriched = {r["charge_id"]: r for r in lay.enriched.collect()}
     assert enriched["C2"]["journal_entry_count"] is None and enriched["C2"]["is_unmatched_charge"] is True

@@ -148,6 +148,30 @@ def test_plans_stay_in_the_jvm(spark, data_root):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
 
 
+def _above(plan: str, leaf: str) -> list[list[str]]:
+    """For every plan line that holds leaf: the names of the operators above it, nearest first."""
+    lines = plan.split("\n")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    found = []
+    for at, line in enumerate(lines):
+        if leaf in line:
+            level, names = depth(line), []
+            for other in reversed(lines[:at]):
+                if depth(other) < level:
+                    level = depth(other)
+                    names.append(other.lstrip(" :+-").split(" ")[0])
+            found.append(names)
+    return found
+
+
+def test_monthly_figures_sum_events_before_any_join(spark, data_root):
+    for name in ("monthly_revenue", "orphan_monthly", "cash_flow_by_category", "orphan_summary_by_charge", "alert_counts_monthly", "cost_components"):
+        plan = getattr(jobs, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+        scans = [names for names in _above(plan, "Relation [balance_transaction_id") if "Join" in names]
+        assert scans, name
+        assert all("Aggregate" in names[: names.index("Join")] for names in scans), name
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     d = f"{data_root}/sf0.001"
     df = jobs.charge_status_monthly(spark, d)

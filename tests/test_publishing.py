@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from helpers import as_bag, charge, event, frames, journal, write_tables
+
+from netkeep import jobs
 from netkeep.sources.csv import read_typed_csv
 from netkeep.sources.storage import read_table, replace_table, shared_root
 from netkeep.sources.tables import SchemaMismatch, conform
@@ -39,3 +42,37 @@ def test_bad_csv_value_fails_the_load_itself(spark, scratch):
     spark.createDataFrame([("1", "2.50"), ("2", "oops")], "id string, amount string").coalesce(1).write.option("header", True).csv(f"{scratch}/in")
     with pytest.raises(Exception, match="MALFORMED|FAILED_READ|parse"):
         read_typed_csv(spark, f"{scratch}/in", T.StructType.fromDDL("id string, amount decimal(18,2)"))
+
+
+VIEWS = ("stage_charges", "stage_activity", "stage_journal", "enrich_charges", "classify_activity")
+
+
+def test_views_show_rows_that_land_later(spark, scratch):
+    charges = [charge("A", "2024-03-10 09:00", 100, 70), charge("B", "2024-03-10 09:00", 5, status="failed"), charge("C", "2024-03-11 09:00", 8)]
+    activity = [
+        event("a", "A", "2024-03-10 09:00", "charge", 100),
+        event("f", "A", "2024-03-11 09:00", "processing_fee", None),
+        event("b", "B", "2024-03-10 09:00", "charge", 5, currency="EUR", original=None),
+        event("n", None, "2024-03-12 09:00", None, 2),
+    ]
+    entries = [journal("1", "A", "t2", "screening"), journal("2", "A", "t1", "payments"), journal("3", None, "t1", None)]
+    tables = write_tables(scratch, *frames(spark, charges, activity, entries))
+    counts = dict(map(tuple, jobs.publish_views(spark, tables, "live_views").collect()))
+    assert counts == {"stage_charges": 3, "stage_activity": 4, "stage_journal": 3, "enrich_charges": 2, "classify_activity": 4}
+
+    _, late, _ = frames(spark, [], [event("late", "C", "2024-04-01 09:00", "charge", 8)], [])
+    late.write.mode("append").parquet(f"{tables}/balance_activity.parquet")
+    for name in VIEWS:
+        view, query = spark.newSession().table(f"live_views.{name}"), getattr(jobs, name)(spark, tables)
+        assert view.dtypes == query.dtypes, name
+        assert as_bag(view.collect()) == as_bag(query.collect()), name
+    assert spark.table("live_views.classify_activity").count() == 5
+
+
+def test_published_marts_hold_the_rows_of_their_queries(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    jobs.publish_marts(spark, tables, "stored_marts")
+    for name in ("revenue_events", "charge_pnl", "monthly_revenue"):
+        assert as_bag(spark.table(f"stored_marts.{name}").collect()) == as_bag(getattr(jobs, name)(spark, tables).collect()), name
+    by_label = jobs.query_marts(spark, tables, "select addon_type, count(*) as n from monthly_revenue group by addon_type", "stored_marts")
+    assert sum(r.n for r in by_label.collect()) == spark.table("stored_marts.monthly_revenue").count()
