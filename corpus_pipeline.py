@@ -36,14 +36,15 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps of each group of near duplicates the document with the smallest id.
+    """Keeps one document of each group of near duplicates.
 
-    Documents without an id are kept.
+    It is the one with the smallest id; documents without an id come last. Different
+    documents that share an id are told apart, and equal rows count as one document.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, bits=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    rest = docs.where("doc_id is null")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(rest)
+    rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", row_hash(docs).alias("hash"))
+    groups = simhash.near_duplicates(docs.select("text", rank.alias("rank")), doc_id="rank", shingle_words=3, bits=2)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id.hash").alias(_HASH))
+    return _marked(docs).join(first, _HASH, "left_semi").dropDuplicates([_HASH]).select(*docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

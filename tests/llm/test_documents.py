@@ -107,3 +107,11 @@ def test_stages_accept_odd_and_empty_tables(spark, odd_documents, scratch, empty
         assert stage(spark, docs, scratch).count() <= docs.count()
     assert quality.judge(docs, ["doc_id"]).count() == docs.count()
     assert simhash.near_duplicates(docs).count() == docs.count()
+
+
+def test_near_dedup_keeps_one_of_each_group_and_every_other_document(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(5, text), (3, text.upper()), (None, text), (7, "red green blue"), (7, "cat dog bird"), (None, "sun moon star"), (8, "left right"), (8, "left right")]
+    kept = corpus_pipeline.near_dedup(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    want = [(3, text.upper()), (7, "red green blue"), (7, "cat dog bird"), (8, "left right"), (None, "sun moon star")]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
