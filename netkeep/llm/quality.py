@@ -2,8 +2,8 @@
 
 The fixed rules reject very short documents and documents that repeat themselves.
 The others are compared with their peers, the documents of the same language and
-source: a vector of transformed text statistics is an outlier if its Mahalanobis
-distance is beyond the cut-off. Mean and covariance come from the minimum-
+source: a vector of word length, share of symbols and share of echoed words is an
+outlier if its Mahalanobis distance is beyond the cut-off. Mean and covariance come from the minimum-
 covariance-determinant (MCD) method: they are estimated on the three quarters of
 the peers that lie closest together, so junk cannot hide by shifting them.
 """
@@ -29,22 +29,24 @@ CORE_SHARE = 0.75
 STEPS = 4
 # Fewer peers than this don't give a covariance: they are pooled, by language first.
 MIN_PEERS = 200
-# Squared distance beyond which a document is rejected. Text statistics have longer
-# tails than a normal distribution, so the cut-off is far outside its 99.9 % (18.5).
-CUT_OFF = 120.0
-# Median of the chi-squared distribution with four degrees of freedom.
-_CHI2_MEDIAN = 3.357
-# Each statistic's transformed values vary by this much (standard deviation) at least:
-# where most peers agree exactly, a small difference is no sign of junk.
-FEATURES = {"word_length": 0.1, "symbol_share": 0.05, "repeated_share": 0.05, "line_share": 0.1}
+# Quantiles of the chi-squared distribution with one degree of freedom per feature: a document
+# is rejected beyond the 99.9 % one, and the median puts the scale of the distances right.
+CUT_OFF = 16.27
+_CHI2_MEDIAN = 2.366
+# Each feature's variance is that of the core plus the square of this: where most peers agree
+# exactly, as on having no symbols, a stray one is still no sign of junk.
+FEATURES = {"word_length": 0.1, "symbol_share": 0.03, "echo_share": 0.05}
+# Every text counts as having this many ordinary words more, so a few words can't make a short one an outlier.
+ORDINARY_WORDS = 10
 
 
 def text_statistics(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """The columns in keep and the statistics that the rules read, for every row of docs.
 
     n_words, word_chars (characters in words), n_symbols, n_dup_lines (lines with a word
-    that equal an earlier line) and n_repeat_words (words inside any run of five words
-    that occurs more than once). All are zero for a null text.
+    that equal an earlier line), n_repeat_words (words inside any run of five words
+    that occurs more than once) and n_echoes (words that equal the word before them).
+    All are zero for a null text.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(
@@ -97,8 +99,8 @@ def text_statistics(docs: DataFrame, keep: list[str], text: str = "text") -> Dat
         "kept.*",
         *[F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols")],
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size("lines").cast("long").alias("n_lines"),
         covered.alias("n_repeat_words"),
+        F.size(F.filter("words", lambda w, i: w == F.get("words", i - 1))).cast("long").alias("n_echoes"),
     )
 
 
@@ -107,15 +109,11 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
-def _features() -> list[Column]:
-    """Transformed statistics, in the order of FEATURES; shares are square roots, which steadies their spread."""
-    words = F.greatest("n_words", F.lit(1))
-    return [
-        F.log1p(F.col("word_chars") / words),
-        F.sqrt(F.col("n_symbols") / F.greatest("word_chars", F.lit(1))),
-        F.sqrt(F.col("n_repeat_words") / words),
-        F.sqrt(F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))),
-    ]
+def _features(word_length: Column) -> Column:
+    """Vector of FEATURES, given the usual word length of the language; square roots steady the spread of shares."""
+    words = F.col("n_words") + ORDINARY_WORDS
+    chars = F.col("word_chars") + ORDINARY_WORDS * word_length
+    return F.array(F.log(chars / word_length / words), F.sqrt(F.col("n_symbols") / chars), F.sqrt(F.col("n_echoes") / words))
 
 
 def _distance(means: Column, spread: dict[tuple[int, int], Column]) -> Column:
@@ -143,14 +141,16 @@ def _factor(estimates: DataFrame) -> DataFrame:
 
 
 def outlier_distances(rows: DataFrame, id_column: str) -> DataFrame:
-    """(id_column, distance) for rows of (id_column, lang, source, x), x being the feature vector.
+    """(id_column, distance) for rows of text_statistics with id_column, lang and source.
 
     Peers are the rows of a language and source (null is a value like others). Too small
     groups are pooled by language, then all together; what is then still too small has
     distance null.
     """
     sizes = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    by_lang = sizes.where(F.col("n") < MIN_PEERS).groupBy("lang").agg(F.sum("n").alias("pooled"))
+    by_lang = sizes.groupBy("lang").agg(F.sum(F.when(F.col("n") < MIN_PEERS, F.col("n"))).alias("pooled"))
+    lengths = rows.groupBy("lang").agg(F.percentile_approx(F.col("word_chars") / F.col("n_words"), 0.5).alias("word_length"))
+    by_lang = by_lang.alias("b").join(lengths.alias("w"), F.col("b.lang").eqNullSafe(F.col("w.lang"))).select("b.*", "word_length")
     groups = sizes.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")), "left").select(
         F.col("s.lang").alias("g_lang"),
         F.col("s.source").alias("g_source"),
@@ -158,11 +158,12 @@ def outlier_distances(rows: DataFrame, id_column: str) -> DataFrame:
         .when(F.col("pooled") >= MIN_PEERS, F.xxhash64(F.lit(1), F.col("s.lang").isNull(), "s.lang"))
         .otherwise(F.lit(0).cast("long"))
         .alias("peers"),
+        "word_length",
     )
     joined = rows.join(
         sized(groups, "quality_peers"), F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source"))
     )
-    rows = stored(joined.select(id_column, "peers", "x"), "quality_vectors")
+    rows = stored(joined.select(id_column, "peers", _features(F.col("word_length")).alias("x")), "quality_vectors")
 
     n = range(len(FEATURES))
     x = [F.get("x", F.lit(i)) for i in n]
@@ -202,7 +203,7 @@ def judge(docs: DataFrame, keep: list[str], text: str = "text", lang: str = "lan
     )
     statistics = stored(text_statistics(marked, ["given", "lang", "source", "row"]), "quality_statistics")
     statistics = statistics.withColumn("base_failed", base_failed())
-    passed = statistics.where("not base_failed").select("row", "lang", "source", F.array(*_features()).alias("x"))
+    passed = statistics.where("not base_failed").select("row", "lang", "source", "n_words", "word_chars", "n_symbols", "n_echoes")
     return statistics.join(outlier_distances(passed, "row"), "row", "left").select(
         "given.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUT_OFF)).alias("kept"),

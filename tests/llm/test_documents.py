@@ -96,6 +96,22 @@ def test_mixed_text_gets_spans(spark):
     assert all(got[t].lang == "und" and got[t].score == 0 for t in texts[2:])
 
 
+def _prose(draw, n):
+    """Made-up text of n words."""
+    return " ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 8))) for _ in range(n))
+
+
+def test_lists_of_symbols_and_echoed_words_are_outliers_and_a_repeated_opening_line_is_none(spark):
+    draw = random.Random(3)
+    rows = [(k, _prose(draw, draw.randint(20, 90)), "en", "web") for k in range(300)]
+    opening = _prose(draw, 6)
+    # Made-up junk and a made-up clean text that says its first line twice.
+    rows += [(1000, _prose(draw, 40).replace(" ", " | "), "en", "web"), (1001, " ".join(f"{w} {w}" for w in _prose(draw, 20).split()), "en", "web")]
+    rows += [(2000, f"{opening}\n{opening}\n{_prose(draw, 80)}", "en", "web"), (2001, "Soup & bread " + _prose(draw, 9), "en", "web")]
+    judged = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), ["doc_id"])
+    assert {r.doc_id for r in judged.where("not kept").collect()} == {1000, 1001}
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_stages_accept_odd_and_empty_tables(spark, odd_documents, scratch, empty):
     docs = odd_documents.where("false") if empty else odd_documents
