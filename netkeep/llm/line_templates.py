@@ -2,9 +2,10 @@
 
 Lines are parsed by a tree of fixed depth, as log parsers do: first by their number of
 tokens, then by their leading tokens. Tokens with a digit are variable fields from the
-start. The lines of a leaf share one template: for each place the token that most
-documents have there. Where a line departs from it, the template has a variable field;
-a line belongs to the template if it agrees in most places, else it stands for itself.
+start. A leaf can hold many templates. Its lines are grouped by what they say at further
+places, and each is compared with the most common line of every group it is in: if the two
+agree in most places, that line is its template and the rest are variable fields. A line
+that agrees with none stands for itself.
 
 A template found in enough documents is boilerplate. Its lines stay in the first of
 those documents and are dropped from the others, so no content is lost to the corpus.
@@ -19,8 +20,10 @@ from netkeep.llm.rows import row_hash, sized
 from netkeep.sources.storage import stored
 
 LEADING_TOKENS = 3
-# Share of a line's tokens that must agree with the leaf's template.
+# Share of a line's tokens, other than those with a digit, that must agree with its template.
 SIMILARITY = 0.8
+# The tokens after the leading ones are cut into up to so many stretches; lines are compared if one is equal.
+STRETCHES = 8
 MIN_DOCUMENTS = 3
 # Shorter lines recur by chance.
 MIN_TOKENS = 4
@@ -53,7 +56,7 @@ def _tokens(line: Column) -> Column:
 
 
 def _templates(docs: DataFrame, text: str, lines: DataFrame, min_documents: int) -> DataFrame:
-    """(line, template) for lines that join the template of their leaf instead of standing for themselves."""
+    """(line, template) for lines that share a template with others instead of standing for themselves."""
     counted = stored(
         lines.groupBy("leaf", "line").agg(F.count_distinct("doc").alias("documents"), F.min(F.struct("doc.hash", "number")).alias("first")),
         "line_counts",
@@ -64,22 +67,29 @@ def _templates(docs: DataFrame, text: str, lines: DataFrame, min_documents: int)
     # Only these lines are read again, one copy of each.
     wanted = variants.groupBy("doc").agg(F.collect_list(F.struct("number", "leaf", "line", "documents")).alias("wanted"))
     again = docs.select(row_hash(docs).alias("doc"), F.split(F.col(text), "\n").alias("lines")).join(sized(wanted, "line_variants"), "doc")
-    tokens = (
-        again.select("lines", F.explode("wanted").alias("w"))
-        .select("w.leaf", "w.line", "w.documents", F.posexplode(_tokens(F.get("lines", F.col("w.number")))).alias("place", "token"))
-        .distinct()
-    )
-    tokens = stored(tokens, "line_tokens")
-    usual = (
-        tokens.groupBy("leaf", "place", "token").agg(F.sum("documents").alias("n"))
-        .groupBy("leaf", "place").agg(F.max_by("token", F.struct("n", "token")).alias("usual"))
-    )
-    return (
-        tokens.join(usual, ["leaf", "place"])
-        .groupBy("leaf", "line").agg(F.avg((F.col("token") == F.col("usual")).cast("int")).alias("agreement"))
-        .where(F.col("agreement") >= SIMILARITY)
-        .select("line", F.col("leaf").alias("template"))
+    tokens = again.select("lines", F.explode("wanted").alias("w")).select(
+        "w.leaf", "w.line", "w.documents", _tokens(F.get("lines", F.col("w.number"))).alias("tokens")
     )
+    tokens = stored(tokens.dropDuplicates(["leaf", "line"]), "line_tokens")
+    # Each stretch of tokens names a group, whose most common line is compared with the others.
+    width = F.greatest(F.ceil((F.size("tokens") - LEADING_TOKENS) / STRETCHES), F.lit(1)).cast("int")
+    starts = F.sequence(F.lit(LEADING_TOKENS + 1), F.greatest(F.size("tokens"), F.lit(LEADING_TOKENS + 1)), width)
+    groups = F.transform(starts, lambda at: F.xxhash64("leaf", at, F.slice("tokens", at, width)))
+    grouped = tokens.where(F.size("tokens") > LEADING_TOKENS).select("line", "documents", F.explode(groups).alias("group"))
+    common = grouped.groupBy("group").agg(F.max(F.struct("documents", "line")).alias("top"), F.count("*").alias("n")).where("n > 1")
+    pairs = grouped.join(sized(common.select("group", F.col("top.line").alias("common")), "line_groups"), "group")
+    pairs = stored(pairs.select("line", "documents", "common").distinct(), "line_pairs")
+    models = tokens.join(pairs.select(F.col("common").alias("line")).distinct(), "line", "left_semi")
+    models = sized(models.select(F.col("line").alias("common"), F.col("tokens").alias("model")), "common_lines")
+    # Tokens with a digit are 0: they are no evidence for a template.
+    words = F.size(F.filter("tokens", lambda t: t != 0))
+    agreeing = F.size(F.filter("tokens", lambda t, i: (t != 0) & (t == F.get("model", i))))
+    alike = pairs.join(tokens.select("line", "tokens"), "line").join(models, "common").where(agreeing >= SIMILARITY * words)
+    alike = stored(alike.select("line", "documents", "common"), "alike_lines")
+    # Of several, a line takes the template that most documents have, as its fellows do.
+    spread = alike.groupBy("common").agg(F.sum("documents").alias("n"), F.count("*").alias("variants")).where("variants > 1")
+    best = alike.join(sized(spread, "template_spread"), "common").groupBy("line").agg(F.max(F.struct("n", "common")).alias("best"))
+    return best.select("line", F.xxhash64(F.lit("template"), "best.common").alias("template"))
 
 
 def drop_recurring_lines(

@@ -62,6 +62,18 @@ def test_recurring_templates_stay_in_their_first_document_only(spark):
     assert got[7].text is None and got[8].text == "" and got[9].text == "Too short\n"
 
 
+def _dropped(spark, texts):
+    kept = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    return [r.n_dropped for r in kept.orderBy("doc_id").collect()]
+
+
+def test_a_template_is_found_among_other_lines_with_the_same_opening(spark):
+    # Made-up bylines and other lines of ten words.
+    bylines = [f"This article was written by {name} for the Daily News" for name in ("Ann", "Bob", "Cem", "Dora", "Eve")]
+    others = [f"This article was {a} on {b} after some {c} talks" for a, b, c in ("abc", "def", "ghi", "jkl", "mno", "pqr")]
+    assert _dropped(spark, bylines + others) == [0, 1, 1, 1, 1] + [0] * 6
+
+
 def test_secrets_match_the_rules_one_by_one():
     # Made-up fragments, not real credentials.
     parts = ["token", "secret", "API_Key", "passwd", "=", ":", " ", '"', "é", "AKIA", "X1Y2", "0123456789abcdef", "abcdefgh", "\n", "==", "s"]
