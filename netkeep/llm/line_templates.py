@@ -27,23 +27,33 @@ STRETCHES = 8
 MIN_DOCUMENTS = 3
 # Shorter lines recur by chance.
 MIN_TOKENS = 4
+# A line without blanks, such as a long address, counts as one token for so many bytes.
+TOKEN_BYTES = 16
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no blanks between words: two characters are a token.
+_UNSPACED = r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3001}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
+_BLANKS = r" *[\t\x0B\f\r\x{A0}\x{3000}][ \t\x0B\f\r\x{A0}\x{3000}]*| {2,}"
+
+
+def _lines(text: Column) -> Column:
+    """The lines of a text, each with single blanks between its tokens."""
+    spaced = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, f"({_UNSPACED}{{2}})", "$1 ")).otherwise(text)
+    return F.transform(F.split(F.regexp_replace(spaced, _BLANKS, " "), "\n"), lambda line: F.trim(line))
 
 
 def _line_hashes(text: Column) -> Column:
-    """(leaf, line) hashes per line; both null for a line of fewer than MIN_TOKENS tokens."""
+    """(leaf, line) hashes per line; both null for a line too short to count."""
 
     def masked(line: Column) -> Column:
-        digits = F.regexp_replace(line, r"[^\x09-\x0D\x20]*[0-9][^\x09-\x0D\x20]*", "<*>")
-        return F.btrim(F.when(line.rlike("[0-9]"), digits).otherwise(line), F.lit(" \t\x0b\x0c\r"))
+        return F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "<*>")).otherwise(line)
 
     def hashes(line: Column) -> Column:
         # Leading tokens and the token count need no array of all tokens: blanks are counted instead.
         tokens = _token_count(line)
         leaf = F.xxhash64(tokens, F.substring_index(line, " ", LEADING_TOKENS))
-        return F.when(tokens >= MIN_TOKENS, F.struct(leaf.alias("leaf"), F.xxhash64(line).alias("line")))
+        return F.when(F.greatest(tokens, F.octet_length(line) / TOKEN_BYTES) >= MIN_TOKENS, F.struct(leaf.alias("leaf"), F.xxhash64(line).alias("line")))
 
     # Two passes: inside one lambda, each use of a masked line would mask it anew.
-    return F.transform(F.transform(F.split(text, "\n"), masked), hashes)
+    return F.transform(F.transform(_lines(text), masked), hashes)
 
 
 def _token_count(line: Column) -> Column:
@@ -52,7 +62,7 @@ def _token_count(line: Column) -> Column:
 
 def _tokens(line: Column) -> Column:
     """Hashes of the tokens between single blanks, equal for all tokens with a digit."""
-    return F.transform(F.split(F.btrim(line, F.lit(" \t\x0b\x0c\r")), " "), lambda t: F.when(t.rlike("[0-9]"), 0).otherwise(F.xxhash64(t)))
+    return F.transform(F.split(line, " "), lambda t: F.when(t.rlike("[0-9]"), 0).otherwise(F.xxhash64(t)))
 
 
 def _templates(docs: DataFrame, text: str, lines: DataFrame, min_documents: int) -> DataFrame:
@@ -66,7 +76,7 @@ def _templates(docs: DataFrame, text: str, lines: DataFrame, min_documents: int)
     variants = counted.join(leaves, "leaf").select("leaf", "line", "documents", F.col("first.hash").alias("doc"), "first.number")
     # Only these lines are read again, one copy of each.
     wanted = variants.groupBy("doc").agg(F.collect_list(F.struct("number", "leaf", "line", "documents")).alias("wanted"))
-    again = docs.select(row_hash(docs).alias("doc"), F.split(F.col(text), "\n").alias("lines")).join(sized(wanted, "line_variants"), "doc")
+    again = docs.select(row_hash(docs).alias("doc"), _lines(F.col(text)).alias("lines")).join(sized(wanted, "line_variants"), "doc")
     tokens = again.select("lines", F.explode("wanted").alias("w")).select(
         "w.leaf", "w.line", "w.documents", _tokens(F.get("lines", F.col("w.number"))).alias("tokens")
     )
@@ -99,7 +109,7 @@ def drop_recurring_lines(
 
     A template recurs if at least min_documents documents have it. All of its lines stay in the
     document with the smallest doc_id (null before all others). Rows that are equal in every column are one document
-    here and keep the same text. Null texts stay null, lines of fewer than four tokens stay, and a
+    here and keep the same text. Null texts stay null, lines of fewer than four tokens (or 64 bytes) stay, and a
     document may end up with an empty text. All columns and rows of docs are returned.
     """
     marked = docs.select(F.struct(F.col(doc_id).alias("id"), row_hash(docs).alias("hash")).alias("doc"), _line_hashes(F.col(text)).alias("lines"))

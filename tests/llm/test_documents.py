@@ -74,6 +74,12 @@ def test_a_template_is_found_among_other_lines_with_the_same_opening(spark):
     assert _dropped(spark, bylines + others) == [0, 1, 1, 1, 1] + [0] * 6
 
 
+def test_lines_without_blanks_recur_too(spark):
+    # Made-up notices: Chinese, Thai, tab-separated, and one long address.
+    notices = ["本文版权归每日新闻社所有未经许可不得转载", "สงวนลิขสิทธิ์ตามกฎหมายห้ามทำซ้ำ", "all\trights\tare\treserved", "example.org/" + "terms-of-use/" * 6]
+    assert _dropped(spark, ["\n".join(notices)] * 1 + [f"{k}\n" + "\n".join(notices) for k in "ab"]) == [0, 4, 4]
+
+
 def test_secrets_match_the_rules_one_by_one():
     # Made-up fragments, not real credentials.
     parts = ["token", "secret", "API_Key", "passwd", "=", ":", " ", '"', "é", "AKIA", "X1Y2", "0123456789abcdef", "abcdefgh", "\n", "==", "s"]
