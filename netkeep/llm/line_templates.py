@@ -1,8 +1,8 @@
 """Dropping boilerplate lines that recur across documents, variable fields included.
 
 Lines are parsed by a tree of fixed depth, as log parsers do: first by their number of
-tokens, then by their leading tokens. Tokens with a digit are variable fields from the
-start. A leaf can hold many templates. Its lines are grouped by what they say at further
+tokens, then by their leading tokens. Among enough words, tokens with a digit are variable
+fields from the start; rows of figures are compared exactly. A leaf can hold many templates. Its lines are grouped by what they say at further
 places, and each is compared with the most common line of every group it is in: if the two
 agree in most places, that line is its template and the rest are variable fields. A line
 that agrees with none stands for itself.
@@ -27,6 +27,8 @@ STRETCHES = 8
 MIN_DOCUMENTS = 3
 # Shorter lines recur by chance.
 MIN_TOKENS = 4
+# A line's figures are variable fields if it has so many words, and they are half of its tokens.
+MIN_WORDS = 3
 # A line without blanks, such as a long address, counts as one token for so many bytes.
 TOKEN_BYTES = 16
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese put no blanks between words: two characters are a token.
@@ -44,16 +46,25 @@ def _line_hashes(text: Column) -> Column:
     """(leaf, line) hashes per line; both null for a line too short to count."""
 
     def masked(line: Column) -> Column:
-        return F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "<*>")).otherwise(line)
+        fields = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "<*>")).otherwise(line)
+        return F.struct(line.alias("whole"), fields.alias("fields"))
 
-    def hashes(line: Column) -> Column:
+    def chosen(both: Column) -> Column:
+        line, fields = both["whole"], both["fields"]
+        words = F.regexp_count(fields, F.lit(r"\p{L}[^ ]*"))
+        figures_only = (line != fields) & ((words < MIN_WORDS) | (2 * words < _token_count(line)))
+        return F.struct(line.alias("whole"), F.when(figures_only, line).otherwise(fields).alias("line"), figures_only.alias("exact"))
+
+    def hashes(chosen: Column) -> Column:
+        line = chosen["line"]
         # Leading tokens and the token count need no array of all tokens: blanks are counted instead.
         tokens = _token_count(line)
-        leaf = F.xxhash64(tokens, F.substring_index(line, " ", LEADING_TOKENS))
+        # A line that is compared exactly has a leaf of its own.
+        leaf = F.when(chosen["exact"], F.xxhash64(line)).otherwise(F.xxhash64(tokens, F.substring_index(line, " ", LEADING_TOKENS)))
         return F.when(F.greatest(tokens, F.octet_length(line) / TOKEN_BYTES) >= MIN_TOKENS, F.struct(leaf.alias("leaf"), F.xxhash64(line).alias("line")))
 
-    # Two passes: inside one lambda, each use of a masked line would mask it anew.
-    return F.transform(F.transform(_lines(text), masked), hashes)
+    # Several passes: inside one lambda, each use of a masked line would mask it anew.
+    return F.transform(F.transform(F.transform(_lines(text), masked), chosen), hashes)
 
 
 def _token_count(line: Column) -> Column:

@@ -80,6 +80,12 @@ def test_lines_without_blanks_recur_too(spark):
     assert _dropped(spark, ["\n".join(notices)] * 1 + [f"{k}\n" + "\n".join(notices) for k in "ab"]) == [0, 4, 4]
 
 
+def test_rows_of_figures_are_no_template(spark):
+    rows = ["12 7 9 30", "5 81 2 4", "6 6 1 3", "| 4 | 5 | 6 |", "| 7 | 8 | 9 |", "| 1 | 2 | 3 |"]
+    assert _dropped(spark, rows) == [0] * 6
+    assert _dropped(spark, [f"{k}\n12 7 9 30" for k in "abc"]) == [0, 1, 1]
+
+
 def test_secrets_match_the_rules_one_by_one():
     # Made-up fragments, not real credentials.
     parts = ["token", "secret", "API_Key", "passwd", "=", ":", " ", '"', "é", "AKIA", "X1Y2", "0123456789abcdef", "abcdefgh", "\n", "==", "s"]
