@@ -7,7 +7,8 @@ places, and each is compared with the most common line of every group it is in:
 agree in most places, that line is its template and the rest are variable fields. A line
 that agrees with none stands for itself.
 
-A template found in enough documents is boilerplate. Its lines stay in the first of
+A template found in enough documents is boilerplate, and so is a long line that two
+documents share word for word. Its lines stay in the first of
 those documents and are dropped from the others, so no content is lost to the corpus.
 """
 
@@ -27,6 +28,8 @@ STRETCHES = 8
 MIN_DOCUMENTS = 3
 # Shorter lines recur by chance.
 MIN_TOKENS = 4
+# Lines from this length on don't: two documents with the same one are enough.
+LONG_TOKENS = 8
 # A line's figures are variable fields if it has so many words, and they are half of its tokens.
 MIN_WORDS = 3
 # A line without blanks, such as a long address, counts as one token for so many bytes.
@@ -43,7 +46,7 @@ def _lines(text: Column) -> Column:
 
 
 def _line_hashes(text: Column) -> Column:
-    """(leaf, line) hashes per line; both null for a line too short to count."""
+    """Hashes (leaf, line, copy) and whether the line is long, per line; all null for a line too short to count."""
 
     def masked(line: Column) -> Column:
         fields = F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "<*>")).otherwise(line)
@@ -61,7 +64,11 @@ def _line_hashes(text: Column) -> Column:
         tokens = _token_count(line)
         # A line that is compared exactly has a leaf of its own.
         leaf = F.when(chosen["exact"], F.xxhash64(line)).otherwise(F.xxhash64(tokens, F.substring_index(line, " ", LEADING_TOKENS)))
-        return F.when(F.greatest(tokens, F.octet_length(line) / TOKEN_BYTES) >= MIN_TOKENS, F.struct(leaf.alias("leaf"), F.xxhash64(line).alias("line")))
+        length = F.greatest(tokens, F.octet_length(line) / TOKEN_BYTES)
+        found = F.struct(
+            leaf.alias("leaf"), F.xxhash64(line).alias("line"), F.xxhash64(chosen["whole"]).alias("copy"), (length >= LONG_TOKENS).alias("long")
+        )
+        return F.when(length >= MIN_TOKENS, found)
 
     # Several passes: inside one lambda, each use of a masked line would mask it anew.
     return F.transform(F.transform(F.transform(_lines(text), masked), chosen), hashes)
@@ -118,7 +125,8 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """docs with recurring lines taken out of the text; an added n_dropped (long) counts them.
 
-    A template recurs if at least min_documents documents have it. All of its lines stay in the
+    A template recurs if at least min_documents documents have it, a long line also if two have
+    exact copies. All of its lines stay in the
     document with the smallest doc_id (null before all others). Rows that are equal in every column are one document
     here and keep the same text. Null texts stay null, lines of fewer than four tokens (or 64 bytes) stay, and a
     document may end up with an empty text. All columns and rows of docs are returned.
@@ -127,12 +135,17 @@ def drop_recurring_lines(
     lines = marked.select("doc", F.posexplode_outer("lines").alias("number", "hashes")).select("doc", "number", "hashes.*")
     lines = stored(lines.where("line is not null").distinct(), "document_lines")
     joined = _templates(docs, text, lines, min_documents)
-    named = lines.join(joined, "line", "left").select("doc", "number", F.coalesce("template", "line").alias("template"))
+    # A long line counts as itself too, unless that is its template.
+    template = F.struct(F.coalesce("template", "line").alias("template"), F.lit(min_documents).alias("needed"))
+    copy = F.struct(F.col("copy").alias("template"), F.lit(min(2, min_documents)).alias("needed"))
+    own = F.col("template").isNull() & (F.col("line") == F.col("copy"))
+    names = F.when(~F.col("long"), F.array(template)).when(own, F.array(copy)).otherwise(F.array(template, copy))
+    named = lines.join(joined, "line", "left").select("doc", "number", F.explode(names).alias("name")).select("doc", "number", "name.*")
     named = stored(named, "line_templates")
     recurring = (
-        named.groupBy("template", "doc").agg(F.lit(1).alias("one"))
-        .groupBy("template").agg(F.count("*").alias("documents"), F.min("doc").alias("first"))
-        .where(F.col("documents") >= min_documents)
+        named.groupBy("template", "doc").agg(F.min("needed").alias("needed"))
+        .groupBy("template").agg(F.count("*").alias("documents"), F.min("doc").alias("first"), F.min("needed").alias("needed"))
+        .where("documents >= needed")
         .select("template", "first")
     )
     dropped = named.join(recurring, "template").where("doc.hash != first.hash").groupBy(F.col("doc.hash").alias("doc")).agg(F.collect_set("number").alias("_dropped"))

@@ -86,6 +86,13 @@ def test_rows_of_figures_are_no_template(spark):
     assert _dropped(spark, [f"{k}\n12 7 9 30" for k in "abc"]) == [0, 1, 1]
 
 
+def test_two_documents_are_enough_for_a_long_copy_only(spark):
+    passage = "the river rose in the night and took the old bridge with it"
+    assert _dropped(spark, [f"one\n{passage}", f"two\n{passage}"]) == [0, 1]
+    assert _dropped(spark, ["one\nsee the next page", "two\nsee the next page"]) == [0, 0]
+    assert _dropped(spark, [f"{passage} in 1910", f"{passage} in 1920"]) == [0, 0]
+
+
 def test_secrets_match_the_rules_one_by_one():
     # Made-up fragments, not real credentials.
     parts = ["token", "secret", "API_Key", "passwd", "=", ":", " ", '"', "é", "AKIA", "X1Y2", "0123456789abcdef", "abcdefgh", "\n", "==", "s"]
