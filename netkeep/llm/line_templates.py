@@ -14,6 +14,9 @@ those documents and are dropped from the others, so no content is lost to the co
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +42,13 @@ _UNSPACED = r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3001}-\x{30
 _BLANKS = r" *[\t\x0B\f\r\x{A0}\x{3000}][ \t\x0B\f\r\x{A0}\x{3000}]*| {2,}"
 
 
-def _lines(text: Column) -> Column:
-    """The lines of a text, each with single blanks between its tokens."""
-    spaced = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, f"({_UNSPACED}{{2}})", "$1 ")).otherwise(text)
-    return F.transform(F.split(F.regexp_replace(spaced, _BLANKS, " "), "\n"), lambda line: F.trim(line))
+def _spaced(text: Column) -> Column:
+    """text with single blanks between the tokens of each line."""
+    # Plain searches for bytes come first: most texts need neither expression.
+    blanks = reduce(or_, [F.contains(text, F.lit(blank)) for blank in ("  ", "\t", "\r", "\x0b", "\f", "\xa0", "\u3000")])
+    unspaced = (F.octet_length(text) != F.char_length(text)) & text.rlike(_UNSPACED)
+    spaced = F.regexp_replace(F.regexp_replace(text, f"({_UNSPACED}{{2}})", "$1 "), _BLANKS, " ")
+    return F.when(blanks | unspaced, spaced).otherwise(text)
 
 
 def _line_hashes(text: Column) -> Column:
@@ -71,7 +77,7 @@ def _line_hashes(text: Column) -> Column:
         return F.when(length >= MIN_TOKENS, found)
 
     # Several passes: inside one lambda, each use of a masked line would mask it anew.
-    return F.transform(F.transform(F.transform(_lines(text), masked), chosen), hashes)
+    return F.transform(F.transform(F.transform(F.transform(F.split(_spaced(text), "\n"), lambda line: F.trim(line)), masked), chosen), hashes)
 
 
 def _token_count(line: Column) -> Column:
@@ -94,9 +100,9 @@ def _templates(docs: DataFrame, text: str, lines: DataFrame, min_documents: int)
     variants = counted.join(leaves, "leaf").select("leaf", "line", "documents", F.col("first.hash").alias("doc"), "first.number")
     # Only these lines are read again, one copy of each.
     wanted = variants.groupBy("doc").agg(F.collect_list(F.struct("number", "leaf", "line", "documents")).alias("wanted"))
-    again = docs.select(row_hash(docs).alias("doc"), _lines(F.col(text)).alias("lines")).join(sized(wanted, "line_variants"), "doc")
+    again = docs.select(row_hash(docs).alias("doc"), F.split(F.col(text), "\n").alias("lines")).join(sized(wanted, "line_variants"), "doc")
     tokens = again.select("lines", F.explode("wanted").alias("w")).select(
-        "w.leaf", "w.line", "w.documents", _tokens(F.get("lines", F.col("w.number"))).alias("tokens")
+        "w.leaf", "w.line", "w.documents", _tokens(F.trim(_spaced(F.get("lines", F.col("w.number"))))).alias("tokens")
     )
     tokens = stored(tokens.dropDuplicates(["leaf", "line"]), "line_tokens")
     # Each stretch of tokens names a group, whose most common line is compared with the others.
