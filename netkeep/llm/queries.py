@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netkeep.llm import bpe, decontaminate, language, line_templates, packed_ids, quality, secrets, sharding, simhash, token_counts
+from netkeep.llm import (
+    bpe, decontaminate, fill_in_middle, language, line_templates, packed_ids, quality, secrets, sharding, simhash, token_counts, url_filter
+)
 from netkeep.llm.words import default_vocabulary
 from netkeep.sources.storage import new_version, shared_root
 
 END_OF_DOCUMENT = 2
 SHARDS = 8
+# Hosts and paths that pages are allowed or blocked by: (host, path, verdict).
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -102,3 +111,20 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recurring_lines_dropped(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents without the boilerplate lines that recur across them."""
     return line_templates.drop_recurring_lines(_table(spark, sf_dir, "documents"))
+
+
+def filtered_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the URL rules allow or block each page, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge(_table(spark, sf_dir, "pages"), rules, ["page_id"])
+
+
+def fill_in_middle_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document rearranged for fill-in-the-middle training, and of the text restored from that."""
+    draws = fill_in_middle.draws(F.col("doc_id"))
+    docs = _table(spark, sf_dir, "documents").select("doc_id", fill_in_middle.rearrange(F.col("text"), draws).alias("fim"))
+    return docs.select("doc_id", "fim.*").select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
