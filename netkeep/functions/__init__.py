@@ -7,6 +7,7 @@ from netkeep.functions.columns import (
     flow_direction,
     guarded_ratio,
     month_start,
+    months_between,
     ntz_literal,
     revenue_category,
     signed_amount,
@@ -21,6 +22,7 @@ __all__ = [
     "flow_direction",
     "guarded_ratio",
     "month_start",
+    "months_between",
     "ntz_literal",
     "revenue_category",
     "signed_amount",

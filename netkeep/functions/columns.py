@@ -68,6 +68,12 @@ def day_diff(end: Column | str, start: Column | str) -> Column:
     return F.datediff(_c(end), _c(start)).cast("long")
 
 
+def months_between(start: Column | str, end: Column | str) -> Column:
+    """Signed count of calendar-month boundaries from start to end."""
+    s, e = _c(start), _c(end)
+    return (F.year(e) - F.year(s)) * 12 + F.month(e) - F.month(s)
+
+
 def guarded_ratio(num: Column | str, den: Column | str) -> Column:
     """num / den as double when den > 0, else null (never raises on zero)."""
     n, d = _c(num), _c(den)

@@ -20,13 +20,18 @@ from netkeep.operators import alerts as A
 from netkeep.operators import approx as AP
 from netkeep.operators import attribution as AT
 from netkeep.operators import checks as C
+from netkeep.operators import lifecycle as L
 from netkeep.operators import monthly as M
+from netkeep.operators import projection as P
+from netkeep.operators import reconcile as RC
 from netkeep.operators import reports as RP
 from netkeep.operators import revenue as R
 from netkeep.operators import staging as ST
 from netkeep.plans import as_of as AO
-from netkeep.plans.marts import Layers, build_and_publish_marts
+from netkeep.plans.marts import MARTS, Layers, build_and_publish_marts
+from netkeep.plans.quarantine import quarantine_sources as _quarantine_sources
 from netkeep.plans.views import view_texts
+from netkeep.plans.warehouse import build_warehouse as _build_warehouse
 from netkeep.sources import catalog, csv, storage
 from netkeep.sources.tables import Sources, scan_source as _scan_source
 
@@ -192,7 +197,7 @@ def alert_pending_settlement(spark, tables_dir):
 def quality_alerts(spark, tables_dir, namespace: str = MARTS_NAMESPACE):
     """Build the alert feed, replace the stored alerts table and return it, ordered."""
     lay = _layers(spark, tables_dir)
-    catalog.publish_marts(spark, {"quality_alerts": lay.alerts}, namespace, storage.shared_root(spark))
+    catalog.publish_marts(spark, {"quality_alerts": lay.alerts}, namespace, storage.shared_root(spark), tables_dir.rstrip("/"))
     return A.order_alerts(storage.read_table(spark, namespace, "quality_alerts", list(A.ALERT_COLUMNS)))
 
 
@@ -255,7 +260,14 @@ def publish_views(spark, tables_dir, namespace: str | None = None):
 
 def publish_marts(spark, tables_dir, namespace: str = MARTS_NAMESPACE):
     """Build all marts and replace their stored tables; one row per table."""
-    return build_and_publish_marts(spark, *_tables(spark, tables_dir), namespace, storage.shared_root(spark))
+    return build_and_publish_marts(spark, *_tables(spark, tables_dir), namespace, storage.shared_root(spark), tables_dir.rstrip("/"))
+
+
+def stored_marts(spark, tables_dir, namespace: str = MARTS_NAMESPACE) -> dict[str, DataFrame]:
+    """The four marts as last published from these tables; they are published first only if they never were."""
+    if any(storage.made_from(spark, namespace, mart) != tables_dir.rstrip("/") for mart in MARTS):
+        publish_marts(spark, tables_dir, namespace)
+    return {mart: storage.read_table(spark, namespace, mart) for mart in MARTS}
 
 
 def build_revenue_marts(spark, tables_dir, namespace: str = MARTS_NAMESPACE):
@@ -264,12 +276,11 @@ def build_revenue_marts(spark, tables_dir, namespace: str = MARTS_NAMESPACE):
 
 
 def export_csv(spark, tables_dir):
-    """Export the alert feed as CSV under the shared folder and read the files back."""
+    """Export the alert feed as CSV under the shared folder and read the newest export back."""
     alerts = A.order_alerts(_layers(spark, tables_dir).alerts)
     target = f"{storage.shared_root(spark)}/exports/quality_alerts"
-    written = csv.export_csv(alerts, target)
-    schema = alerts.schema
-    return csv.read_exported_csv(spark, written, schema)
+    csv.export_csv(alerts, target)
+    return csv.read_exported_csv(spark, target, alerts.schema)
 
 
 # Analyst query over the stored marts: settled and
@@ -290,11 +301,28 @@ order by year, addon_type nulls last
 
 
 def query_marts(spark, tables_dir, sql: str = QUERY_MARTS_SQL, namespace: str = MARTS_NAMESPACE):
-    """Publish the marts, then run an analyst's SQL over the stored tables."""
-    publish_marts(spark, tables_dir, namespace)
+    """Run an analyst's SQL over the stored marts."""
+    stored_marts(spark, tables_dir, namespace)
     return catalog.query(spark, namespace, sql)
 
 
+def reconcile_published_marts(spark, tables_dir, namespace: str = MARTS_NAMESPACE):
+    """Controls over the marts as stored, against each other and the raw activity of today."""
+    marts = stored_marts(spark, tables_dir, namespace)
+    return RC.reconcile_marts(*[marts[m] for m in MARTS], _tables(spark, tables_dir)[1])
+
+
+def quarantine_sources(spark, tables_dir, namespace: str = "screened_sources"):
+    """Store each raw table as accepted and quarantined rows; returns the quarantined ones with their reasons."""
+    return _quarantine_sources(spark, _raw_by_name(spark, tables_dir), namespace, storage.shared_root(spark))
+
+
+def build_warehouse(spark, tables_dir):
+    """Build and check all layers in the schemas staging, intermediate and marts; one row per relation."""
+    publish = lambda namespace: publish_marts(spark, tables_dir, namespace)
+    return _build_warehouse(spark, view_texts(Sources(tables_dir)), publish)
+
+
 # Late data.
 
 
@@ -318,9 +346,44 @@ def restatement_history(spark, tables_dir):
     return AO.restatement_history(ch, act, lo, hi)
 
 
+# Over time.
+
+# The month start up to which costs are projected by default.
+PROJECTION_DATE = datetime(2025, 1, 1)
+
+
+def project_final_costs(spark, tables_dir, as_of: datetime = PROJECTION_DATE):
+    ch, act, _ = _tables(spark, tables_dir)
+    return P.project_final_costs(act, ch, as_of)
+
+
+def charge_status_transitions(spark, tables_dir):
+    return L.charge_status_transitions(_tables(spark, tables_dir)[0], Sources(tables_dir).raw(spark, "charge_status_changes"))
+
+
+def tenant_addon_retention(spark, tables_dir):
+    ch, _, j = _tables(spark, tables_dir)
+    return L.tenant_addon_retention(ch, j)
+
+
+def reconcile_charge_ledger(spark, tables_dir):
+    ch, act, _ = _tables(spark, tables_dir)
+    return RC.reconcile_charge_ledger(ch, act)
+
+
 # Reports.
 
 
+def dispute_exposure_by_tenant(spark, tables_dir):
+    ch, act, j = _tables(spark, tables_dir)
+    return RP.dispute_exposure_by_tenant(act, _layers(spark, tables_dir).pnl, j)
+
+
+def attribute_orphans_by_journal(spark, tables_dir):
+    ch, act, j = _tables(spark, tables_dir)
+    return RP.attribute_orphans_by_journal(act, ch, j)
+
+
 def cash_flow_by_category(spark, tables_dir):
     ch, act, _ = _tables(spark, tables_dir)
     return RP.cash_flow_by_category(act, ch)

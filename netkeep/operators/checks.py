@@ -231,17 +231,19 @@ def _failing_values(df: DataFrame, checks: dict[int, tuple]) -> DataFrame:
     return df.select(F.explode(pairs).alias("p")).select("p.*").where("value is not null")
 
 
-def check_report(relations: dict[tuple[str, str], DataFrame], assertions=DECLARED_ASSERTIONS) -> DataFrame:
+def check_report(
+    relations: dict[tuple[str, str], DataFrame], assertions=DECLARED_ASSERTIONS, same_values: dict = SAME_VALUES
+) -> DataFrame:
     """One row per declared assertion with its failure count and pass/fail status.
 
-    relations maps (layer, relation) to its rows; relations named in SAME_VALUES are
+    relations maps (layer, relation) to its rows; relations named in same_values are
     checked where their values come from. Each distinct check runs once, and all of them
     share one grouping of (check, value) pairs.
     """
     found: dict[tuple, int] = {}
     labels = []
     for a in assertions:
-        place, renamed = SAME_VALUES.get((a.layer, a.relation), ((a.layer, a.relation), {}))
+        place, renamed = same_values.get((a.layer, a.relation), ((a.layer, a.relation), {}))
         check = found.setdefault((place, renamed.get(a.column, a.column), a.test, a.values), len(found))
         labels.append((a.layer, a.relation, a.column, a.test, check))
     by_place: dict[tuple, dict[int, tuple]] = {}

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netkeep import schemas as S
-from netkeep.functions import as_money, day_diff, flow_direction, guarded_ratio, month_start, ntz_literal, revenue_category, signed_amount
-from netkeep.operators.attribution import succeeded
+from netkeep.functions import as_money, day_diff, flow_direction, guarded_ratio, month_start, ntz_literal, revenue_category, signed_amount, sum_when
+from netkeep.operators.attribution import journal_summary, succeeded, unclaimed
 from netkeep.operators.checks import hours_between
 
 
@@ -281,6 +281,49 @@ def connected_account_transfers(activity: DataFrame, charges: DataFrame) -> Data
     return agg.withColumn("net_transferred", as_money(F.col("transfers_total") - F.col("reversals_total")))
 
 
+def _losses() -> list:
+    """Sums of dispute fees and refunds, zero where there are none."""
+    return [as_money(sum_when(F.col("event_subtype") == subtype, F.col("amount"))).alias(name) for subtype, name in (("dispute_fee", "dispute_fees"), ("refund", "refunds"))]
+
+
+def dispute_exposure_by_tenant(activity: DataFrame, pnl: DataFrame, journal: DataFrame) -> DataFrame:
+    """Dispute fees and refunds per tenant label against the label's settled gross, highest loss rate first.
+
+    A charge's label comes from its journal entries whatever its status, since disputed and
+    refunded charges are not in the P&L. Charges without an entry, and fees without a charge,
+    share a null label. Labels of several tenants are not split.
+    """
+    lost = activity.where(F.col("event_subtype").isin("dispute_fee", "refund")).groupBy("charge_id").agg(*_losses())
+    labels = journal_summary(journal).where("charge_id is not null").select("charge_id", "tenant_ids")
+    losses = lost.join(labels, "charge_id", "left").groupBy("tenant_ids").agg(
+        F.count("charge_id").alias("affected_charge_count"), F.sum("dispute_fees").alias("dispute_fees"), F.sum("refunds").alias("refunds")
+    )
+    settled = pnl.where("is_settled").groupBy("tenant_ids").agg(F.sum("gross_charge_amount").alias("settled_gross"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    both = losses.unionByName(settled, allowMissingColumns=True).groupBy("tenant_ids").agg(
+        total("affected_charge_count").alias("affected_charge_count"), *[as_money(total(c)).alias(c) for c in ("dispute_fees", "refunds", "settled_gross")]
+    )
+    rate = guarded_ratio(F.col("dispute_fees") + F.col("refunds"), "settled_gross")
+    return both.withColumn("loss_rate", rate).orderBy(F.desc_nulls_last("loss_rate"))
+
+
+def attribute_orphans_by_journal(activity: DataFrame, charges: DataFrame, journal: DataFrame) -> DataFrame:
+    """Unattributed activity per event month and the tenants and add-ons that the journal names for its charge.
+
+    The journal also knows charges that failed, were refunded or never loaded. Events without
+    a charge id or a journal entry keep null labels.
+    """
+    per_charge = activity.groupBy("charge_id", month_start("event_at").alias("event_month")).agg(
+        F.count("*").alias("event_count"), *_losses(), F.sum("amount").alias("amount_total")
+    )
+    labels = journal_summary(journal).where("charge_id is not null").select("charge_id", "tenant_ids", "addon_types")
+    named = unclaimed(per_charge, succeeded(charges)).join(labels, "charge_id", "left")
+    money = [as_money(F.coalesce(F.sum(c), F.lit(0))).alias(c) for c in ("dispute_fees", "refunds", "amount_total")]
+    return named.groupBy("event_month", "tenant_ids", "addon_types").agg(
+        F.sum("event_count").alias("event_count"), F.count("charge_id").alias("charge_count"), *money
+    )
+
+
 def dedupe_activity(activity: DataFrame) -> DataFrame:
     """One row per balance transaction id.
 
@@ -421,3 +464,43 @@ select charge_month, cast(sum(n) as bigint) as cost_event_count, cast(sum(amt) a
             then cast(cast(sum(case when event_month > charge_month then amt else 0 end) as decimal(18,2)) as double)
                  / cast(cast(sum(amt) as decimal(18,2)) as double) end as late_cost_share
 from j group by charge_month"""
+
+DISPUTE_EXPOSURE_BY_TENANT_SQL = """
+with labels as (
+  select charge_id, coalesce(string_agg(distinct tenant_id, ',' order by tenant_id), '') as tenant_ids
+  from journal_entries where charge_id is not null group by charge_id
+),
+lost as (
+  select l.tenant_ids, count(distinct a.charge_id) as affected_charge_count,
+         coalesce(sum(amount) filter (where event_subtype = 'dispute_fee'), 0) as dispute_fees,
+         coalesce(sum(amount) filter (where event_subtype = 'refund'), 0) as refunds, 0 as settled_gross
+  from balance_activity a left join labels l using (charge_id)
+  where event_subtype in ('dispute_fee', 'refund') group by l.tenant_ids
+),
+settled as (
+  select l.tenant_ids, 0, 0, 0, sum(c.charge_amount) from charges c left join labels l using (charge_id)
+  where c.charge_status = 'succeeded'
+    and exists (select 1 from balance_activity a where a.charge_id = c.charge_id and a.event_subtype = 'connect_transfer')
+  group by l.tenant_ids
+)
+select tenant_ids, sum(affected_charge_count)::bigint as affected_charge_count, sum(dispute_fees)::decimal(18,2) as dispute_fees,
+       sum(refunds)::decimal(18,2) as refunds, coalesce(sum(settled_gross), 0)::decimal(18,2) as settled_gross,
+       case when sum(settled_gross) > 0 then (sum(dispute_fees) + sum(refunds))::double / sum(settled_gross)::double end as loss_rate
+from (select * from lost union all select * from settled) group by tenant_ids
+"""
+
+ATTRIBUTE_ORPHANS_BY_JOURNAL_SQL = """
+with labels as (
+  select charge_id, coalesce(string_agg(distinct tenant_id, ',' order by tenant_id), '') as tenant_ids,
+         coalesce(string_agg(distinct addon_type, ',' order by addon_type), '') as addon_types
+  from journal_entries where charge_id is not null group by charge_id
+)
+select date_trunc('month', a.event_at)::timestamp as event_month, l.tenant_ids, l.addon_types, count(*) as event_count,
+       count(distinct a.charge_id) as charge_count,
+       coalesce(sum(amount) filter (where event_subtype = 'dispute_fee'), 0)::decimal(18,2) as dispute_fees,
+       coalesce(sum(amount) filter (where event_subtype = 'refund'), 0)::decimal(18,2) as refunds,
+       coalesce(sum(amount), 0)::decimal(18,2) as amount_total
+from balance_activity a left join labels l using (charge_id)
+where not exists (select 1 from charges c where c.charge_id = a.charge_id and c.charge_status = 'succeeded')
+group by 1, 2, 3
+"""

@@ -16,6 +16,9 @@ from netkeep.operators import staging as ST
 from netkeep.sources.catalog import publish_marts
 from netkeep.sources.storage import read_table
 
+MARTS = ("revenue_events", "charge_pnl", "monthly_revenue", "quality_alerts")
+
+
 @dataclass
 class Layers:
     """Lazily composed relations of one build, from staging to the marts."""
@@ -59,7 +62,7 @@ class Layers:
 
 
 def build_and_publish_marts(
-    spark: SparkSession, charges: DataFrame, activity: DataFrame, journal: DataFrame, namespace: str, root: str
+    spark: SparkSession, charges: DataFrame, activity: DataFrame, journal: DataFrame, namespace: str, root: str, source: str = ""
 ) -> DataFrame:
     """Full rebuild: write the event mart, derive the rest from the stored copy, replace all four.
 
@@ -71,7 +74,7 @@ def build_and_publish_marts(
     layers = Layers(charges, activity, journal)
 
     def publish(name: str, mart: DataFrame) -> DataFrame:
-        counts.append(publish_marts(spark, {name: mart}, namespace, root))
+        counts.append(publish_marts(spark, {name: mart}, namespace, root, source))
         return read_table(spark, namespace, name)
 
     counts: list[DataFrame] = []

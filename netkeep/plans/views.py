@@ -22,12 +22,33 @@ from {{stage_charges}} left join entries using (charge_id)
 where charge_status = '{S.ATTRIBUTED_STATUS}'
 """
 
-CLASSIFY_ACTIVITY_VIEW = """
-select a.balance_transaction_id, a.charge_id, a.event_at, c.charged_at, a.event_type, a.event_subtype, a.flow_direction,
-       a.amount, if(a.flow_direction = 'inflow', a.amount, -a.amount) as net_amount, a.currency, a.amount_original_currency,
-       c.charge_amount, c.expected_transfer_amount, c.charge_status, c.tenant_ids, c.addon_types, c.has_multiple_addon_types,
-       a.is_currency_conversion_failed, c.charge_id is null as is_orphan_activity
-from {stage_activity} a left join {enrich_charges} c on c.charge_id = a.charge_id
+# A charge with more than one in this many events is joined apart, so that its events don't meet in one task.
+BUSY_SHARE = 500
+
+# Busy charges, at most BUSY_SHARE rows, are sent to the events. Their events and those without
+# a charge id then take a join id that matches nothing and differs from event to event.
+CLASSIFY_ACTIVITY_VIEW = f"""
+with charges as (
+  select charge_id, struct(charged_at, charge_amount, expected_transfer_amount, charge_status, tenant_ids, addon_types,
+                           has_multiple_addon_types) as charge
+  from {{enrich_charges}}
+),
+busy as (
+  select charge_id from {{stage_activity}} where charge_id is not null
+  group by charge_id having count(*) * {BUSY_SHARE} > (select count(*) from {{stage_activity}})
+),
+busy_charges as (select b.charge_id, c.charge from busy b left join charges c on c.charge_id = b.charge_id),
+events as (
+  select /*+ broadcast(b) */ a.*, b.charge as busy_charge,
+         if(a.charge_id is null or b.charge_id is not null, concat(char(0), a.balance_transaction_id), a.charge_id) as join_id
+  from {{stage_activity}} a left join busy_charges b on b.charge_id = a.charge_id
+),
+joined as (select e.*, coalesce(e.busy_charge, c.charge) as charge from events e left join charges c on c.charge_id = e.join_id)
+select balance_transaction_id, charge_id, event_at, charge.charged_at, event_type, event_subtype, flow_direction,
+       amount, if(flow_direction = 'inflow', amount, -amount) as net_amount, currency, amount_original_currency,
+       charge.charge_amount, charge.expected_transfer_amount, charge.charge_status, charge.tenant_ids, charge.addon_types,
+       charge.has_multiple_addon_types, is_currency_conversion_failed, charge is null as is_orphan_activity
+from joined
 """
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the three landed tables and the project's vocabularies."""
+"""Declared schemas of the landed tables and the project's vocabularies."""
 
 from __future__ import annotations
 
@@ -46,6 +46,14 @@ JOURNAL = _struct(
     ("addon_type", T.StringType()),
 )
 
+STATUS_CHANGES = _struct(
+    ("status_change_id", T.StringType()),
+    ("charge_id", T.StringType()),
+    ("charge_status", T.StringType()),
+    ("changed_at", TS),
+    ("synced_at", TS),
+)
+
 # Source schema of the activity table: what the revenue models consume.
 # Loader columns (description, synced_at) are not part of it.
 ACTIVITY_SOURCE = T.StructType([f for f in ACTIVITY.fields if f.name not in ("description", "synced_at")])
@@ -56,6 +64,7 @@ RAW_SCHEMAS = {
     "charges": CHARGES,
     "balance_activity": ACTIVITY,
     "journal_entries": JOURNAL,
+    "charge_status_changes": STATUS_CHANGES,
 }
 SOURCE_SCHEMAS = {
     "charges": CHARGES_SOURCE,

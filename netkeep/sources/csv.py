@@ -17,6 +17,9 @@ from netkeep.sources.storage import new_version, stored
 # a quoted empty field ("") is an empty string.
 _READ_NULL_MARKER = "\u0001"
 
+# Folder in an export's target that lists the complete versions.
+_COMPLETE = "exports"
+
 # Timestamp layout of delivered CSV files.
 DELIVERY_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -62,11 +65,12 @@ def _timestamp_text(col: str) -> F.Column:
 def export_csv(df: DataFrame, target_dir: str) -> str:
     """Write df as CSV files with a header into a new version folder of target_dir.
 
-    Returns the folder written. Each export is complete in its own folder,
-    so the newest folder replaces the previous export for readers and
-    nothing that existed before is deleted.
+    Returns the folder written. Once it is complete, its name is added to the list in
+    target_dir/exports, where read_exported_csv finds the newest one. Nothing that existed
+    before is deleted.
     """
-    path = f"{target_dir.rstrip('/')}/{new_version()}"
+    version = new_version()
+    path = f"{target_dir.rstrip('/')}/{version}"
     cols = [
         _timestamp_text(f.name) if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)) else F.col(f.name)
         for f in df.schema.fields
@@ -84,9 +88,11 @@ def export_csv(df: DataFrame, target_dir: str) -> str:
         .option("encoding", "UTF-8")
         .csv(path)
     )
+    df.sparkSession.range(1).select(F.lit(version)).write.mode("append").text(f"{target_dir.rstrip('/')}/{_COMPLETE}")
     return path
 
 
-def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read files written by export_csv back with the mart's column types."""
-    return read_typed_csv(spark, path, schema, timestamp_format=None)
+def read_exported_csv(spark: SparkSession, target_dir: str, schema: T.StructType) -> DataFrame:
+    """Read the newest complete export in target_dir back with the mart's column types."""
+    newest = spark.read.text(f"{target_dir.rstrip('/')}/{_COMPLETE}").agg(F.max("value")).first()[0]
+    return read_typed_csv(spark, f"{target_dir.rstrip('/')}/{newest}", schema, timestamp_format=None)

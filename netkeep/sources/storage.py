@@ -15,6 +15,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -68,27 +69,57 @@ def ensure_namespace(spark: SparkSession, namespace: str, root: str) -> str:
     return ns
 
 
-def replace_table(spark: SparkSession, df: DataFrame, namespace: str, table: str, root: str) -> str:
-    """Write df as a new version of namespace.table and point the table at it.
+# Catalog property of tables that this module points at versions; it names what they were made from.
+MADE_FROM = "netkeep.made_from"
 
-    Reading the table back gives exactly df's columns and rows, whatever the earlier
-    table looked like. If the columns are the same, readers see the old or the new
-    table at any time; otherwise the catalog entry is made anew. Returns the written
-    location. Earlier versions are left for readers still using them; their retention
-    is the storage owner's policy.
+
+def made_from(spark: SparkSession, namespace: str, table: str) -> str | None:
+    """What a versioned table was made from, as its writer named it; None if there is no such table."""
+    full = f"`{checked_name(namespace)}`.`{checked_name(table)}`"
+    if not spark.catalog.tableExists(full):
+        return None
+    return {r.key: r.value for r in spark.sql(f"show tblproperties {full}").collect()}.get(MADE_FROM)
+
+
+def point_table(spark: SparkSession, namespace: str, table: str, schema: T.StructType, location: str, source: str = "") -> None:
+    """Make namespace.table show the Parquet files at location with the columns of schema.
+
+    A table that an earlier call made with the same columns is switched over, so readers see
+    the old or the new rows at any time. Any other table or view of that name is first taken
+    out of the way, and readers find no table for a moment: an external table leaves the
+    catalog but keeps its files; a view, or a table whose files the catalog owns, gets a new
+    name that ends in its time of replacement.
     """
-    ns = ensure_namespace(spark, namespace, root)
-    t = checked_name(table)
-    location = f"{root}/{ns}.db/{t}/{new_version()}"
-    df.write.mode("errorifexists").parquet(location)
-    full = f"`{ns}`.`{t}`"
-    if spark.catalog.tableExists(f"{ns}.{t}"):
-        if spark.table(full).dtypes == df.dtypes:
+    full = f"`{checked_name(namespace)}`.`{checked_name(table)}`"
+    label = source.replace("\\", "\\\\").replace("'", "\\'")
+    if spark.catalog.tableExists(full):
+        if made_from(spark, namespace, table) is not None and spark.table(full).dtypes == [(f.name, f.dataType.simpleString()) for f in schema]:
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+            spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('{MADE_FROM}' = '{label}')")
             spark.sql(f"REFRESH TABLE {full}")
-            return location
-        spark.sql(f"DROP TABLE {full}")  # an external table: its files stay
-    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
+            return
+        kind = spark.catalog.getTable(full).tableType
+        if kind == "EXTERNAL":
+            spark.sql(f"DROP TABLE {full}")
+        else:
+            aside = f"`{checked_name(namespace)}`.`{table.strip()}_{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}`"
+            spark.sql(f"ALTER {'VIEW' if kind == 'VIEW' else 'TABLE'} {full} RENAME TO {aside}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet LOCATION '{location}' TBLPROPERTIES ('{MADE_FROM}' = '{label}')")
+
+
+def replace_table(spark: SparkSession, df: DataFrame, namespace: str, table: str, root: str, source: str = "") -> str:
+    """Write df as a new version of namespace.table and point the table at it (see point_table).
+
+    Reading the table back gives exactly df's columns and rows, whatever the earlier table
+    looked like. source says what df was made from. Returns the written location. Earlier
+    versions are left for readers still using them; their retention is the storage owner's
+    policy.
+    """
+    ns = ensure_namespace(spark, namespace, root)
+    location = f"{root}/{ns}.db/{checked_name(table)}/{new_version()}"
+    df.write.mode("errorifexists").parquet(location)
+    point_table(spark, ns, table, df.schema, location, source)
     return location
 
 

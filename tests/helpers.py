@@ -113,7 +113,7 @@ def as_bag(rows) -> list:
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list]:
     con = duckdb.connect()
-    for t in TABLES:
+    for t in (*TABLES, "charge_status_changes"):
         con.execute(f"create view {t} as select * from read_parquet('{tables_dir}/{t}.parquet')")
     rel = con.execute(sql)
     return [d[0] for d in rel.description], rel.fetchall()

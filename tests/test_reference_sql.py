@@ -6,7 +6,7 @@ import pytest
 from helpers import assert_same_bag, duck_rows
 
 from netkeep import jobs
-from netkeep.operators import attribution, checks, reports, staging
+from netkeep.operators import attribution, checks, lifecycle, projection, reconcile, reports, staging
 from netkeep.plans import as_of
 
 CASES = {
@@ -30,6 +30,12 @@ CASES = {
     "journal_reference_mismatch": attribution.JOURNAL_REFERENCE_MISMATCH_SQL,
     "orphan_journal_entries": attribution.ORPHAN_JOURNAL_ENTRIES_SQL,
     "implied_fx_rates_monthly": reports.IMPLIED_FX_RATES_MONTHLY_SQL,
+    "project_final_costs": projection.PROJECT_FINAL_COSTS_SQL,
+    "charge_status_transitions": lifecycle.CHARGE_STATUS_TRANSITIONS_SQL,
+    "tenant_addon_retention": lifecycle.TENANT_ADDON_RETENTION_SQL,
+    "reconcile_charge_ledger": reconcile.RECONCILE_CHARGE_LEDGER_SQL,
+    "dispute_exposure_by_tenant": reports.DISPUTE_EXPOSURE_BY_TENANT_SQL,
+    "attribute_orphans_by_journal": reports.ATTRIBUTE_ORPHANS_BY_JOURNAL_SQL,
 }
 
 WRITERS = {
