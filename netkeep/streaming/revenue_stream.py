@@ -7,24 +7,26 @@ dropped, and every micro-batch restates exactly what its rows change.
 Two streaming queries share the landed folder:
 
 * the **event stream** stores each micro-batch's raw rows and its event-mart
-  rows under that batch's id. When a charge's context changes (it lands, or
+  rows as that batch's parts. When a charge's context changes (it lands, or
   its journal entries change), the batches holding events of that charge are
   recomputed from their stored raw rows, so an event first stored as an orphan
   ends with its charge's context;
-* the **charge-state stream** keeps per (charge, event month) partial
-  aggregates in Spark's state store and upserts the changed keys into a
-  bucketed table each batch. From it the monthly mart is rewritten for the
-  months the batch affects (the changed charges' months and the orphan months
-  their events leave or join), and settlement and charge-level alerts are
-  evaluated.
-
-Progress lives in each query's checkpoint; every write a batch makes is
-keyed by the batch id or replaces whole buckets, so a batch replayed after a
-stop or an executor loss leaves the same tables.
+* the **charge-state stream** stores each batch's sums per charge and event
+  month, which add up over batches and are merged from time to time. From them
+  the monthly mart is rewritten for the months the batch affects (the changed
+  charges' months and the orphan months their events leave or join), and
+  settlement and charge-level alerts are evaluated.
+
+Progress lives in each query's checkpoint, and all tables are PartTables: a run
+may stop during any write, and the batch that runs again leaves the same tables.
+A batch's rows are written before the context it saw, so a change of context is
+never noted before the stored rows follow it.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -39,11 +41,9 @@ from netkeep.operators import attribution as AT
 from netkeep.operators import monthly as M
 from netkeep.operators import revenue as R
 from netkeep.operators import staging as ST
-from netkeep.sources.storage import new_version
 from netkeep.sources.tables import Sources
-from netkeep.streaming.store import KeyedStore, path_exists
+from netkeep.streaming.store import MERGED, PART, PartTable
 
-BATCH = "batch_id"
 EVENT_COLUMNS = (
     "balance_transaction_id", "charge_id", "event_at", "charged_at", "event_month", "charge_month",
     "days_since_charge", "event_type", "event_subtype", "flow_direction", "revenue_category", "amount",
@@ -63,30 +63,9 @@ class StreamLayout:
     """Where one pipeline keeps its stored tables and stream checkpoints."""
 
     root: str
-    buckets: int = 64
 
-    @property
-    def landed(self) -> str:
-        return f"{self.root}/landed_activity"
-
-    @property
-    def events(self) -> str:
-        return f"{self.root}/revenue_events"
-
-    @property
-    def monthly(self) -> str:
-        return f"{self.root}/monthly_revenue"
-
-    @property
-    def orphan_index(self) -> str:
-        return f"{self.root}/orphan_charge_batches"
-
-    def context(self, stream: str) -> KeyedStore:
-        return KeyedStore(f"{self.root}/charge_context_{stream}", ("charge_id",), self.buckets)
-
-    @property
-    def state(self) -> KeyedStore:
-        return KeyedStore(f"{self.root}/charge_month_state", ("charge_id", "event_month"), self.buckets)
+    def table(self, name: str) -> PartTable:
+        return PartTable(f"{self.root}/{name}")
 
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/_progress/{stream}"
@@ -97,28 +76,29 @@ def activity_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
     return spark.readStream.schema(S.ACTIVITY).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    """Replace exactly the batch partitions present in df."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
-
-
 def _months_frame(spark: SparkSession, months: list) -> DataFrame:
     schema = T.StructType([T.StructField("recognized_month", T.TimestampNTZType(), True)])
     return spark.createDataFrame([(m,) for m in months], schema)
 
 
-def changed_context(spark: SparkSession, store: KeyedStore, enriched: DataFrame) -> DataFrame:
-    """Charges whose attributed context differs from what the store last saw.
+def latest_context(log: DataFrame) -> DataFrame:
+    """The last context noted for each charge."""
+    last = F.max_by(F.struct(*CONTEXT_COLUMNS), PART)
+    return log.groupBy("charge_id").agg(last.alias("c")).select("c.*")
+
+
+def changed_context(spark: SparkSession, noted: PartTable, enriched: DataFrame) -> DataFrame:
+    """Charges whose attributed context differs from the one noted last.
 
     Compared column by column, null-safely; a charge that left the
     succeeded set comes back with null context columns. ``_known_before``
     tells a charge seen for the first time from one whose context changed.
     """
-    now = enriched.select(*CONTEXT_COLUMNS)
-    if not store.exists(spark):
+    now, log = enriched.select(*CONTEXT_COLUMNS), noted.read(spark)
+    if log is None:
         return now.withColumn(KNOWN_BEFORE, F.lit(False)).withColumn(CHARGED_BEFORE, F.lit(None).cast("timestamp_ntz"))
     # A stored context without a status is one that left the succeeded set: nothing is left to change.
-    prev = store.read(spark).where("charge_status is not null").select(*[F.col(c).alias(f"_p_{c}") for c in CONTEXT_COLUMNS])
+    prev = latest_context(log).where("charge_status is not null").select(*[F.col(c).alias(f"_p_{c}") for c in CONTEXT_COLUMNS])
     j = now.join(prev, F.col("charge_id") == F.col("_p_charge_id"), "full_outer")
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in CONTEXT_COLUMNS])
     return j.where(~same).select(
@@ -129,57 +109,57 @@ def changed_context(spark: SparkSession, store: KeyedStore, enriched: DataFrame)
     )
 
 
+def _note_context(noted: PartTable, changed: DataFrame) -> None:
+    noted.add(changed.select(*CONTEXT_COLUMNS))
+    # Parts are numbered as they are added, and none is written twice.
+    noted.compact(changed.sparkSession, latest_context, before=sys.maxsize)
+
+
 class EventMartStream:
     """Keeps the event mart equal to a full rebuild as rows and charges land."""
 
     def __init__(self, layout: StreamLayout, tables: Sources):
-        self.layout = layout
         self.tables = tables
+        self.layout = layout
+        self.landed, self.events = layout.table("landed_activity"), layout.table("revenue_events")
+        self.orphan_batches, self.noted = layout.table("orphan_charge_batches"), layout.table("charge_context_events")
 
     def _enriched(self, spark: SparkSession) -> DataFrame:
         return AT.enrich_charges(self.tables.raw(spark, "charges"), self.tables.raw(spark, "journal_entries"))
 
     def process(self, batch: DataFrame | None, batch_id: int | None, spark: SparkSession | None = None) -> None:
         spark = spark or batch.sparkSession
-        lay = self.layout
         if batch is not None:
-            _write_partitions(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), lay.landed)
-        if not path_exists(spark, lay.landed):
+            self.landed.replace(batch.withColumn(PART, F.lit(batch_id).cast("long")), [batch_id])
+        landed = self.landed.read(spark)
+        if landed is None:
             return
         enriched = self._enriched(spark)
-        store = lay.context("events")
-        changed = changed_context(spark, store, enriched).checkpoint(eager=True)
+        changed = changed_context(spark, self.noted, enriched).checkpoint(eager=True)
         any_changed = not changed.isEmpty()
-        landed = spark.read.parquet(lay.landed)
         affected: set = set()
         if any_changed:
             # A charge seen for the first time can only have stored events that
-            # were orphans, which the small orphan index lists per batch; only a
-            # known charge whose context changed needs the landed rows searched.
+            # were orphans, which a small index lists per batch; only a known
+            # charge whose context changed needs the landed rows searched.
             first_seen = changed.where(~F.col(KNOWN_BEFORE)).select("charge_id")
             revised = changed.where(F.col(KNOWN_BEFORE)).select("charge_id")
-            if path_exists(spark, lay.orphan_index):
-                idx = spark.read.parquet(lay.orphan_index)
-                affected |= {r[0] for r in idx.join(first_seen, "charge_id", "left_semi").select(BATCH).distinct().collect()}
-            if not revised.isEmpty():
-                affected |= {
-                    r[0] for r in landed.select(BATCH, "charge_id").join(revised, "charge_id", "left_semi").select(BATCH).distinct().collect()
-                }
-        affected.discard(batch_id)
-        redo = sorted(affected) + ([batch_id] if batch_id is not None else [])
+            searched = [(self.orphan_batches.read(spark), first_seen)]
+            searched += [] if revised.isEmpty() else [(landed, revised)]
+            for rows, charges in searched:
+                if rows is not None:
+                    hits = rows.select(PART, "charge_id").join(charges, "charge_id", "left_semi")
+                    affected |= {r[0] for r in hits.select(PART).distinct().collect()}
+        redo = sorted(affected | ({batch_id} if batch_id is not None else set()))
         if redo:
-            rows = landed.where(F.col(BATCH).isin(redo))
-            staged = ST.stage_activity(rows, carry=(BATCH,))
-            events = R.revenue_events(AT.classify_activity(staged, enriched, carry=(BATCH,)), carry=(BATCH,))
-            _write_partitions(events, lay.events)
-            stored = spark.read.parquet(lay.events).where(F.col(BATCH).isin(redo))
-            # One null row per rewritten batch keeps every index partition non-empty,
-            # so rewriting it always replaces the previous contents.
-            markers = spark.createDataFrame([(None, b) for b in redo], f"charge_id string, {BATCH} long")
-            index = stored.where(F.col("is_orphan_activity")).select("charge_id", BATCH).distinct().unionByName(markers)
-            _write_partitions(index, lay.orphan_index)
+            staged = ST.stage_activity(self.landed.read(spark, redo) or landed.limit(0), carry=(PART,))
+            events = R.revenue_events(AT.classify_activity(staged, enriched, carry=(PART,)), carry=(PART,))
+            self.events.replace(events, redo)
+            stored = self.events.read(spark, redo)
+            if stored is not None:
+                self.orphan_batches.replace(stored.where("is_orphan_activity").select("charge_id", PART).distinct(), redo)
         if any_changed:
-            store.upsert(changed.drop(KNOWN_BEFORE, CHARGED_BEFORE))
+            _note_context(self.noted, changed)
 
     def start(self, spark: SparkSession, landing: str, files_per_batch: int = 1):
         return (
@@ -191,7 +171,7 @@ class EventMartStream:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.layout.events).select(*EVENT_COLUMNS)
+        return self.events.read(spark).select(*EVENT_COLUMNS)
 
 
 def charge_month_partials(activity: DataFrame) -> DataFrame:
@@ -209,10 +189,10 @@ def charge_month_partials(activity: DataFrame) -> DataFrame:
     )
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Per-charge totals in the shape ``charge_pnl_from_totals`` expects."""
-    return partials.where(F.col("charge_id").isNotNull()).groupBy("charge_id").agg(
-        *[as_money(F.sum(c)).alias(c) for c in R.COMPONENT_COLUMNS],
+def _added(keys: list[str], *sums: str) -> Callable[[DataFrame], DataFrame]:
+    """Adds up partial sums by keys."""
+    return lambda df: df.groupBy(*keys).agg(
+        *[as_money(F.sum(c)).alias(c) for c in (*R.COMPONENT_COLUMNS, *sums)],
         F.sum("_transfer_events").alias("_transfer_events"),
         F.min("_first_transfer_date").alias("_first_transfer_date"),
         F.sum("event_count").cast("long").alias("event_count"),
@@ -220,19 +200,29 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+merge_months = _added(["charge_id", "event_month"], "amount_total")
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Per-charge totals in the shape ``charge_pnl_from_totals`` expects."""
+    return _added(["charge_id"])(partials.where(F.col("charge_id").isNotNull()))
+
+
 class ChargeStateStream:
-    """Per-charge state in the state store; monthly mart rewritten per affected month."""
+    """Sums per charge and month, added up over batches; monthly mart rewritten per affected month."""
 
     def __init__(self, layout: StreamLayout, tables: Sources):
-        self.layout = layout
         self.tables = tables
+        self.layout = layout
+        self.sums, self.months = layout.table("charge_month_sums"), layout.table("monthly_revenue")
+        self.noted = layout.table("charge_context_state")
 
     def enriched(self, spark: SparkSession) -> DataFrame:
         return AT.enrich_charges(self.tables.raw(spark, "charges"), self.tables.raw(spark, "journal_entries"))
 
     def monthly_for(self, spark: SparkSession, months: DataFrame, enriched: DataFrame) -> DataFrame:
         """Monthly rows of the given months, recomputed from stored state."""
-        st = self.layout.state.read(spark)
+        st = self.sums.read(spark)
         m = F.broadcast(months)
         enr = enriched.join(m, month_start("charged_at") == F.col("recognized_month"), "left_semi")
         totals = merge_partials(st.join(enr.select("charge_id"), "charge_id", "left_semi"))
@@ -249,18 +239,19 @@ class ChargeStateStream:
         )
         return attributed.unionByName(orphans)
 
-    def process(self, updates: DataFrame | None, batch_id: int | None, spark: SparkSession | None = None) -> None:
-        spark = spark or updates.sparkSession
-        lay = self.layout
-        if updates is not None:
-            lay.state.upsert(updates)
-        if not lay.state.exists(spark):
+    def process(self, batch: DataFrame | None, batch_id: int | None, spark: SparkSession | None = None) -> None:
+        spark = spark or batch.sparkSession
+        updates = None
+        if batch is not None:
+            self.sums.replace(charge_month_partials(batch).withColumn(PART, F.lit(batch_id).cast("long")), [batch_id])
+            self.sums.compact(spark, merge_months, before=batch_id)
+            updates = self.sums.read(spark, [batch_id])
+        st = self.sums.read(spark)
+        if st is None:
             return
         enriched = self.enriched(spark)
-        store = lay.context("state")
-        changed = changed_context(spark, store, enriched).checkpoint(eager=True)
+        changed = changed_context(spark, self.noted, enriched).checkpoint(eager=True)
         any_changed = not changed.isEmpty()
-        st = lay.state.read(spark)
         month_sets = []
         if any_changed:
             month_sets += [
@@ -283,31 +274,27 @@ class ChargeStateStream:
         )
         if months:
             mf = _months_frame(spark, months)
-            fresh = self.monthly_for(spark, mf, enriched)
-            if path_exists(spark, lay.monthly):
-                kept = spark.read.parquet(lay.monthly).join(F.broadcast(mf), "recognized_month", "left_anti")
-                table = kept.unionByName(fresh)
-            else:
-                table = fresh
-            table.select(*M.MONTHLY_COLUMNS).coalesce(1).checkpoint(eager=True).write.mode("overwrite").parquet(lay.monthly)
+            fresh, earlier = self.monthly_for(spark, mf, enriched), self.months.read(spark)
+            if earlier is not None:
+                fresh = fresh.unionByName(earlier.drop(PART).join(F.broadcast(mf), "recognized_month", "left_anti"))
+            self.months.replace(fresh.withColumn(PART, F.lit(MERGED).cast("long")), [MERGED])
         if any_changed:
-            store.upsert(changed.drop(KNOWN_BEFORE, CHARGED_BEFORE))
+            _note_context(self.noted, changed)
 
     def start(self, spark: SparkSession, landing: str, files_per_batch: int = 1):
         return (
-            charge_month_partials(activity_stream(spark, landing, files_per_batch))
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda df, bid: self.process(df, bid))
+            activity_stream(spark, landing, files_per_batch)
+            .writeStream.foreachBatch(lambda df, bid: self.process(df, bid))
             .option("checkpointLocation", self.layout.checkpoint("state"))
             .trigger(availableNow=True)
             .start()
         )
 
     def monthly(self, spark: SparkSession) -> DataFrame:
-        return M.order_monthly(spark.read.parquet(self.layout.monthly).select(*M.MONTHLY_COLUMNS))
+        return M.order_monthly(self.months.read(spark).select(*M.MONTHLY_COLUMNS))
 
     def settlement(self, spark: SparkSession) -> DataFrame:
-        totals = merge_partials(self.layout.state.read(spark))
+        totals = merge_partials(self.sums.read(spark))
         ch = AT.succeeded(self.tables.raw(spark, "charges")).select("charge_id", "created_at")
         return totals.join(ch, "charge_id", "inner").select(
             "charge_id",
@@ -316,7 +303,7 @@ class ChargeStateStream:
         )
 
     def pnl(self, spark: SparkSession) -> DataFrame:
-        return R.charge_pnl_from_totals(merge_partials(self.layout.state.read(spark)), self.enriched(spark))
+        return R.charge_pnl_from_totals(merge_partials(self.sums.read(spark)), self.enriched(spark))
 
 
 def run_to_end(query) -> None:
@@ -365,6 +352,7 @@ def stream_quality_alerts(spark: SparkSession, landing: str, tables_dir: str, ro
     events = stream_revenue_events(spark, landing, tables_dir, root, files_per_batch)
     cs = stream_charge_state(spark, landing, tables_dir, root, files_per_batch)
     alerts = A.quality_alerts(events, cs.pnl(spark), cs.enriched(spark))
-    path = f"{root}/quality_alerts/{new_version()}"
-    alerts.write.mode("errorifexists").parquet(path)
-    return A.order_alerts(spark.read.parquet(path).select(*A.ALERT_COLUMNS))
+    feed = cs.layout.table("quality_alerts")
+    feed.replace(alerts.withColumn(PART, F.lit(MERGED).cast("long")), [MERGED])
+    stored = feed.read(spark)
+    return A.order_alerts((alerts if stored is None else stored).select(*A.ALERT_COLUMNS))

@@ -1,65 +1,69 @@
-"""Keyed tables that micro-batches update in place, bucket by bucket.
-
-A ``KeyedStore`` is a Parquet table partitioned by a hash bucket of its key.
-An upsert rewrites only the buckets its rows fall in: the bucket's current
-rows minus the updated keys, plus the updates. The merged rows are
-checkpointed (materialised in the session's checkpoint folder) before the
-buckets are overwritten, so the write never reads what it replaces.
-Re-applying the same updates leaves the same table, which makes a replayed
-micro-batch harmless.
+"""Tables that micro-batches write in parts and that a stop never leaves half-written.
+
+A part is what one micro-batch contributes. Writing never touches earlier files: the new
+parts go to a new folder, and once they are complete one small file lists them. Readers take
+each part from the newest folder listed for it. A run that stops during a write has listed
+nothing, so readers still see the earlier parts, and the batch that runs again replaces its
+own part instead of adding to it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+from netkeep.sources.storage import new_version
+
+PART = "part_id"
+# The part that holds what compaction has merged.
+MERGED = -1
+_LISTED = "version long, part_id long, folder string"
 
 
 @dataclass(frozen=True)
-class KeyedStore:
+class PartTable:
     path: str
-    keys: tuple[str, ...]
-    buckets: int = 64
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def exists(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current rows (without the bucket column)."""
-        return spark.read.parquet(self.path).drop(BUCKET)
-
-    def upsert(self, updates: DataFrame) -> None:
-        """Replace the rows of the updated keys (null keys compare equal)."""
-        spark = updates.sparkSession
-        upd = updates.withColumn(BUCKET, self._bucket())
-        touched = sorted(r[0] for r in upd.select(BUCKET).distinct().collect())
-        if not touched:
-            return
-        if self.exists(spark):
-            old = spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched))
-            u = upd.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys])
-            cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_u_{k}")) for k in self.keys])
-            merged = old.join(u, cond, "left_anti").unionByName(upd.select(*old.columns))
-        else:
-            merged = upd
-        merged = merged.repartition(BUCKET).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+
+    def _current(self, spark: SparkSession) -> tuple[int, dict[int, str | None]]:
+        """The last version listed, and each part's folder; None for a part without rows."""
+        if not path_exists(spark, f"{self.path}/complete"):
+            return 0, {}
+        listed = spark.read.schema(_LISTED).json(f"{self.path}/complete")
+        newest = listed.groupBy(PART).agg(F.max(F.struct("version", "folder")).alias("last")).collect()
+        return max(r.last.version for r in newest), {r.part_id: r.last.folder for r in newest}
+
+    def replace(self, df: DataFrame, parts: list[int]) -> None:
+        """Make df the rows of the given parts, all at once. df tells its rows' parts in part_id."""
+        spark, folder = df.sparkSession, f"{self.path}/{new_version()}"
+        df.withColumn("_folder", F.col(PART)).write.partitionBy("_folder").parquet(folder)
+        filled = {r[0] for r in spark.read.schema(df.schema).parquet(folder).select(PART).distinct().collect()}
+        version = self._current(spark)[0] + 1
+        rows = [(version, p, f"{folder}/_folder={p}" if p in filled else None) for p in parts]
+        spark.createDataFrame(rows, _LISTED).coalesce(1).write.mode("append").json(f"{self.path}/complete")
+
+    def read(self, spark: SparkSession, parts: list[int] | None = None) -> DataFrame | None:
+        """The rows of the given parts (default: all) with their part_id; None if there are none."""
+        folders = [f for p, f in self._current(spark)[1].items() if f and (parts is None or p in parts)]
+        return spark.read.parquet(*sorted(folders)) if folders else None
+
+    def add(self, df: DataFrame) -> None:
+        """Append df as a part of its own, numbered after all earlier ones."""
+        part = max([MERGED, *self._current(df.sparkSession)[1]]) + 1
+        self.replace(df.withColumn(PART, F.lit(part).cast("long")), [part])
+
+    def compact(self, spark: SparkSession, merge: Callable[[DataFrame], DataFrame], before: int, most: int = 16) -> None:
+        """Merge the parts below a number into one if there are more than most of them.
+
+        A part must not be written again once it is merged, so before is at most the number of
+        the batch that runs: earlier ones have been committed.
+        """
+        old = [p for p, folder in self._current(spark)[1].items() if folder and p < before]
+        if len(old) > most:
+            merged = merge(self.read(spark, old)).withColumn(PART, F.lit(MERGED).cast("long"))
+            self.replace(merged, sorted({MERGED, *old}))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -10,7 +10,10 @@ from __future__ import annotations
 from helpers import as_bag, charge, event, frames, journal
 
 from netkeep.plans.marts import Layers
+from netkeep.sources.storage import new_version
+from netkeep.sources.tables import Sources
 from netkeep.streaming import revenue_stream as RS
+from netkeep.streaming.store import PartTable
 
 CHARGES_EARLY = [
     charge("A", "2024-01-10 09:00", 100, 70),
@@ -82,3 +85,44 @@ def test_streams_match_full_rebuild(spark, scratch):
     # A run with nothing new leaves the stored marts as they are.
     again = RS.stream_revenue_events(spark, f"{landing}/*", tables, root)
     assert as_bag(again.collect()) == as_bag(events.collect())
+
+
+def test_a_stop_during_any_write_leaves_the_result_of_a_full_rebuild(spark, scratch, monkeypatch):
+    tables = f"{scratch}/tables"
+    ch_early, _, jr = frames(spark, CHARGES_EARLY, [], JOURNAL)
+    _write_table(ch_early, f"{tables}/charges.parquet", "errorifexists")
+    _write_table(jr, f"{tables}/journal_entries.parquet", "errorifexists")
+    layout, sources, whole, stopped = RS.StreamLayout(f"{scratch}/state"), Sources(tables), PartTable.replace, set()
+
+    class Stopped(Exception):
+        pass
+
+    def cut_off(table, df, parts):
+        """In the second batch, each table's first write stops after its files, before they are listed."""
+        if step == 1 and table.path not in stopped:
+            stopped.add(table.path)
+            df.limit(1).write.parquet(f"{table.path}/{new_version()}")
+            raise Stopped
+        whole(table, df, parts)
+
+    monkeypatch.setattr(PartTable, "replace", cut_off)
+    for step, rows in enumerate([WAVES[0] + WAVES[1], WAVES[2]]):
+        if step == 1:
+            _write_table(frames(spark, CHARGES_LATE, [], [])[0], f"{tables}/charges.parquet", "append")
+        for stream in (RS.EventMartStream(layout, sources), RS.ChargeStateStream(layout, sources)):
+            while True:
+                try:
+                    stream.process(frames(spark, [], rows, [])[1], step)
+                    break
+                except Stopped:
+                    pass
+    assert len(stopped) == 7
+    full = Layers(*frames(spark, CHARGES_EARLY + CHARGES_LATE, [r for w in WAVES for r in w], JOURNAL))
+    assert as_bag(RS.EventMartStream(layout, sources).read(spark).collect()) == as_bag(full.events.collect())
+    state = RS.ChargeStateStream(layout, sources)
+    assert as_bag(state.monthly(spark).collect()) == as_bag(full.monthly.collect())
+    # A batch that runs once more, and merging its sums with others, change nothing.
+    monkeypatch.setattr(PartTable, "replace", whole)
+    state.process(frames(spark, [], WAVES[2], [])[1], 1)
+    state.sums.compact(spark, RS.merge_months, before=2, most=1)
+    assert as_bag(state.pnl(spark).collect()) == as_bag(full.pnl.collect())
