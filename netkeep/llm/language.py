@@ -9,6 +9,7 @@ quoted sentence does. A document's language is the one that covers most of its l
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,10 +32,12 @@ SWITCH_PENALTY = 20.0
 # Share of a language's letters that makes a script one of its own.
 SCRIPT_SHARE = 0.01
 _LETTERS_AT_ONCE = 2_000_000
-_PLANES = 0x20000  # letters beyond are CJK ideographs, without case
+_WORDS_AT_ONCE = 100_000
+_PLANES = 0x40000  # there are no letters beyond
 
 
-def _tables() -> tuple[np.ndarray, np.ndarray]:
+@functools.cache
+def _lower_letters() -> np.ndarray:
     """Lower-case code point of each character, zero for all that aren't letters."""
     lower = np.zeros(_PLANES, np.uint32)
     for c in range(_PLANES):
@@ -57,12 +60,12 @@ class _Letters:
 
 class _Reader:
     def __init__(self):
-        self.lower = _tables()
+        self.lower = _lower_letters()
 
     def read(self, texts: list[str]) -> _Letters:
         """Texts are kept apart by a character that is no letter; places count from each text's start."""
         points = np.frombuffer("\n".join(texts).encode("utf-32-le", "surrogatepass") + bytes(4), np.uint32)
-        letters = np.where(points < _PLANES, self.lower[np.minimum(points, _PLANES - 1)], points)
+        letters = self.lower[np.minimum(points, _PLANES - 1)]
         at = np.flatnonzero(letters)
         own = letters[at]
         before = np.where(at > 0, letters[at - 1], 0).astype(np.uint32)
@@ -131,6 +134,16 @@ def _parts(texts: list[str]) -> Iterator[list[str]]:
         yield part
 
 
+def _word_scores(letters: _Letters, triples: np.ndarray) -> np.ndarray:
+    """Sum of each word's triples per language; letters are looked up some words at a time, so a long text needs little memory."""
+    starts, scores = letters.word_starts, []
+    for a in range(0, len(starts), _WORDS_AT_ONCE):
+        own = starts[a : a + _WORDS_AT_ONCE]
+        end = starts[a + _WORDS_AT_ONCE] if a + _WORDS_AT_ONCE < len(starts) else len(letters.triples)
+        scores.append(np.add.reduceat(triples[letters.triples[own[0] : end]], own - own[0], axis=0))
+    return np.concatenate(scores)
+
+
 def _best_sequence(scores: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Language of each word on the most likely path through each text; all texts take a step at once."""
     starts = np.cumsum(words) - words
@@ -173,7 +186,7 @@ def label(text: Column, model: Model) -> Column:
         letters = reader.read(texts)
         if not len(letters.word_starts) or not model.languages:
             return [{"lang": "und", "score": 0.0, "spans": []} for _ in texts]
-        scores = np.add.reduceat(model.triples[letters.triples], letters.word_starts, axis=0)
+        scores = _word_scores(letters, model.triples)
         candidates = model.scripts[letters.scripts]
         scores[~candidates & candidates.any(1, keepdims=True)] = -1e4
         scores[~candidates.any(1)] = 0

@@ -127,15 +127,17 @@ def _templates(docs: DataFrame, text: str, lines: DataFrame, min_documents: int)
 
 
 def drop_recurring_lines(
-    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_documents: int = MIN_DOCUMENTS
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_documents: int = MIN_DOCUMENTS,
+    counted: str | None = "n_dropped",
 ) -> DataFrame:
-    """docs with recurring lines taken out of the text; an added n_dropped (long) counts them.
+    """docs with recurring lines taken out of the text; a column named by counted (long) tells how many.
 
     A template recurs if at least min_documents documents have it, a long line also if two have
     exact copies. All of its lines stay in the
     document with the smallest doc_id (null before all others). Rows that are equal in every column are one document
     here and keep the same text. Null texts stay null, lines of fewer than four tokens (or 64 bytes) stay, and a
-    document may end up with an empty text. All columns and rows of docs are returned.
+    document may end up with an empty text. All columns and rows of docs are returned; the count takes the
+    place of an own column of its name, and is left out if counted is None.
     """
     marked = docs.select(F.struct(F.col(doc_id).alias("id"), row_hash(docs).alias("hash")).alias("doc"), _line_hashes(F.col(text)).alias("lines"))
     lines = marked.select("doc", F.posexplode_outer("lines").alias("number", "hashes")).select("doc", "number", "hashes.*")
@@ -160,5 +162,6 @@ def drop_recurring_lines(
     rest = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
         F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
     )
-    names = [F.col(f"row.`{c}`") if c != text else rest.alias(c) for c in docs.columns]
-    return held.select(*names, F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+    names = [F.col(f"row.`{c}`") if c != text else rest.alias(c) for c in docs.columns if c != counted]
+    count = [F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias(counted)] if counted else []
+    return held.select(*names, *count)

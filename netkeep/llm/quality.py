@@ -27,8 +27,11 @@ _SPACE = r"[\x09-\x0D\x20]+"
 # Share of the peers that the estimates rest on, and steps that re-select them.
 CORE_SHARE = 0.75
 STEPS = 4
-# Fewer peers than this don't give a covariance: they are pooled, by language first.
+# Fewer peers than this are pooled by language, then compared with all documents.
 MIN_PEERS = 200
+_ALL = 0
+# What a language's usual word length weighs against a document's own, in documents: the median of a few says little.
+STEADY_DOCUMENTS = 20
 # Quantiles of the chi-squared distribution with one degree of freedom per feature: a document
 # is rejected beyond the 99.9 % one, and the median puts the scale of the distances right.
 CUT_OFF = 16.27
@@ -144,58 +147,68 @@ def outlier_distances(rows: DataFrame, id_column: str) -> DataFrame:
     """(id_column, distance) for rows of text_statistics with id_column, lang and source.
 
     Peers are the rows of a language and source (null is a value like others). Too small
-    groups are pooled by language, then all together; what is then still too small has
-    distance null.
+    groups are pooled by language; what is then still too small is compared with all rows.
     """
     sizes = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
     by_lang = sizes.groupBy("lang").agg(F.sum(F.when(F.col("n") < MIN_PEERS, F.col("n"))).alias("pooled"))
-    lengths = rows.groupBy("lang").agg(F.percentile_approx(F.col("word_chars") / F.col("n_words"), 0.5).alias("word_length"))
-    by_lang = by_lang.alias("b").join(lengths.alias("w"), F.col("b.lang").eqNullSafe(F.col("w.lang"))).select("b.*", "word_length")
+    own_length = F.col("word_chars") / F.col("n_words")
+    lengths = rows.groupBy("lang").agg(F.percentile_approx(own_length, 0.5).alias("word_length"), F.count("*").alias("n_lang"))
+    by_lang = by_lang.alias("b").join(lengths.alias("w"), F.col("b.lang").eqNullSafe(F.col("w.lang"))).select("b.*", "word_length", "n_lang")
     groups = sizes.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")), "left").select(
         F.col("s.lang").alias("g_lang"),
         F.col("s.source").alias("g_source"),
         F.when(F.col("n") >= MIN_PEERS, F.xxhash64(F.lit(2), F.col("s.lang").isNull(), "s.lang", "s.source"))
         .when(F.col("pooled") >= MIN_PEERS, F.xxhash64(F.lit(1), F.col("s.lang").isNull(), "s.lang"))
-        .otherwise(F.lit(0).cast("long"))
+        .otherwise(F.lit(_ALL))
         .alias("peers"),
         "word_length",
+        (F.col("n_lang") / (F.col("n_lang") + STEADY_DOCUMENTS)).alias("weight"),
     )
     joined = rows.join(
         sized(groups, "quality_peers"), F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source"))
     )
-    rows = stored(joined.select(id_column, "peers", _features(F.col("word_length")).alias("x")), "quality_vectors")
+    usual = F.pow("word_length", "weight") * F.pow(own_length, 1 - F.col("weight"))
+    rows = stored(joined.select(id_column, "peers", _features(usual).alias("x")), "quality_vectors")
+    # Rows that a group's estimates rest on: its own, or all of them.
+    members = rows.select("peers", "x")
+    if not rows.where(F.col("peers") == _ALL).isEmpty():
+        members = members.union(rows.where(F.col("peers") != _ALL).select(F.lit(_ALL), "x"))
 
     n = range(len(FEATURES))
     x = [F.get("x", F.lit(i)) for i in n]
-    medians = rows.groupBy("peers").agg(F.array(*[F.percentile_approx(v, 0.5) for v in x]).alias("means"), F.count("*").alias("n"))
-    # The first core are the rows nearest the medians, each statistic in units of its floor.
-    start = medians.where(F.col("n") >= MIN_PEERS).select(
-        "peers", "means", F.lit(1.0).alias("scale"),
+    factor = {(i, j): F.col(f"l_{i}_{j}") for i in n for j in range(i + 1)}
+    moments = [F.array(*[F.avg(v) for v in x]).alias("means"), *[F.covar_pop(x[i], x[j]).alias(f"c_{i}_{j}") for i, j in combinations_with_replacement(n, 2)]]
+    # The search for the core starts twice: from the rows nearest the medians, each statistic
+    # in units of its floor, and from those nearest the mean under the covariance of all.
+    medians = members.groupBy("peers").agg(F.array(*[F.percentile_approx(v, 0.5) for v in x]).alias("means")).select(
+        "peers", F.lit(0).alias("start"), "means",
         *[F.lit(floor if i == j else 0.0).alias(f"l_{i}_{j}") for i, floor in enumerate(FEATURES.values()) for j in range(i + 1)],
     )
-    factor = {(i, j): F.col(f"l_{i}_{j}") for i in n for j in range(i + 1)}
-    estimates = sized(start, "quality_estimates")
+    plain = _factor(members.groupBy("peers").agg(*moments)).withColumn("start", F.lit(1)).select(*medians.columns)
+    estimates = sized(medians.union(plain), "quality_estimates")
     for _ in range(STEPS):
-        near = rows.join(estimates, "peers").select("peers", "x", _distance(F.col("means"), factor).alias("d"))
-        limits = near.groupBy("peers").agg(F.percentile_approx("d", CORE_SHARE).alias("limit"))
-        core = near.join(sized(limits, "quality_limits"), "peers").where("d <= limit")
-        moments = core.groupBy("peers").agg(
-            F.array(*[F.avg(v) for v in x]).alias("means"),
-            *[F.covar_pop(x[i], x[j]).alias(f"c_{i}_{j}") for i, j in combinations_with_replacement(n, 2)],
-        )
-        estimates = sized(_factor(moments), "quality_estimates")
-    far = rows.join(estimates, "peers", "left").select(id_column, "peers", _distance(F.col("means"), factor).alias("d"))
+        near = members.join(estimates, "peers").select("peers", "start", "x", _distance(F.col("means"), factor).alias("d"))
+        limits = near.groupBy("peers", "start").agg(F.percentile_approx("d", CORE_SHARE).alias("limit"))
+        core = near.join(sized(limits, "quality_limits"), ["peers", "start"]).where("d <= limit")
+        estimates = sized(_factor(core.groupBy("peers", "start").agg(*moments)), "quality_estimates")
+    # Of the two cores, the one whose covariance has the smaller determinant counts.
+    log_determinant = sum((F.log(factor[i, i]) for i in n), F.lit(0.0))
+    columns = ["means", *[f"l_{i}_{j}" for i, j in factor]]
+    best = estimates.groupBy("peers").agg(F.min_by(F.struct(*columns), F.struct(log_determinant, "start")).alias("best")).select("peers", "best.*")
+    best = sized(best, "quality_estimates")
     # A core understates the spread; the median distance of all peers puts it right.
-    scale = far.groupBy("peers").agg(F.greatest(F.percentile_approx("d", 0.5) / _CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
-    return far.join(sized(scale, "quality_scale"), "peers").select(id_column, (F.col("d") / F.col("scale")).alias("distance"))
+    scale = members.join(best, "peers").groupBy("peers").agg(
+        F.greatest(F.percentile_approx(_distance(F.col("means"), factor), 0.5) / _CHI2_MEDIAN, F.lit(1.0)).alias("scale")
+    )
+    final = sized(best.join(scale, "peers"), "quality_scale")
+    return rows.join(final, "peers").select(id_column, (_distance(F.col("means"), factor) / F.col("scale")).alias("distance"))
 
 
 def judge(docs: DataFrame, keep: list[str], text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """For every row of docs: the columns in keep, its statistics, base_failed, distance and kept.
 
     kept is false if the fixed rules reject the document or its distance from its peers is
-    beyond the cut-off. distance is null where the fixed rules reject, or where there are
-    too few peers to tell; the latter are kept. Repeated rows are judged each.
+    beyond the cut-off. distance is null where the fixed rules reject. Repeated rows are judged each.
     """
     marked = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in keep]).alias("given"), F.col(lang).cast("string").alias("lang"),

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netkeep.llm import (
-    bpe, decontaminate, fill_in_middle, language, line_templates, packed_ids, quality, secrets, sharding, simhash, token_counts, url_filter
+    bpe, decontaminate, fill_in_middle, language, line_templates, packed_ids, quality, secrets, sharding, simhash, url_filter
 )
 from netkeep.llm.words import default_vocabulary
-from netkeep.sources.storage import new_version, shared_root
 
 END_OF_DOCUMENT = 2
 SHARDS = 8
@@ -75,19 +74,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def corpus_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Token totals of the corpus by source, language and tokenizer version, built up from one batch of inserts."""
-    store = f"{shared_root(spark)}/token_counts/{new_version()}"
-    token_counts.commit(token_counts.signed(_table(spark, sf_dir, "documents"), 1, default_vocabulary()), store, "documents")
-    return token_counts.totals(spark, store)
-
-
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Credentials found in every document, counted by kind, with their places."""
+    """Credentials found in every document with their places; the base kinds are counted one by one."""
     found = _table(spark, sf_dir, "documents").select("doc_id", secrets.scan(F.col("text")).alias("found"))
+    base = F.filter("found", lambda s: s["kind"].isin(*[r.kind for r in secrets.BASE_RULES]))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        "doc_id", *[count(r.kind) for r in secrets.RULES], F.sha2(_spans(F.col("found")), 256).alias("base_sha256"), _spans(F.col("found")).alias("spans")
+        "doc_id", *[count(r.kind) for r in secrets.BASE_RULES], F.sha2(_spans(base), 256).alias("base_sha256"), _spans(F.col("found")).alias("spans")
     )
 
 

@@ -7,19 +7,26 @@ from pyspark.sql import functions as F
 
 from netkeep.sources.storage import stored
 
-# A table is broadcast only after it is written and counted, up to this many rows.
+# A table is broadcast only after it is written, up to this many rows and bytes of files.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 16 * 2**20
 
 
 def row_hash(df: DataFrame) -> Column:
-    """A 64-bit hash of all columns: the same for rows that are equal everywhere."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    """A 64-bit hash of all columns: the same for rows that are equal everywhere.
+
+    Maps can't be hashed and count as their JSON text.
+    """
+    text = lambda f: F.to_json(F.struct(F.col(f"`{f.name}`").alias("value")))
+    return F.xxhash64(*[text(f) if "map<" in f.dataType.simpleString() else F.col(f"`{f.name}`") for f in df.schema])
 
 
 def sized(df: DataFrame, label: str, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """df written to the shared folder, marked for broadcast if it has at most max_rows rows."""
+    """df written to the shared folder, marked for broadcast if it has at most max_rows rows and is small."""
     table = stored(df, label)
-    return F.broadcast(table) if table.count() <= max_rows else table
+    files = table.groupBy("_metadata.file_path").agg(F.count("*").alias("rows"), F.max("_metadata.file_size").alias("bytes"))
+    size = files.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")).first()
+    return F.broadcast(table) if size.rows <= max_rows and size.bytes <= BROADCAST_BYTES else table
 
 
 def without(docs: DataFrame, hashes: DataFrame, label: str) -> DataFrame:

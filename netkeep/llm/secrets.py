@@ -34,11 +34,20 @@ class Rule:
 
 
 # Formats of credentials: assignments to a telling name, access key ids, and hexadecimal keys.
-RULES = (
+BASE_RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}", 16),
     Rule("hex", r"[0-9a-f]{32,}", 32),
 )
+# Formats that name their issuer, and private keys from their header to the end of the encoded part.
+RULES = (
+    *BASE_RULES,
+    Rule("forge", r"gh[pousr]_[A-Za-z0-9]+", 40),
+    Rule("chat", r"xox[abprs]-[A-Za-z0-9-]+", 24),
+    Rule("maps", r"AIza[A-Za-z0-9_-]+", 39),
+    Rule("payment", r"[rs]k_live_[A-Za-z0-9]+", 24),
+    Rule("private", r"-----BEGIN ((RSA|DSA|EC|OPENSSH|ENCRYPTED) )?PRIVATE KEY-----([A-Za-z0-9+/=\r\n]+)", 64),
+)
 
 
 class _Steps:
@@ -238,7 +247,11 @@ class Scanner:
             if span >= self.rules[k].min_length:
                 found.append((start, k, end))
         if not text.isascii():
-            found = [(len(data[:a].decode()), k, len(data[:b].decode())) for a, k, b in found]
+            at, before, points = 0, 0, {}
+            for place in sorted({p for a, _, b in found for p in (a, b)}):
+                before += len(data[at:place].decode())
+                at, points[place] = place, before
+            found = [(points[a], k, points[b]) for a, k, b in found]
         return [(self.rules[k].kind, a, b) for a, k, b in sorted(found)]
 
     def _start_of(self, k: int, data: bytes, after: int, end: int) -> int:

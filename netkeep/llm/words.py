@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import unicodedata
 from collections.abc import Callable, Iterable
 
@@ -23,10 +24,10 @@ _SIMPLE = range(_FIRST_COMBINING_MARK)
 _LETTERS = "".join(re.escape(chr(c)) for c in _SIMPLE if unicodedata.category(chr(c))[0] == "L")
 _NUMBERS = "".join(re.escape(chr(c)) for c in _SIMPLE if unicodedata.category(chr(c))[0] == "N")
 _SPACES = "\t-\r \x85\xa0"
-_BEYOND_SIMPLE = re.compile(f"[^\x00-{chr(_FIRST_COMBINING_MARK - 1)}]")
+# Some letters below it have lower-case forms beyond it.
+_EXPANDS = "".join(chr(c) for c in _SIMPLE if max(map(ord, chr(c).lower())) >= _FIRST_COMBINING_MARK)
+_BEYOND_SIMPLE = re.compile(f"[{_EXPANDS}{chr(_FIRST_COMBINING_MARK)}-{chr(sys.maxunicode)}]")
 _SIMPLE_WORD = re.compile(f"[{_LETTERS}]+|[{_NUMBERS}]|'(?:s|t|re|ve|m|ll|d)|[^{_SPACES}{_LETTERS}{_NUMBERS}]+")
-# U+0130 lower-cases to a letter followed by a combining mark.
-_EXPANDS = "İ"
 
 
 def default_vocabulary() -> str:
@@ -55,7 +56,7 @@ class WordSplitter:
         return [w for k, part in enumerate(parts) for w in ([part] if k % 2 else self._words(part))]
 
     def _words(self, text: str) -> list[str]:
-        if text.isascii() or not (_BEYOND_SIMPLE.search(text) or _EXPANDS in text):
+        if text.isascii() or not _BEYOND_SIMPLE.search(text):
             return _SIMPLE_WORD.findall(text.lower())
         normal = self.tokenizer.normalizer.normalize_str(text)
         return [normal[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]

@@ -95,7 +95,7 @@ def test_two_documents_are_enough_for_a_long_copy_only(spark):
 
 def test_secrets_match_the_rules_one_by_one():
     # Made-up fragments, not real credentials.
-    parts = ["token", "secret", "API_Key", "passwd", "=", ":", " ", '"', "é", "AKIA", "X1Y2", "0123456789abcdef", "abcdefgh", "\n", "==", "s"]
+    parts = ["ghp_", "xoxb-", "AIza", "sk_live_", "-----BEGIN RSA PRIVATE KEY-----", "-----BEGIN PRIVATE KEY-----", "token", "secret", "API_Key", "passwd", "=", ":", " ", '"', "é", "AKIA", "X1Y2", "0123456789abcdef", "abcdefgh", "\n", "==", "s"]
     scanner, draw = secrets.Scanner(), random.Random(7)
     whole = [(r, re.compile(r.pattern)) for r in secrets.RULES]
     for _ in range(5000):
@@ -127,6 +127,14 @@ def test_mixed_text_gets_spans(spark):
     assert all(got[t].lang == "und" and got[t].score == 0 for t in texts[2:])
 
 
+def test_text_without_letters_has_no_language(spark):
+    # The flag of England is made of tag characters, which are no letters; U+20000 is an ideograph.
+    flag = "\U0001f3f4" + "".join(chr(0xE0000 + ord(c)) for c in "gbeng") + chr(0xE007F)
+    model = language.fit(spark.createDataFrame([("der Garten", "de"), ("\U00020000\U00020001", "zh")], "text string, lang string"))
+    found = spark.createDataFrame([(1, flag), (2, "\U00020001"), (3, "Garten " * 250_000)], "k int, text string")
+    assert {r.k: r.l.lang for r in found.select("k", language.label(F.col("text"), model).alias("l")).collect()} == {1: "und", 2: "zh", 3: "de"}
+
+
 def _prose(draw, n):
     """Made-up text of n words."""
     return " ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 8))) for _ in range(n))
@@ -143,6 +151,27 @@ def test_lists_of_symbols_and_echoed_words_are_outliers_and_a_repeated_opening_l
     assert {r.doc_id for r in judged.where("not kept").collect()} == {1000, 1001}
 
 
+def test_small_tables_and_rare_languages_are_judged_too(spark):
+    draw = random.Random(4)
+    junk = lambda k, lang: (k, _prose(draw, 40).replace(" ", " | "), lang, "web")  # made up for the test
+    rows = [(k, _prose(draw, 60), "en", "web") for k in range(40)] + [(50, _prose(draw, 60), "fi", "web"), junk(100, "en"), junk(101, "fi")]
+    for more in (0, 300):
+        table = rows + [(1000 + k, _prose(draw, 60), "en", "web") for k in range(more)]
+        judged = quality.judge(spark.createDataFrame(table, "doc_id long, text string, lang string, source string"), ["doc_id"])
+        assert {r.doc_id for r in judged.where("not kept").collect()} == {100, 101}
+
+
+def test_stages_keep_unusual_columns(spark, scratch):
+    spark.createDataFrame([("q", "alpha beta")], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame(
+        [(1, "red green blue", "en", "a", {"k": "v"}, 7, 8), (2, "sun moon star", "en", "a", None, 9, None)],
+        "doc_id long, text string, lang string, source string, extra map<string,string>, n_dropped int, `dotted.name` int",
+    )
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        assert sorted(map(tuple, stage(spark, docs, scratch).collect())) == sorted(map(tuple, docs.collect())), name
+    assert corpus_pipeline.quality_rules(spark, docs, scratch).columns == docs.columns
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_stages_accept_odd_and_empty_tables(spark, odd_documents, scratch, empty):
     docs = odd_documents.where("false") if empty else odd_documents

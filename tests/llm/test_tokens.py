@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from netkeep.llm import bpe, packed_ids, token_counts
-from netkeep.llm.words import WordSplitter, default_vocabulary
+from netkeep.llm.words import WordIds, WordSplitter, default_vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,14 @@ def test_encode_and_decode_match_the_library(odd_documents, library):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_split_like_the_library_for_all_letters_below_combining_marks(library):
+    splitter, draw = WordSplitter(default_vocabulary()), random.Random(9)
+    ids = WordIds(splitter)
+    for _ in range(3000):
+        text = "".join(chr(draw.choice([0x130, 0x23A, 0x23E, 0x41, 0x20, draw.randrange(1, 0x300)])) for _ in range(8))
+        assert ids.of([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 15, 16, 17, 32])
 def test_packing_round_trip(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1000, dtype=np.uint64).astype(np.uint32)
