@@ -29,7 +29,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes recurring boilerplate lines out of the texts."""
-    kept = line_templates.drop_recurring_lines(docs).drop("n_dropped")
+    kept = line_templates.drop_recurring_lines(docs, counted=None)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return kept
@@ -44,7 +44,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", row_hash(docs).alias("hash"))
     groups = simhash.near_duplicates(docs.select("text", rank.alias("rank")), doc_id="rank", shingle_words=3, bits=2)
     first = groups.where("doc_id = component_id").select(F.col("doc_id.hash").alias(_HASH))
-    return _marked(docs).join(first, _HASH, "left_semi").dropDuplicates([_HASH]).select(*docs.columns)
+    return _marked(docs).join(first, _HASH, "left_semi").dropDuplicates([_HASH]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
