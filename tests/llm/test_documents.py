@@ -95,7 +95,7 @@ def test_two_documents_are_enough_for_a_long_copy_only(spark):
 
 def test_secrets_match_the_rules_one_by_one():
     # Made-up fragments, not real credentials.
-    parts = ["ghp_", "xoxb-", "AIza", "sk_live_", "-----BEGIN RSA PRIVATE KEY-----", "-----BEGIN PRIVATE KEY-----", "token", "secret", "API_Key", "passwd", "=", ":", " ", '"', "é", "AKIA", "X1Y2", "0123456789abcdef", "abcdefgh", "\n", "==", "s"]
+    parts = ["ghp_", "sk_live_", "-----BEGIN RSA PRIVATE KEY-----", "-----BEGIN PRIVATE KEY-----", "token", "secret", "API_Key", "passwd", "=", ":", " ", '"', "é", "AKIA", "X1Y2", "0123456789abcdef", "abcdefgh", "\n", "==", "s"]
     scanner, draw = secrets.Scanner(), random.Random(7)
     whole = [(r, re.compile(r.pattern)) for r in secrets.RULES]
     for _ in range(5000):
