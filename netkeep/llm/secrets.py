@@ -238,7 +238,7 @@ class Scanner:
             return []
         data = text.encode()
         found, last = [], [0] * len(self.rules)
-        for k, end in self._ended(data + b"\n"):
+        for k, end in self._ended(data + b"\xff"):  # a byte that no text holds ends the last match
             start = self._start_of(k, data, last[k], end)
             last[k] = end
             match = self._whole[k].fullmatch(data, start, end)
