@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netkeep import schemas as S
-from netkeep.functions import as_money, day_diff, flow_direction, guarded_ratio, month_start, ntz_literal, revenue_category, signed_amount, sum_when
+from netkeep.functions import as_money, day_diff, flow_direction, guarded_ratio, month_start, months_between, ntz_literal, revenue_category, signed_amount, sum_when
 from netkeep.operators.attribution import journal_summary, succeeded, unclaimed
 from netkeep.operators.checks import hours_between
 
@@ -171,9 +171,9 @@ def late_cost_exposure(activity: DataFrame, charges: DataFrame) -> DataFrame:
 
 
 def tenant_take_rate_trend(pnl: DataFrame) -> DataFrame:
-    """Settled take rate per (tenant label, charge month) and its change since the label's previous month.
+    """Settled take rate per (tenant label, charge month) and its change since the calendar month before.
 
-    The window runs per tenant label over its months only, so each window
+    The change is null if the label had no settled charge in that month. The window runs per tenant label over its months only, so each window
     partition holds at most one row per calendar month.
     """
     settled = pnl.where(F.col("is_settled") & F.col("tenant_ids").isNotNull())
@@ -185,7 +185,8 @@ def tenant_take_rate_trend(pnl: DataFrame) -> DataFrame:
     rate = guarded_ratio("net_revenue_settled", "gross_charges_settled")
     w = Window.partitionBy("tenant_ids").orderBy("charge_month")
     with_rate = agg.withColumn("net_take_rate_settled", rate)
-    prev = F.lag("net_take_rate_settled").over(w)
+    follows = months_between(F.lag("charge_month").over(w), "charge_month") == 1
+    prev = F.when(follows, F.lag("net_take_rate_settled").over(w))
     return with_rate.select(
         "tenant_ids",
         "charge_month",
