@@ -20,16 +20,19 @@ from netkeep.operators import alerts as A
 from netkeep.operators import approx as AP
 from netkeep.operators import attribution as AT
 from netkeep.operators import checks as C
+from netkeep.operators import fees as FE
 from netkeep.operators import lifecycle as L
 from netkeep.operators import monthly as M
 from netkeep.operators import projection as P
 from netkeep.operators import reconcile as RC
 from netkeep.operators import reports as RP
 from netkeep.operators import revenue as R
+from netkeep.operators import settlement as SE
 from netkeep.operators import staging as ST
 from netkeep.plans import as_of as AO
 from netkeep.plans.marts import MARTS, Layers, build_and_publish_marts
 from netkeep.plans.quarantine import quarantine_sources as _quarantine_sources
+from netkeep.plans.restatement_causes import explain_restatements as _explain_restatements
 from netkeep.plans.views import view_texts
 from netkeep.plans.warehouse import build_warehouse as _build_warehouse
 from netkeep.sources import catalog, csv, storage
@@ -371,9 +374,41 @@ def reconcile_charge_ledger(spark, tables_dir):
     return RC.reconcile_charge_ledger(ch, act)
 
 
+# The last month of the liability roll-forward, the day settlements are forecast from, and the close that restatements are explained for.
+LIABILITY_MONTH = datetime(2024, 12, 1)
+FORECAST_DATE = datetime(2024, 12, 15)
+CLOSED_AT = datetime(2024, 7, 1)
+
+
+def transfer_liability_rollforward(spark, tables_dir, last_month: datetime = LIABILITY_MONTH):
+    ch, act, _ = _tables(spark, tables_dir)
+    return SE.transfer_liability_rollforward(ch, act, last_month)
+
+
+def forecast_settlements(spark, tables_dir, as_of: datetime = FORECAST_DATE, horizon: int = 14):
+    ch, act, _ = _tables(spark, tables_dir)
+    return SE.forecast_settlements(ch, act, as_of, horizon)
+
+
+def explain_restatements(spark, tables_dir, closed_at: datetime = CLOSED_AT):
+    ch, act, j = _tables(spark, tables_dir)
+    sources = Sources(tables_dir)
+    return _explain_restatements(ch, act, j, sources.raw(spark, "charge_status_changes"), sources.raw(spark, "journal_entry_versions"), closed_at)
+
+
 # Reports.
 
 
+def estimate_fee_schedule(spark, tables_dir):
+    ch, act, _ = _tables(spark, tables_dir)
+    return FE.estimate_fee_schedule(ch, act)
+
+
+def addon_revenue_range(spark, tables_dir):
+    lay = _layers(spark, tables_dir)
+    return M.addon_revenue_range(lay.pnl, lay.journal)
+
+
 def dispute_exposure_by_tenant(spark, tables_dir):
     ch, act, j = _tables(spark, tables_dir)
     return RP.dispute_exposure_by_tenant(act, _layers(spark, tables_dir).pnl, j)

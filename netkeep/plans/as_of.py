@@ -25,13 +25,15 @@ def landed_by(df: DataFrame, as_of) -> DataFrame:
     return df.where(F.col("synced_at") <= ntz_literal(as_of))
 
 
+def monthly_build(charges: DataFrame, activity: DataFrame, journal: DataFrame) -> DataFrame:
+    """The monthly mart built from the given tables, in no set order."""
+    pnl = R.charge_pnl(ST.stage_activity(activity), AT.enrich_charges(charges, journal))
+    return M.monthly_revenue(pnl, M.orphan_sums(activity, charges))
+
+
 def monthly_revenue_as_of(charges: DataFrame, activity: DataFrame, journal: DataFrame, as_of) -> DataFrame:
     """The monthly mart as a build from rows landed by as_of would have produced it."""
-    ch = landed_by(charges, as_of)
-    act = landed_by(activity, as_of)
-    enriched = AT.enrich_charges(ch, journal)
-    pnl = R.charge_pnl(ST.stage_activity(act), enriched)
-    return M.order_monthly(M.monthly_revenue(pnl, M.orphan_sums(act, ch)))
+    return M.order_monthly(monthly_build(landed_by(charges, as_of), landed_by(activity, as_of), journal))
 
 
 RESTATED_MEASURES = ("charge_count", "gross_charges", "net_revenue_settled", "net_revenue_in_flight")

@@ -54,6 +54,16 @@ STATUS_CHANGES = _struct(
     ("synced_at", TS),
 )
 
+JOURNAL_VERSIONS = _struct(
+    ("version_id", T.StringType()),
+    ("journalentry_id", T.StringType()),
+    ("version", T.LongType()),
+    ("charge_id", T.StringType()),
+    ("tenant_id", T.StringType()),
+    ("addon_type", T.StringType()),
+    ("synced_at", TS),
+)
+
 # Source schema of the activity table: what the revenue models consume.
 # Loader columns (description, synced_at) are not part of it.
 ACTIVITY_SOURCE = T.StructType([f for f in ACTIVITY.fields if f.name not in ("description", "synced_at")])
@@ -65,6 +75,7 @@ RAW_SCHEMAS = {
     "balance_activity": ACTIVITY,
     "journal_entries": JOURNAL,
     "charge_status_changes": STATUS_CHANGES,
+    "journal_entry_versions": JOURNAL_VERSIONS,
 }
 SOURCE_SCHEMAS = {
     "charges": CHARGES_SOURCE,

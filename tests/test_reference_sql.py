@@ -6,7 +6,7 @@ import pytest
 from helpers import assert_same_bag, duck_rows
 
 from netkeep import jobs
-from netkeep.operators import attribution, checks, lifecycle, projection, reconcile, reports, staging
+from netkeep.operators import attribution, checks, lifecycle, monthly, projection, reconcile, reports, settlement, staging
 from netkeep.plans import as_of
 
 CASES = {
@@ -36,6 +36,9 @@ CASES = {
     "reconcile_charge_ledger": reconcile.RECONCILE_CHARGE_LEDGER_SQL,
     "dispute_exposure_by_tenant": reports.DISPUTE_EXPOSURE_BY_TENANT_SQL,
     "attribute_orphans_by_journal": reports.ATTRIBUTE_ORPHANS_BY_JOURNAL_SQL,
+    "transfer_liability_rollforward": settlement.TRANSFER_LIABILITY_ROLLFORWARD_SQL,
+    "forecast_settlements": settlement.FORECAST_SETTLEMENTS_SQL,
+    "addon_revenue_range": monthly.ADDON_REVENUE_RANGE_SQL,
 }
 
 WRITERS = {
