@@ -23,18 +23,17 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables, from ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a new temporary folder, which the
-    session then keeps; any other session must name a folder its executors share.
+    A local session without that setting gets a new temporary folder, which it keeps as its
+    checkpoint folder; any other session must name a folder its executors share.
     """
     context = spark.sparkContext
-    root = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
             raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="netkeep-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="netkeep-"))
+        root = context.getCheckpointDir()
+    return re.sub("^file:/+", "/", root).rstrip("/")
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

@@ -13,6 +13,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 @pytest.fixture(scope="session")
 def spark():
     from netkeep.session import builder
+    from netkeep.sources.storage import shared_root
 
     session = builder(
         "netkeep-tests",
@@ -20,12 +21,8 @@ def spark():
         conf={"spark.sql.shuffle.partitions": "4", "spark.ui.enabled": "false"},
     ).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Written tables go to the cluster's shared folder; give the test session
-    # its own only when the configuration names none.
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+    # Gives the session a folder of its own unless the configuration names a shared one.
+    shared_root(session)
     yield session
     session.stop()
 
