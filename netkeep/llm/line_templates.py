@@ -20,7 +20,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netkeep.llm.rows import row_hash, sized
+from netkeep.llm.rows import join_counted, row_hash, sized
 from netkeep.sources.storage import stored
 
 LEADING_TOKENS = 3
@@ -151,12 +151,14 @@ def drop_recurring_lines(
     named = lines.join(joined, "line", "left").select("doc", "number", F.explode(names).alias("name")).select("doc", "number", "name.*")
     named = stored(named, "line_templates")
     recurring = (
-        named.groupBy("template", "doc").agg(F.min("needed").alias("needed"))
-        .groupBy("template").agg(F.count("*").alias("documents"), F.min("doc").alias("first"), F.min("needed").alias("needed"))
+        named.groupBy("template", "doc").agg(F.min("needed").alias("needed"), F.count("*").alias("lines"))
+        .groupBy("template")
+        .agg(F.count("*").alias("documents"), F.min("doc").alias("first"), F.min("needed").alias("needed"), F.sum("lines").alias("lines"))
         .where("documents >= needed")
-        .select("template", "first")
+        .select("template", "first", "lines")
     )
-    dropped = named.join(recurring, "template").where("doc.hash != first.hash").groupBy(F.col("doc.hash").alias("doc")).agg(F.collect_set("number").alias("_dropped"))
+    recurring = stored(recurring, "recurring_templates")
+    dropped = join_counted(named, recurring, "template", "lines").where("doc.hash != first.hash").groupBy(F.col("doc.hash").alias("doc")).agg(F.collect_set("number").alias("_dropped"))
     held = docs.select(F.struct("*").alias("row"), row_hash(docs).alias("doc"), F.col(text).alias("text"))
     held = held.join(sized(dropped, "dropped_lines"), "doc", "left")
     rest = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(

@@ -11,6 +11,9 @@ from netkeep.sources.storage import stored
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 16 * 2**20
 
+# Of keys that hold over one in this many rows there are fewer than this many, so they can be broadcast.
+BUSY_KEYS = 1000
+
 
 def row_hash(df: DataFrame) -> Column:
     """A 64-bit hash of all columns: the same for rows that are equal everywhere.
@@ -34,3 +37,16 @@ def without(docs: DataFrame, hashes: DataFrame, label: str) -> DataFrame:
     gone = sized(hashes.toDF("_row_hash").distinct(), label)
     held = docs.select(F.struct("*").alias("row"), row_hash(docs).alias("_row_hash"))
     return held.join(gone, "_row_hash", "left_anti").select("row.*")
+
+
+def join_counted(rows: DataFrame, keyed: DataFrame, key: str, n: str) -> DataFrame:
+    """rows joined with keyed, a written table with one row per key whose column n counts the key's rows.
+
+    The rows of a busy key would all meet in one task, so they stay where they are and the
+    few busy keys come to them.
+    """
+    total = keyed.agg(F.sum(n)).first()[0] or 0
+    busy = F.col(n) * BUSY_KEYS > total
+    few = F.broadcast(keyed.where(busy).drop(n))
+    rest = rows.join(few.select(key), key, "left_anti").join(keyed.where(~busy).drop(n), key)
+    return rows.join(few, key).unionByName(rest)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netkeep.llm.components import connected_components
+from netkeep.llm.rows import join_counted
 from netkeep.sources.storage import stored
 
 BITS = 64
@@ -121,13 +122,13 @@ def near_duplicates(
     are returned as often as they come; other columns of docs are not read.
     """
     rows = stored(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle_words).alias("fp")), "simhash_documents")
-    distinct = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("least")), "simhash_fingerprints")
+    distinct = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")), "simhash_fingerprints")
     groups = connected_components(linked_fingerprints(distinct.select("fp"), bits))
     # Only fingerprints that link with another one need more than their own smallest id.
     joined = distinct.join(groups.withColumnRenamed("node", "fp"), "fp")
     least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
     labels = distinct.join(joined.select("fp", "component").join(least, "component").select("fp", "component_id"), "fp", "left")
-    labels = labels.select("fp", F.coalesce("component_id", "least").alias("component_id"))
-    return rows.join(labels, "fp").select(
+    labels = stored(labels.select("fp", F.coalesce("component_id", "least").alias("component_id"), "n"), "simhash_labels")
+    return join_counted(rows, labels, "fp", "n").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), BITS // 4, "0")).alias("fingerprint"), "component_id"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from netkeep.llm import decontaminate, language, line_templates, quality, secrets, sharding, simhash
+from netkeep.llm.rows import join_counted
 
 
 def test_close_fingerprints_form_one_group_in_small_and_crowded_blocks(spark):
@@ -28,6 +29,15 @@ def test_close_fingerprints_form_one_group_in_small_and_crowded_blocks(spark):
         assert {v: got.get(v, v) for v in values} == groups
 
 
+def test_busy_keys_join_like_any_other(spark):
+    keys = [7] * 3000 + list(range(2000)) + [None]
+    rows = spark.createDataFrame([(k, n) for n, k in enumerate(keys)], "k long, row long")
+    keyed = spark.createDataFrame([(k, f"<{k}>", keys.count(k)) for k in (7, *range(100, 1500))], "k long, name string, n long")
+    got = sorted(map(tuple, join_counted(rows, keyed, "k", "n").collect()))
+    assert got == sorted((k, n, f"<{k}>") for n, k in enumerate(keys) if k == 7 or k is not None and 100 <= k < 1500)
+    assert join_counted(rows, keyed.limit(0), "k", "n").count() == 0
+
+
 def test_shared_passages_are_found_exactly(spark, odd_documents):
     draw = random.Random(4)
     words = lambda n: " ".join(draw.choice("ab cd ef gh ij".split()) for _ in range(n))
