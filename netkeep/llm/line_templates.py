@@ -2,10 +2,10 @@
 
 Lines are parsed by a tree of fixed depth, as log parsers do: first by their number of
 tokens, then by their leading tokens. Among enough words, tokens with a digit are variable
-fields from the start; rows of figures are compared exactly. A leaf can hold many templates. Its lines are grouped by what they say at further
-places, and each is compared with the most common line of every group it is in: if the two
-agree in most places, that line is its template and the rest are variable fields. A line
-that agrees with none stands for itself.
+fields from the start; rows of figures are compared exactly. A leaf can hold many templates.
+Its lines are grouped by what they say at further places, and each is compared with the most
+common line of every group it is in: if the two agree in most places, that line is its
+template and the rest are variable fields. A line that agrees with none stands for itself.
 
 A template found in enough documents is boilerplate, and so is a long line that two
 documents share word for word. Its lines stay in the first of
@@ -20,7 +20,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netkeep.llm.rows import join_counted, row_hash, sized
+from netkeep.llm.rows import BUSY_KEYS, join_counted, row_hash, sized
 from netkeep.sources.storage import stored
 
 LEADING_TOKENS = 3
@@ -89,12 +89,32 @@ def _tokens(line: Column) -> Column:
     return F.transform(F.split(line, " "), lambda t: F.when(t.rlike("[0-9]"), 0).otherwise(F.xxhash64(t)))
 
 
-def _templates(docs: DataFrame, text: str, lines: DataFrame, min_documents: int) -> DataFrame:
+def _count_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its leaf, number of documents, number of copies and first copy."""
+    first = F.min(F.struct("doc.hash", "number")).alias("first")
+    counts = lines.groupBy("leaf", "line").agg(F.count_distinct("doc").alias("documents"), F.count("*").alias("copies"), first)
+    return stored(counts, "line_counts")
+
+
+def _with_templates(lines: DataFrame, counted: DataFrame, templates: DataFrame) -> DataFrame:
+    """lines with their template, null if they stand for themselves.
+
+    All copies of a common line would meet in one task, so they stay where they are and the
+    few common lines come to them; other lines are dealt by their hash.
+    """
+    templates = sized(templates, "joined_lines")
+    total = counted.agg(F.sum("copies")).first()[0] or 0
+    common = counted.where(F.col("copies") * BUSY_KEYS > total).select("line").distinct().join(templates, "line", "left")
+    common = common.select("line", F.struct("template").alias("_common"))
+    dealt_by = F.when(F.col("_common").isNull(), F.col("line")).otherwise(F.xxhash64("doc", "number"))
+    marked = lines.join(F.broadcast(common), "line", "left").withColumn("_dealt_by", dealt_by)
+    found = marked.join(templates.select(F.col("line").alias("_dealt_by"), "template"), "_dealt_by", "left")
+    template = F.when(F.col("_common").isNull(), F.col("template")).otherwise(F.col("_common.template"))
+    return found.withColumn("template", template).drop("_common", "_dealt_by")
+
+
+def _templates(docs: DataFrame, text: str, counted: DataFrame, min_documents: int) -> DataFrame:
     """(line, template) for lines that share a template with others instead of standing for themselves."""
-    counted = stored(
-        lines.groupBy("leaf", "line").agg(F.count_distinct("doc").alias("documents"), F.min(F.struct("doc.hash", "number")).alias("first")),
-        "line_counts",
-    )
     leaves = counted.groupBy("leaf").agg(F.count("*").alias("variants"), F.sum("documents").alias("documents"))
     leaves = leaves.where((F.col("variants") > 1) & (F.col("documents") >= min_documents)).select("leaf")
     variants = counted.join(leaves, "leaf").select("leaf", "line", "documents", F.col("first.hash").alias("doc"), "first.number")
@@ -142,13 +162,14 @@ def drop_recurring_lines(
     marked = docs.select(F.struct(F.col(doc_id).alias("id"), row_hash(docs).alias("hash")).alias("doc"), _line_hashes(F.col(text)).alias("lines"))
     lines = marked.select("doc", F.posexplode_outer("lines").alias("number", "hashes")).select("doc", "number", "hashes.*")
     lines = stored(lines.where("line is not null").distinct(), "document_lines")
-    joined = _templates(docs, text, lines, min_documents)
+    counted_lines = _count_lines(lines)
+    joined = _with_templates(lines, counted_lines, _templates(docs, text, counted_lines, min_documents))
     # A long line counts as itself too, unless that is its template.
     template = F.struct(F.coalesce("template", "line").alias("template"), F.lit(min_documents).alias("needed"))
     copy = F.struct(F.col("copy").alias("template"), F.lit(min(2, min_documents)).alias("needed"))
     own = F.col("template").isNull() & (F.col("line") == F.col("copy"))
     names = F.when(~F.col("long"), F.array(template)).when(own, F.array(copy)).otherwise(F.array(template, copy))
-    named = lines.join(joined, "line", "left").select("doc", "number", F.explode(names).alias("name")).select("doc", "number", "name.*")
+    named = joined.select("doc", "number", F.explode(names).alias("name")).select("doc", "number", "name.*")
     named = stored(named, "line_templates")
     recurring = (
         named.groupBy("template", "doc").agg(F.min("needed").alias("needed"), F.count("*").alias("lines"))
