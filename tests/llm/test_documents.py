@@ -38,6 +38,18 @@ def test_busy_keys_join_like_any_other(spark):
     assert join_counted(rows, keyed.limit(0), "k", "n").count() == 0
 
 
+def test_common_lines_get_their_template_like_any_other(spark):
+    copies = {1: 3000, 2: 3000, **{n: 1 for n in range(3, 2000)}}
+    lines = [((n, line), 0, line) for n, line in enumerate(line for line, n in copies.items() for _ in range(n))]
+    lines = spark.createDataFrame(lines, "doc struct<id: long, hash: long>, number int, line long")
+    counted = spark.createDataFrame(list(copies.items()), "line long, copies long")
+    templates = spark.createDataFrame([(line, -line) for line in (1, *range(3, 1000))], "line long, template long")
+    found = line_templates._with_templates(lines, counted, templates).groupBy("line", "template").count().collect()
+    assert {r.line: (r.template, r["count"]) for r in found} == {
+        line: (None if line == 2 or line >= 1000 else -line, n) for line, n in copies.items()
+    }
+
+
 def test_shared_passages_are_found_exactly(spark, odd_documents):
     draw = random.Random(4)
     words = lambda n: " ".join(draw.choice("ab cd ef gh ij".split()) for _ in range(n))

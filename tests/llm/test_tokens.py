@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -73,3 +74,24 @@ def test_token_totals_follow_signed_batches_and_ignore_replays(spark, odd_docume
     assert total()["a", "en"] == (3, 5)
     token_counts.commit(token_counts.signed(odd_documents.where("source = 'b'"), -1, v), store, "removal")
     assert ("b", "en") not in total()
+
+
+def test_compacted_totals_stay_the_same_and_still_know_their_batches(spark, scratch):
+    store, schema = f"{scratch}/totals", "source string, lang string, tokenizer string, documents long, tokens long"
+    changes = lambda *rows: spark.createDataFrame(list(rows), schema)
+    total = lambda: sorted(map(tuple, token_counts.totals(spark, store).collect()), key=str)
+    load, removal = changes(("a", "en", "v1", 1, 10), (None, "de", "v1", 1, 7)), changes(("a", "en", "v1", -1, -10))
+    token_counts.commit(load, store, "load")
+    token_counts.commit(removal, store, "removal")
+    assert total() == [(None, "de", "v1", 1, 7)]
+    for _ in range(2):
+        token_counts.compact(spark, store)
+        token_counts.commit(load, store, "load")
+        token_counts.commit(removal, store, "removal")
+        assert total() == [(None, "de", "v1", 1, 7)]
+    token_counts.commit(changes(("a", "en", "v1", 1, 4)), store, "more")
+    token_counts.compact(spark, store)
+    assert total() == [("a", "en", "v1", 1, 4), (None, "de", "v1", 1, 7)]
+    # A compaction that was stopped has left no complete file.
+    os.makedirs(f"{store}/_compacted/v9999/_temporary")
+    assert len(total()) == 2
