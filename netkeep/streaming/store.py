@@ -1,53 +1,67 @@
 """Tables that micro-batches write in parts and that a stop never leaves half-written.
 
 A part is what one micro-batch contributes. Writing never touches earlier files: the new
-parts go to a new folder, and once they are complete one small file lists them. Readers take
-each part from the newest folder listed for it. A run that stops during a write has listed
+parts go to a new folder, and once they are complete a new small file lists where each part of
+the table is. Readers follow the newest list. A run that stops during a write has listed
 nothing, so readers still see the earlier parts, and the batch that runs again replaces its
-own part instead of adding to it.
+own part instead of adding to it. One run at a time writes a table.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from netkeep.sources.storage import new_version
 
 PART = "part_id"
 # The part that holds what compaction has merged.
 MERGED = -1
-_LISTED = "version long, part_id long, folder string"
 
 
 @dataclass(frozen=True)
 class PartTable:
     path: str
 
-    def _current(self, spark: SparkSession) -> tuple[int, dict[int, str | None]]:
-        """The last version listed, and each part's folder; None for a part without rows."""
-        if not path_exists(spark, f"{self.path}/complete"):
-            return 0, {}
-        listed = spark.read.schema(_LISTED).json(f"{self.path}/complete")
-        newest = listed.groupBy(PART).agg(F.max(F.struct("version", "folder")).alias("last")).collect()
-        return max(r.last.version for r in newest), {r.part_id: r.last.folder for r in newest}
+    def _current(self, spark: SparkSession) -> tuple[int, dict[int, str], dict | None]:
+        """The number of the newest list, the folder of each part that has rows, and their schema."""
+        newest = max((int(name) for name in file_names(spark, f"{self.path}/lists") if name.isdigit()), default=0)
+        if not newest:
+            return 0, {}, None
+        files, path = _files(spark, f"{self.path}/lists/{newest}")
+        opened = files.open(path)
+        try:
+            listed = json.loads(bytes(opened.readAllBytes()))
+            return newest, {int(part): folder for part, folder in listed["parts"].items()}, listed["schema"]
+        finally:
+            opened.close()
 
     def replace(self, df: DataFrame, parts: list[int]) -> None:
         """Make df the rows of the given parts, all at once. df tells its rows' parts in part_id."""
-        spark, folder = df.sparkSession, f"{self.path}/{new_version()}"
+        spark, version = df.sparkSession, new_version()
+        folder = f"{self.path}/{version}"
         df.withColumn("_folder", F.col(PART)).write.partitionBy("_folder").parquet(folder)
-        filled = {r[0] for r in spark.read.schema(df.schema).parquet(folder).select(PART).distinct().collect()}
-        version = self._current(spark)[0] + 1
-        rows = [(version, p, f"{folder}/_folder={p}" if p in filled else None) for p in parts]
-        spark.createDataFrame(rows, _LISTED).coalesce(1).write.mode("append").json(f"{self.path}/complete")
+        newest, listed, _ = self._current(spark)
+        filled = {name.removeprefix("_folder=") for name in file_names(spark, folder)}
+        listed = {p: f for p, f in listed.items() if p not in parts} | {p: f"{folder}/_folder={p}" for p in parts if str(p) in filled}
+        # The list gets its number only when it is whole.
+        files, unfinished = _files(spark, f"{self.path}/lists/unfinished-{version}")
+        written = files.create(unfinished)
+        written.write(bytearray(json.dumps({"schema": df.schema.jsonValue(), "parts": listed}).encode()))
+        written.close()
+        if not files.rename(unfinished, _files(spark, f"{self.path}/lists/{newest + 1}")[1]):
+            raise OSError(f"could not list the new parts of {self.path}")
 
     def read(self, spark: SparkSession, parts: list[int] | None = None) -> DataFrame | None:
         """The rows of the given parts (default: all) with their part_id; None if there are none."""
-        folders = [f for p, f in self._current(spark)[1].items() if f and (parts is None or p in parts)]
-        return spark.read.parquet(*sorted(folders)) if folders else None
+        _, listed, schema = self._current(spark)
+        folders = sorted(folder for part, folder in listed.items() if parts is None or part in parts)
+        return spark.read.schema(T.StructType.fromJson(schema)).parquet(*folders) if folders else None
 
     def add(self, df: DataFrame) -> None:
         """Append df as a part of its own, numbered after all earlier ones."""
@@ -60,13 +74,19 @@ class PartTable:
         A part must not be written again once it is merged, so before is at most the number of
         the batch that runs: earlier ones have been committed.
         """
-        old = [p for p, folder in self._current(spark)[1].items() if folder and p < before]
+        old = [p for p in self._current(spark)[1] if p < before]
         if len(old) > most:
             merged = merge(self.read(spark, old)).withColumn(PART, F.lit(MERGED).cast("long"))
             self.replace(merged, sorted({MERGED, *old}))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _files(spark: SparkSession, path: str):
+    """The file system that path is on, and path as it wants it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in folder; none if it doesn't exist."""
+    files, path = _files(spark, folder)
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
