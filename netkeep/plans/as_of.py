@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netkeep import schemas as S
-from netkeep.functions import as_money, ntz_literal
+from netkeep.functions import as_money, ntz_literal, sum_when
 from netkeep.operators import attribution as AT
 from netkeep.operators import monthly as M
 from netkeep.operators import revenue as R
@@ -116,14 +116,16 @@ def restatement_history(charges: DataFrame, activity: DataFrame, lo: datetime, h
         F.lit(True).alias("_succ"),
     )
 
+    # A charge's net is null while all its events are of one cost component and lack an
+    # amount. Each such component has a bit of its own, any other event the last one.
+    components = [sub for sub, _ in S.COST_COMPONENTS]
+    kind = F.lit(1 << len(components))
+    for bit, sub in enumerate(components):
+        kind = F.when((s == sub) & F.col("amount").isNull(), F.lit(1 << bit)).otherwise(kind)
+
     # Activity pre-aggregated per (charge, landing cut-off, event month): the bulk
-    # charge collapses to a few rows before any join.
-    comp_terms = []
-    for sub, name in S.COST_COMPONENTS:
-        comp_terms += [
-            F.sum(F.when(s == sub, F.col("amount")).otherwise(F.lit(0))).alias(f"{name}_s"),
-            F.count_if(~((s == sub) & F.col("amount").isNull())).alias(f"{name}_nn"),
-        ]
+    # charge collapses to a few rows before any join. One sum holds all six costs, as
+    # nearly every event has a row here and tasks keep many of them in memory.
     per = (
         activity.select(
             "charge_id",
@@ -138,36 +140,31 @@ def restatement_history(charges: DataFrame, activity: DataFrame, lo: datetime, h
             F.count_if(s == S.TRANSFER_SUBTYPE).alias("n_t"),
             F.sum("amount").alias("amt"),
             F.count("amount").alias("amt_nn"),
-            *comp_terms,
+            F.coalesce(sum_when(s.isin(components), F.col("amount")), F.lit(0)).alias("cost"),
+            F.bit_or(kind).alias("kinds"),
         )
     )
-    j = per.join(succ, "charge_id", "left")
+    # All session partitions are used: merged into fewer, as adaptive execution would do, each
+    # task had to sort and join a share of the charges that grows with the input.
+    tasks = int(activity.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    j = per.repartition(tasks, "charge_id").join(succ, "charge_id", "left")
     attributed_at = F.greatest(F.col("v_e"), F.col("v_ch"))
 
     # Orphan deltas: + when the event lands, - when its succeeded charge becomes visible.
     orphan_src = j.where(F.col("_succ").isNull() | (F.col("v_ch") > F.col("v_e")))
     orphan_cols = ("d_orphans", "d_amt", "d_amt_nn")
-    plus = orphan_src.select(
-        F.col("v_e").alias("v"), F.col("event_month").alias("month"), F.col("n").alias("d_orphans"), F.col("amt").alias("d_amt"), F.col("amt_nn").alias("d_amt_nn")
-    )
-    minus = orphan_src.where(F.col("_succ").isNotNull()).select(
-        F.col("v_ch").alias("v"),
-        F.col("event_month").alias("month"),
-        (-F.col("n")).alias("d_orphans"),
-        (-F.col("amt")).alias("d_amt"),
-        (-F.col("amt_nn")).alias("d_amt_nn"),
-    )
+    landed = F.struct(F.col("v_e").alias("v"), F.col("n").alias("d_orphans"), F.col("amt").alias("d_amt"), F.col("amt_nn").alias("d_amt_nn"))
+    claimed = F.struct(F.col("v_ch").alias("v"), (-F.col("n")).alias("d_orphans"), (-F.col("amt")).alias("d_amt"), (-F.col("amt_nn")).alias("d_amt_nn"))
+    orphans = orphan_src.select(F.col("event_month").alias("month"), F.inline(F.array(landed, claimed))).where("v is not null")
 
     # Attributed: per (charge, cut-off) partial sums, then running state per charge.
-    comp_names = [name for _, name in S.COST_COMPONENTS]
     per_cut = (
         j.where(F.col("_succ").isNotNull())
         .groupBy("charge_id", "charge_month", "charge_amount", "expected_transfer_amount", attributed_at.alias("v"))
         .agg(
-            F.sum("n").alias("n"),
             F.sum("n_t").alias("n_t"),
-            *[F.sum(f"{c}_s").alias(f"{c}_s") for c in comp_names],
-            *[F.sum(f"{c}_nn").alias(f"{c}_nn") for c in comp_names],
+            F.sum("cost").alias("cost"),
+            F.bit_or("kinds").alias("kinds"),
         )
     )
     w = Window.partitionBy("charge_id").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -178,14 +175,11 @@ def restatement_history(charges: DataFrame, activity: DataFrame, lo: datetime, h
         "charge_amount",
         "expected_transfer_amount",
         (F.sum("n_t").over(w) > 0).alias("settled"),
-        *[F.sum(f"{c}_s").over(w).alias(f"{c}_s") for c in comp_names],
-        *[F.sum(f"{c}_nn").over(w).alias(f"{c}_nn") for c in comp_names],
+        F.sum("cost").over(w).alias("cost"),
+        F.bit_or("kinds").over(w).alias("kinds"),
     )
-    net = F.col("charge_amount")
-    net_null = F.lit(False)
-    for c in comp_names:
-        net = net - F.col(f"{c}_s")
-        net_null = net_null | (F.col(f"{c}_nn") == 0)
+    net = F.col("charge_amount") - F.col("cost")
+    net_null = F.col("kinds").isin([1 << bit for bit in range(len(components))])
     gross = F.col("charge_amount")
     in_flight = gross - F.col("expected_transfer_amount")
     state = running.select(
@@ -219,7 +213,7 @@ def restatement_history(charges: DataFrame, activity: DataFrame, lo: datetime, h
 
     zero = F.lit(0)
     att_full = att.select(*att.columns, *[zero.alias(c) for c in orphan_cols])
-    orph_full = plus.unionByName(minus).select(
+    orph_full = orphans.select(
         "v",
         "month",
         zero.alias("d_cc"),

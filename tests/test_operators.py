@@ -133,6 +133,19 @@ def test_csv_load_fails_on_bad_value(spark, scratch):
         csv.read_typed_csv(spark, f"{scratch}/bad.csv", S.ACTIVITY).collect()
 
 
+def test_restatement_history_spreads_charges_and_counts_events_without_a_subtype(spark):
+    # Made-up rows: a transfer and an event of no subtype, both without an amount. The net is the gross.
+    c, a, j = frames(
+        spark, [charge("A", "2024-01-10 09:00", 100, 70)],
+        [event("a0", "A", "2024-01-11 09:00", "connect_transfer", None), event("a1", "A", "2024-01-12 09:00", None, None)],
+    )
+    got = AO.restatement_history(c, a, *AO.landing_bounds(c, a))
+    want = AO.monthly_revenue_as_of(c, a, j, dt.datetime(2024, 2, 1)).first()
+    assert got.first()["net_revenue_settled"] == want["net_revenue_settled"] == 100
+    # Adaptive execution may not merge these partitions, so a task's share of the charges stays small.
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_source_schema_is_enforced(spark, scratch):
     df = spark.createDataFrame([("t1", "c1")], "balance_transaction_id string, charge_id string")
     df.write.parquet(f"{scratch}/balance_activity.parquet")
