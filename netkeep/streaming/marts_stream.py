@@ -59,8 +59,8 @@ class MartsStream:
         run_to_end(landed.writeStream.foreachBatch(process).option("checkpointLocation", progress).trigger(availableNow=True).start())
 
     def _add_activity(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.process(batch, batch_id)
-        self.state.process(batch, batch_id)
+        self.events.take(batch, batch_id)
+        self.state.take(batch, batch_id)
 
     def run(self, spark: SparkSession, landing: str, files_per_batch: int = 1) -> None:
         """Take in all that has landed in the feeds' folders below landing, then store the marts.
@@ -71,9 +71,8 @@ class MartsStream:
             add = lambda batch, batch_id, feed=feed: self.tables.add(feed, batch, batch_id)
             self._follow(spark, feed, f"{landing}/{feed}/*", files_per_batch, add)
         self._follow(spark, "balance_activity", f"{landing}/balance_activity/*", files_per_batch, self._add_activity)
-        # Charges and entries may have landed without any activity after them.
-        self.events.process(None, None, spark)
-        self.state.process(None, None, spark)
+        self.events.restate(spark)
+        self.state.restate(spark)
         self._store("charge_pnl", self._pnl(spark))
         self._store("quality_alerts", A.quality_alerts(self.read(spark, "revenue_events"), self.read(spark, "charge_pnl"), self.state.enriched(spark)))
 

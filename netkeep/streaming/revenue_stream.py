@@ -2,25 +2,30 @@
 
 Activity is read as a file stream in landing order. Late rows have no bound
 (a fee can land weeks after its charge), so there is no watermark: nothing is
-dropped, and every micro-batch restates exactly what its rows change.
+dropped, and every run restates exactly what its rows change.
+
+A micro-batch only stores its own rows, so its work grows with them alone. The
+charges and the journal, which grow too, are looked at once per run, when all
+that has landed is stored.
 
 Two streaming queries share the landed folder:
 
-* the **event stream** stores each micro-batch's raw rows and its event-mart
+* the **event stream** stores each micro-batch's raw rows and then its event-mart
   rows as that batch's parts. When a charge's context changes (it lands, or
   its journal entries change), the batches holding events of that charge are
   recomputed from their stored raw rows, so an event first stored as an orphan
   ends with its charge's context;
 * the **charge-state stream** stores each batch's sums per charge and event
   month, which add up over batches and are merged from time to time. From them
-  the monthly mart is rewritten for the months the batch affects (the changed
+  the monthly mart is rewritten for the months the new batches affect (the changed
   charges' months and the orphan months their events leave or join), and
   settlement and charge-level alerts are evaluated.
 
 Progress lives in each query's checkpoint, and all tables are PartTables: a run
 may stop during any write, and the batch that runs again leaves the same tables.
-A batch's rows are written before the context it saw, so a change of context is
-never noted before the stored rows follow it.
+Restated rows are written before the context they show, so a change of context is
+never noted before the stored rows follow it. Batches that a stopped run stored but
+did not bring into the marts are brought in by the next one.
 """
 
 from __future__ import annotations
@@ -41,6 +46,7 @@ from netkeep.operators import attribution as AT
 from netkeep.operators import monthly as M
 from netkeep.operators import revenue as R
 from netkeep.operators import staging as ST
+from netkeep.sources.storage import stored
 from netkeep.sources.tables import Sources
 from netkeep.streaming.store import MERGED, PART, PartTable
 
@@ -127,17 +133,24 @@ class EventMartStream:
     def _enriched(self, spark: SparkSession) -> DataFrame:
         return AT.enrich_charges(self.tables.raw(spark, "charges"), self.tables.raw(spark, "journal_entries"))
 
-    def process(self, batch: DataFrame | None, batch_id: int | None, spark: SparkSession | None = None) -> None:
-        spark = spark or batch.sparkSession
-        if batch is not None:
-            self.landed.replace(batch.withColumn(PART, F.lit(batch_id).cast("long")), [batch_id])
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's rows; restate brings them into the mart."""
+        self.landed.replace(batch.withColumn(PART, F.lit(batch_id).cast("long")), [batch_id])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.take(batch, batch_id)
+        self.restate(batch.sparkSession, batch_id)
+
+    def restate(self, spark: SparkSession, batch_id: int | None = None) -> None:
+        """Bring new batches (and batch_id's) into the mart, and stored ones whose charges' context changed."""
         landed = self.landed.read(spark)
         if landed is None:
             return
         enriched = self._enriched(spark)
-        changed = changed_context(spark, self.noted, enriched).checkpoint(eager=True)
+        changed = stored(changed_context(spark, self.noted, enriched), "context_changes")
         any_changed = not changed.isEmpty()
-        affected: set = set()
+        # The index is written last, so a batch that it lacks is not wholly in the mart.
+        redo = self.landed.parts(spark) - self.orphan_batches.parts(spark) | ({batch_id} if batch_id is not None else set())
         if any_changed:
             # A charge seen for the first time can only have stored events that
             # were orphans, which a small index lists per batch; only a known
@@ -149,22 +162,23 @@ class EventMartStream:
             for rows, charges in searched:
                 if rows is not None:
                     hits = rows.select(PART, "charge_id").join(charges, "charge_id", "left_semi")
-                    affected |= {r[0] for r in hits.select(PART).distinct().collect()}
-        redo = sorted(affected | ({batch_id} if batch_id is not None else set()))
+                    redo |= {r[0] for r in hits.select(PART).distinct().collect()}
         if redo:
-            staged = ST.stage_activity(self.landed.read(spark, redo) or landed.limit(0), carry=(PART,))
-            events = R.revenue_events(AT.classify_activity(staged, enriched, carry=(PART,)), carry=(PART,))
-            self.events.replace(events, redo)
-            stored = self.events.read(spark, redo)
-            if stored is not None:
-                self.orphan_batches.replace(stored.where("is_orphan_activity").select("charge_id", PART).distinct(), redo)
+            parts = sorted(redo)
+            staged = ST.stage_activity(self.landed.read(spark, parts) or landed.limit(0), carry=(PART,))
+            self.events.replace(R.revenue_events(AT.classify_activity(staged, enriched, carry=(PART,)), carry=(PART,)), parts)
+            events = self.events.read(spark, parts)
+            if events is not None:
+                # Every batch has a row here, if only one without a charge.
+                orphans = F.when(F.col("is_orphan_activity"), F.col("charge_id")).alias("charge_id")
+                self.orphan_batches.replace(events.select(orphans, PART).distinct(), parts)
         if any_changed:
             _note_context(self.noted, changed)
 
     def start(self, spark: SparkSession, landing: str, files_per_batch: int = 1):
         return (
             activity_stream(spark, landing, files_per_batch)
-            .writeStream.foreachBatch(lambda df, bid: self.process(df, bid))
+            .writeStream.foreachBatch(self.take)
             .option("checkpointLocation", self.layout.checkpoint("events"))
             .trigger(availableNow=True)
             .start()
@@ -220,15 +234,18 @@ class ChargeStateStream:
     def enriched(self, spark: SparkSession) -> DataFrame:
         return AT.enrich_charges(self.tables.raw(spark, "charges"), self.tables.raw(spark, "journal_entries"))
 
-    def monthly_for(self, spark: SparkSession, months: DataFrame, enriched: DataFrame) -> DataFrame:
+    def charges(self, spark: SparkSession) -> DataFrame:
+        """charge_id and charged_at of the succeeded charges, which needs no journal."""
+        return AT.succeeded(self.tables.raw(spark, "charges")).select("charge_id", F.col("created_at").alias("charged_at"))
+
+    def monthly_for(self, spark: SparkSession, months: DataFrame) -> DataFrame:
         """Monthly rows of the given months, recomputed from stored state."""
         st = self.sums.read(spark)
         m = F.broadcast(months)
-        enr = enriched.join(m, month_start("charged_at") == F.col("recognized_month"), "left_semi")
-        totals = merge_partials(st.join(enr.select("charge_id"), "charge_id", "left_semi"))
-        attributed = M.attributed_monthly(R.charge_pnl_from_totals(totals, enr))
+        enr = self.enriched(spark).join(m, month_start("charged_at") == F.col("recognized_month"), "left_semi")
+        attributed = M.attributed_monthly(R.charge_pnl_from_totals(merge_partials(st), enr))
         orphan_parts = st.join(m, F.col("event_month") == F.col("recognized_month"), "left_semi").join(
-            enriched.select("charge_id"), "charge_id", "left_anti"
+            self.charges(spark), "charge_id", "left_anti"
         )
         orphans = M.orphan_monthly_rows(
             orphan_parts.groupBy(F.col("event_month").alias("recognized_month")).agg(
@@ -239,34 +256,36 @@ class ChargeStateStream:
         )
         return attributed.unionByName(orphans)
 
-    def process(self, batch: DataFrame | None, batch_id: int | None, spark: SparkSession | None = None) -> None:
-        spark = spark or batch.sparkSession
-        updates = None
-        if batch is not None:
-            self.sums.replace(charge_month_partials(batch).withColumn(PART, F.lit(batch_id).cast("long")), [batch_id])
-            self.sums.compact(spark, merge_months, before=batch_id)
-            updates = self.sums.read(spark, [batch_id])
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's sums; restate brings them into the monthly mart."""
+        self.sums.replace(charge_month_partials(batch).withColumn(PART, F.lit(batch_id).cast("long")), [batch_id])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.take(batch, batch_id)
+        self.restate(batch.sparkSession, batch_id)
+
+    def restate(self, spark: SparkSession, batch_id: int | None = None) -> None:
+        """Rewrite the months that new batches (and batch_id's) or charges with a changed context affect."""
         st = self.sums.read(spark)
         if st is None:
             return
-        enriched = self.enriched(spark)
-        changed = changed_context(spark, self.noted, enriched).checkpoint(eager=True)
+        # The monthly mart is one part, numbered as the last batch that is in it.
+        shown = self.months.parts(spark)
+        new = {p for p in self.sums.parts(spark) if p > max(shown, default=MERGED) or p == batch_id or not shown}
+        changed = stored(changed_context(spark, self.noted, self.enriched(spark)), "context_changes")
         any_changed = not changed.isEmpty()
         month_sets = []
         if any_changed:
             month_sets += [
                 st.join(changed.select("charge_id"), "charge_id", "left_semi").select(F.col("event_month").alias("m")),
-                enriched.join(changed.select("charge_id"), "charge_id", "left_semi").select(
-                    month_start("charged_at").alias("m")
-                ),
+                changed.select(month_start("charged_at").alias("m")),
                 # The month a charge counted in before, which it may have left.
                 changed.select(month_start(CHARGED_BEFORE).alias("m")),
             ]
-        if updates is not None:
+        if new:
+            updates = self.sums.read(spark, sorted(new))
             month_sets.append(updates.select(F.col("event_month").alias("m")))
-            month_sets.append(
-                enriched.join(updates.select("charge_id"), "charge_id", "left_semi").select(month_start("charged_at").alias("m"))
-            )
+            month_sets.append(self.charges(spark).join(updates, "charge_id", "left_semi").select(month_start("charged_at").alias("m")))
         months = (
             sorted(r[0] for r in reduce(DataFrame.unionByName, month_sets).where(F.col("m").isNotNull()).distinct().collect())
             if month_sets
@@ -274,17 +293,20 @@ class ChargeStateStream:
         )
         if months:
             mf = _months_frame(spark, months)
-            fresh, earlier = self.monthly_for(spark, mf, enriched), self.months.read(spark)
+            fresh, earlier = self.monthly_for(spark, mf), self.months.read(spark)
             if earlier is not None:
                 fresh = fresh.unionByName(earlier.drop(PART).join(F.broadcast(mf), "recognized_month", "left_anti"))
-            self.months.replace(fresh.withColumn(PART, F.lit(MERGED).cast("long")), [MERGED])
+            last = max({MERGED} | shown | new)
+            self.months.replace(fresh.withColumn(PART, F.lit(last).cast("long")), sorted(shown | {last}))
         if any_changed:
             _note_context(self.noted, changed)
+        # Without a batch that runs, all stored ones have been committed.
+        self.sums.compact(spark, merge_months, before=sys.maxsize if batch_id is None else batch_id)
 
     def start(self, spark: SparkSession, landing: str, files_per_batch: int = 1):
         return (
             activity_stream(spark, landing, files_per_batch)
-            .writeStream.foreachBatch(lambda df, bid: self.process(df, bid))
+            .writeStream.foreachBatch(self.take)
             .option("checkpointLocation", self.layout.checkpoint("state"))
             .trigger(availableNow=True)
             .start()
@@ -295,11 +317,10 @@ class ChargeStateStream:
 
     def settlement(self, spark: SparkSession) -> DataFrame:
         totals = merge_partials(self.sums.read(spark))
-        ch = AT.succeeded(self.tables.raw(spark, "charges")).select("charge_id", "created_at")
-        return totals.join(ch, "charge_id", "inner").select(
+        return totals.join(self.charges(spark), "charge_id", "inner").select(
             "charge_id",
             (F.col("_transfer_events") > 0).alias("is_settled"),
-            F.datediff("_first_transfer_date", "created_at").cast("long").alias("days_to_first_transfer"),
+            F.datediff("_first_transfer_date", "charged_at").cast("long").alias("days_to_first_transfer"),
         )
 
     def pnl(self, spark: SparkSession) -> DataFrame:
@@ -318,7 +339,7 @@ def stream_revenue_events(spark: SparkSession, landing: str, tables_dir: str, ro
     lay = StreamLayout(root)
     es = EventMartStream(lay, Sources(tables_dir))
     run_to_end(es.start(spark, landing, files_per_batch))
-    es.process(None, None, spark)
+    es.restate(spark)
     return es.read(spark)
 
 
@@ -326,7 +347,7 @@ def stream_charge_state(spark: SparkSession, landing: str, tables_dir: str, root
     lay = StreamLayout(root)
     cs = ChargeStateStream(lay, Sources(tables_dir))
     run_to_end(cs.start(spark, landing, files_per_batch))
-    cs.process(None, None, spark)
+    cs.restate(spark)
     return cs
 
 

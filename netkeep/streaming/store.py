@@ -29,7 +29,7 @@ class PartTable:
     path: str
 
     def _current(self, spark: SparkSession) -> tuple[int, dict[int, str], dict | None]:
-        """The number of the newest list, the folder of each part that has rows, and their schema."""
+        """The number of the newest list, the folder of each part that was written, and their schema."""
         newest = max((int(name) for name in file_names(spark, f"{self.path}/lists") if name.isdigit()), default=0)
         if not newest:
             return 0, {}, None
@@ -45,7 +45,11 @@ class PartTable:
         """Make df the rows of the given parts, all at once. df tells its rows' parts in part_id."""
         spark, version = df.sparkSession, new_version()
         folder = f"{self.path}/{version}"
-        df.withColumn("_folder", F.col(PART)).write.partitionBy("_folder").parquet(folder)
+        if len(parts) == 1:
+            # Rows of one part need not be sorted by it, as a partitioned write would do.
+            df.write.parquet(f"{folder}/_folder={parts[0]}")
+        else:
+            df.withColumn("_folder", F.col(PART)).write.partitionBy("_folder").parquet(folder)
         newest, listed, _ = self._current(spark)
         filled = {name.removeprefix("_folder=") for name in file_names(spark, folder)}
         listed = {p: f for p, f in listed.items() if p not in parts} | {p: f"{folder}/_folder={p}" for p in parts if str(p) in filled}
@@ -57,6 +61,10 @@ class PartTable:
         if not files.rename(unfinished, _files(spark, f"{self.path}/lists/{newest + 1}")[1]):
             raise OSError(f"could not list the new parts of {self.path}")
 
+    def parts(self, spark: SparkSession) -> set[int]:
+        """The numbers of the parts that the table has."""
+        return set(self._current(spark)[1])
+
     def read(self, spark: SparkSession, parts: list[int] | None = None) -> DataFrame | None:
         """The rows of the given parts (default: all) with their part_id; None if there are none."""
         _, listed, schema = self._current(spark)

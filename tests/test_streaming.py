@@ -126,3 +126,20 @@ def test_a_stop_during_any_write_leaves_the_result_of_a_full_rebuild(spark, scra
     state.process(frames(spark, [], WAVES[2], [])[1], 1)
     state.sums.compact(spark, RS.merge_months, before=2, most=1)
     assert as_bag(state.pnl(spark).collect()) == as_bag(full.pnl.collect())
+
+
+def test_charges_are_compared_once_per_run_however_many_batches_land(spark, scratch, monkeypatch):
+    tables, landing, compared, compare = f"{scratch}/tables", f"{scratch}/landing", [], RS.changed_context
+    charges, _, entries = frames(spark, CHARGES_EARLY, [], JOURNAL)
+    _write_table(charges, f"{tables}/charges.parquet", "errorifexists")
+    _write_table(entries, f"{tables}/journal_entries.parquet", "errorifexists")
+    for i, rows in enumerate(WAVES):
+        _land(spark, landing, i, rows)
+    monkeypatch.setattr(RS, "changed_context", lambda *args: compared.append(args) or compare(*args))
+    # A stopped run stored the first batch but did not bring it into the mart.
+    state = RS.ChargeStateStream(RS.StreamLayout(f"{scratch}/state"), Sources(tables))
+    state.take(frames(spark, [], WAVES[0], [])[1], 0)
+    monthly = RS.stream_monthly_revenue(spark, f"{landing}/*", tables, f"{scratch}/state")
+    assert len(compared) == 1
+    full = Layers(*frames(spark, CHARGES_EARLY, [r for w in WAVES for r in w], JOURNAL))
+    assert as_bag(monthly.collect()) == as_bag(full.monthly.collect())
