@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -113,7 +114,8 @@ def as_bag(rows) -> list:
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list]:
     con = duckdb.connect()
-    for t in (*TABLES, "charge_status_changes"):
+    # Generated tables have no status changes.
+    for t in filter(lambda t: os.path.exists(f"{tables_dir}/{t}.parquet"), (*TABLES, "charge_status_changes")):
         con.execute(f"create view {t} as select * from read_parquet('{tables_dir}/{t}.parquet')")
     rel = con.execute(sql)
     return [d[0] for d in rel.description], rel.fetchall()

@@ -118,8 +118,8 @@ def test_csv_round_trip_keeps_odd_values(spark, scratch):
     ]
     _, act, _ = frames(spark, [], rows, [])
     act = act.withColumn("event_at", F.col("event_at") + F.expr("interval 250 milliseconds"))
-    path = csv.export_csv(act, f"{scratch}/export")
-    back = csv.read_exported_csv(spark, path, S.ACTIVITY)
+    csv.export_csv(act, f"{scratch}/export")
+    back = csv.read_exported_csv(spark, f"{scratch}/export", S.ACTIVITY)
     assert as_bag(back.collect()) == as_bag(act.collect())
     assert back.where(F.col("description") == "").count() == 1
 
