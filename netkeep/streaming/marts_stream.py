@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from netkeep import schemas as S
 from netkeep.operators import alerts as A
 from netkeep.plans.marts import MARTS, Layers
+from netkeep.sources.storage import stored
 from netkeep.streaming.revenue_stream import ChargeStateStream, EventMartStream, StreamLayout, run_to_end
 from netkeep.streaming.store import MERGED, PART
 
@@ -71,13 +72,15 @@ class MartsStream:
             add = lambda batch, batch_id, feed=feed: self.tables.add(feed, batch, batch_id)
             self._follow(spark, feed, f"{landing}/{feed}/*", files_per_batch, add)
         self._follow(spark, "balance_activity", f"{landing}/balance_activity/*", files_per_batch, self._add_activity)
-        self.events.restate(spark)
-        self.state.restate(spark)
-        self._store("charge_pnl", self._pnl(spark))
-        self._store("quality_alerts", A.quality_alerts(self.read(spark, "revenue_events"), self.read(spark, "charge_pnl"), self.state.enriched(spark)))
-
-    def _pnl(self, spark: SparkSession) -> DataFrame:
-        return self._without_activity(spark).pnl if self.state.sums.read(spark) is None else self.state.pnl(spark)
+        # All marts show the same context, so it is worked out once.
+        enriched = stored(self.state.enriched(spark), "enriched_charges")
+        self.events.restate(spark, enriched=enriched)
+        self.state.restate(spark, enriched=enriched)
+        self._store("charge_pnl", self._pnl(spark, enriched))
+        self._store("quality_alerts", A.quality_alerts(self.read(spark, "revenue_events"), self.read(spark, "charge_pnl"), enriched))
+
+    def _pnl(self, spark: SparkSession, enriched: DataFrame) -> DataFrame:
+        return self._without_activity(spark).pnl if self.state.sums.read(spark) is None else self.state.pnl(spark, enriched)
 
     def _store(self, mart: str, rows: DataFrame) -> None:
         self.layout.table(mart).replace(rows.withColumn(PART, F.lit(MERGED).cast("long")), [MERGED])

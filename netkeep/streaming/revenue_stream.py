@@ -141,12 +141,12 @@ class EventMartStream:
         self.take(batch, batch_id)
         self.restate(batch.sparkSession, batch_id)
 
-    def restate(self, spark: SparkSession, batch_id: int | None = None) -> None:
+    def restate(self, spark: SparkSession, batch_id: int | None = None, enriched: DataFrame | None = None) -> None:
         """Bring new batches (and batch_id's) into the mart, and stored ones whose charges' context changed."""
         landed = self.landed.read(spark)
         if landed is None:
             return
-        enriched = self._enriched(spark)
+        enriched = enriched or self._enriched(spark)
         changed = stored(changed_context(spark, self.noted, enriched), "context_changes")
         any_changed = not changed.isEmpty()
         # The index is written last, so a batch that it lacks is not wholly in the mart.
@@ -238,11 +238,11 @@ class ChargeStateStream:
         """charge_id and charged_at of the succeeded charges, which needs no journal."""
         return AT.succeeded(self.tables.raw(spark, "charges")).select("charge_id", F.col("created_at").alias("charged_at"))
 
-    def monthly_for(self, spark: SparkSession, months: DataFrame) -> DataFrame:
+    def monthly_for(self, spark: SparkSession, months: DataFrame, enriched: DataFrame) -> DataFrame:
         """Monthly rows of the given months, recomputed from stored state."""
         st = self.sums.read(spark)
         m = F.broadcast(months)
-        enr = self.enriched(spark).join(m, month_start("charged_at") == F.col("recognized_month"), "left_semi")
+        enr = enriched.join(m, month_start("charged_at") == F.col("recognized_month"), "left_semi")
         attributed = M.attributed_monthly(R.charge_pnl_from_totals(merge_partials(st), enr))
         orphan_parts = st.join(m, F.col("event_month") == F.col("recognized_month"), "left_semi").join(
             self.charges(spark), "charge_id", "left_anti"
@@ -264,7 +264,7 @@ class ChargeStateStream:
         self.take(batch, batch_id)
         self.restate(batch.sparkSession, batch_id)
 
-    def restate(self, spark: SparkSession, batch_id: int | None = None) -> None:
+    def restate(self, spark: SparkSession, batch_id: int | None = None, enriched: DataFrame | None = None) -> None:
         """Rewrite the months that new batches (and batch_id's) or charges with a changed context affect."""
         st = self.sums.read(spark)
         if st is None:
@@ -272,7 +272,8 @@ class ChargeStateStream:
         # The monthly mart is one part, numbered as the last batch that is in it.
         shown = self.months.parts(spark)
         new = {p for p in self.sums.parts(spark) if p > max(shown, default=MERGED) or p == batch_id or not shown}
-        changed = stored(changed_context(spark, self.noted, self.enriched(spark)), "context_changes")
+        enriched = enriched or self.enriched(spark)
+        changed = stored(changed_context(spark, self.noted, enriched), "context_changes")
         any_changed = not changed.isEmpty()
         month_sets = []
         if any_changed:
@@ -293,7 +294,7 @@ class ChargeStateStream:
         )
         if months:
             mf = _months_frame(spark, months)
-            fresh, earlier = self.monthly_for(spark, mf), self.months.read(spark)
+            fresh, earlier = self.monthly_for(spark, mf, enriched), self.months.read(spark)
             if earlier is not None:
                 fresh = fresh.unionByName(earlier.drop(PART).join(F.broadcast(mf), "recognized_month", "left_anti"))
             last = max({MERGED} | shown | new)
@@ -323,8 +324,8 @@ class ChargeStateStream:
             F.datediff("_first_transfer_date", "charged_at").cast("long").alias("days_to_first_transfer"),
         )
 
-    def pnl(self, spark: SparkSession) -> DataFrame:
-        return R.charge_pnl_from_totals(merge_partials(self.sums.read(spark)), self.enriched(spark))
+    def pnl(self, spark: SparkSession, enriched: DataFrame | None = None) -> DataFrame:
+        return R.charge_pnl_from_totals(merge_partials(self.sums.read(spark)), enriched or self.enriched(spark))
 
 
 def run_to_end(query) -> None:
