@@ -5,8 +5,8 @@ Activity is read as a file stream in landing order. Late rows have no bound
 dropped, and every run restates exactly what its rows change.
 
 A micro-batch only stores its own rows, so its work grows with them alone. The
-charges and the journal, which grow too, are looked at once per run, when all
-that has landed is stored.
+charges and the journal, which grow too, are joined once per run, when all that
+has landed is stored; every later step of the run reads the joined copy.
 
 Two streaming queries share the landed folder:
 
@@ -146,7 +146,7 @@ class EventMartStream:
         landed = self.landed.read(spark)
         if landed is None:
             return
-        enriched = enriched or self._enriched(spark)
+        enriched = enriched or stored(self._enriched(spark), "enriched_charges")
         changed = stored(changed_context(spark, self.noted, enriched), "context_changes")
         any_changed = not changed.isEmpty()
         # The index is written last, so a batch that it lacks is not wholly in the mart.
@@ -272,7 +272,7 @@ class ChargeStateStream:
         # The monthly mart is one part, numbered as the last batch that is in it.
         shown = self.months.parts(spark)
         new = {p for p in self.sums.parts(spark) if p > max(shown, default=MERGED) or p == batch_id or not shown}
-        enriched = enriched or self.enriched(spark)
+        enriched = enriched or stored(self.enriched(spark), "enriched_charges")
         changed = stored(changed_context(spark, self.noted, enriched), "context_changes")
         any_changed = not changed.isEmpty()
         month_sets = []
@@ -328,11 +328,16 @@ class ChargeStateStream:
         return R.charge_pnl_from_totals(merge_partials(self.sums.read(spark)), enriched or self.enriched(spark))
 
 
-def run_to_end(query) -> None:
-    """Wait for an availableNow query to process everything landed so far."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def run_to_end(*queries) -> None:
+    """Wait for availableNow queries to process everything landed so far; if one fails, the others are stopped."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def stream_revenue_events(spark: SparkSession, landing: str, tables_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
@@ -371,10 +376,17 @@ def stream_quality_alerts(spark: SparkSession, landing: str, tables_dir: str, ro
     charge retracts its events' orphan alerts. Each run stores the current
     feed as a new version folder of the alert table and returns it.
     """
-    events = stream_revenue_events(spark, landing, tables_dir, root, files_per_batch)
-    cs = stream_charge_state(spark, landing, tables_dir, root, files_per_batch)
-    alerts = A.quality_alerts(events, cs.pnl(spark), cs.enriched(spark))
-    feed = cs.layout.table("quality_alerts")
+    lay, tables = StreamLayout(root), Sources(tables_dir)
+    es, cs = EventMartStream(lay, tables), ChargeStateStream(lay, tables)
+    # The two write different tables, so they take in the landed rows side by side.
+    run_to_end(*[stream.start(spark, landing, files_per_batch) for stream in (es, cs)])
+    enriched = stored(cs.enriched(spark), "enriched_charges")
+    es.restate(spark, enriched=enriched)
+    cs.restate(spark, enriched=enriched)
+    # Two rules read the charge P&L; charges that neither can name are not kept for them.
+    pnl = stored(cs.pnl(spark, enriched).where("has_multiple_addon_types or not is_settled"), "alerted_charges")
+    alerts = A.quality_alerts(es.read(spark), pnl, enriched)
+    feed = lay.table("quality_alerts")
     feed.replace(alerts.withColumn(PART, F.lit(MERGED).cast("long")), [MERGED])
-    stored = feed.read(spark)
-    return A.order_alerts((alerts if stored is None else stored).select(*A.ALERT_COLUMNS))
+    current = feed.read(spark)
+    return A.order_alerts((alerts if current is None else current).select(*A.ALERT_COLUMNS))

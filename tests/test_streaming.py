@@ -143,3 +143,19 @@ def test_charges_are_compared_once_per_run_however_many_batches_land(spark, scra
     assert len(compared) == 1
     full = Layers(*frames(spark, CHARGES_EARLY, [r for w in WAVES for r in w], JOURNAL))
     assert as_bag(monthly.collect()) == as_bag(full.monthly.collect())
+
+
+def test_alerts_join_charges_and_journal_once_per_run(spark, scratch, monkeypatch):
+    tables, landing, joined, join = f"{scratch}/tables", f"{scratch}/landing", [], RS.AT.enrich_charges
+    charges, _, entries = frames(spark, CHARGES_EARLY + CHARGES_LATE, [], JOURNAL)
+    _write_table(charges, f"{tables}/charges.parquet", "errorifexists")
+    _write_table(entries, f"{tables}/journal_entries.parquet", "errorifexists")
+    monkeypatch.setattr(RS.AT, "enrich_charges", lambda *args: joined.append(args) or join(*args))
+    for runs, waves in enumerate((WAVES[:2], WAVES[2:]), 1):
+        for i, rows in enumerate(waves):
+            _land(spark, landing, 10 * runs + i, rows)
+        alerts = RS.stream_quality_alerts(spark, f"{landing}/*", tables, f"{scratch}/state")
+        assert len(joined) == runs
+    monkeypatch.undo()
+    full = Layers(*frames(spark, CHARGES_EARLY + CHARGES_LATE, [r for w in WAVES for r in w], JOURNAL))
+    assert as_bag(alerts.drop("description").collect()) == as_bag(full.alerts.drop("description").collect())
